@@ -1,0 +1,42 @@
+"""Ordering rows so that several columns at once have narrow value ranges in each stretch of a file."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.columns import constant_array
+
+
+def sample_values(rows: DataFrame, columns: Sequence[Column], size: int, row_count: int) -> list[list]:
+    """For each column the sorted non-null values of about `size` random rows, and never of more than twice that."""
+    fraction = min(1.0, size / max(row_count, 1))
+    sample = rows.select(*columns).sample(fraction, seed=1).orderBy(F.rand(2)).take(2 * size)
+    return [sorted(row[at] for row in sample if row[at] is not None) for at in range(len(columns))]
+
+
+def with_z_order(rows: DataFrame, columns: Sequence[Column], name: str, row_count: int, bits: int = 10) -> DataFrame:
+    """Add the position of each row on a Z curve through the ranks of integer, date or text `columns`.
+
+    Ranks rather than values are interleaved, so sparse ids and skewed columns divide as evenly as dense ones. A
+    binary search among sampled quantiles gives one bit of each rank per step, the most significant first.
+    """
+    samples = sample_values(rows, columns, 4 << bits, row_count)
+    kinds = [field.dataType.simpleString() for field in rows.select(*columns).schema]
+    searches = {
+        f"_rank_{at}": (column, constant_array([values[len(values) * k >> bits] for k in range(1 << bits)], kind))
+        for at, (column, values, kind) in enumerate(zip(columns, samples, kinds))
+        if values
+    }
+    rows = rows.withColumns(dict.fromkeys(searches, F.lit(0)))
+    position_terms = ["0L"]
+    for bit in reversed(range(bits)):
+        steps = {}
+        for at, (rank, (column, quantiles)) in enumerate(reversed(searches.items())):
+            higher = F.col(rank) + (1 << bit)
+            steps[rank] = F.when(column >= quantiles[higher], higher).otherwise(F.col(rank))
+            position_terms.append(f"getbit({rank}, {bit}) * {1 << (bit * len(searches) + at)}L")
+        rows = rows.withColumns(steps)
+    return rows.withColumn(name, F.expr(" + ".join(position_terms))).drop(*searches)

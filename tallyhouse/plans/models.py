@@ -1,0 +1,168 @@
+"""The seven models, as functions from DataFrames to DataFrames: staging, four dimensions, the fact and its rollup.
+
+A dimension's `start_date` is the load date that is passed in, so that a rerun gives the same rows. With None
+instead, it is the day of the member's first dated sale.
+"""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.sales import day, earns_revenue, is_dated, sale_total, without_placeholder, year_and_month
+from tallyhouse.operators.incremental import latest_per_key, new_members
+from tallyhouse.operators.joins import join_nulls_equal
+from tallyhouse.operators.ordering import nulls_last, number_rows
+from tallyhouse.tables import FACT, MONEY, PRODUCTS, RETAILERS, STAGING, Table
+
+# Raw columns that have another name in the warehouse.
+STAGED_NAMES = {
+    "saleid": "sale_id",
+    "date": "sale_date",
+    "productid": "product_id",
+    "productname": "product_name",
+    "retailerid": "retailer_id",
+    "retailername": "retailer_name",
+}
+PRODUCT_ATTRIBUTES = ("product_name", "brand", "category")
+RETAILER_ATTRIBUTES = ("retailer_name", "channel", "location")
+MONTHLY_KEY = ("year", "month", "product_name", "retailer_name", "channel")
+
+
+def stage_sales(raw: DataFrame, *keep: str) -> DataFrame:
+    """Raw sales under warehouse names, with the total of each. Values are unchanged; `keep` names further columns."""
+    return raw.withColumnsRenamed(STAGED_NAMES).withColumn("total", sale_total()).select(*STAGING.columns, *keep)
+
+
+def stage_latest(arrivals: DataFrame, version: str = "arrival_id", table: Table = STAGING) -> DataFrame:
+    """Of the rows of each sale the one that is greatest by `version`, with that column and those of `table`."""
+    return latest_per_key(stage_sales(arrivals, version).select(*table.columns, version), ["sale_id"], [version])
+
+
+def named_dimension(sales: DataFrame, attribute: str, load_date: date | None) -> DataFrame:
+    """The dimension of `brand` or `category`: its distinct values, null included, numbered from 1 by name."""
+    return _numbered_names(_members(sales, [attribute], load_date), attribute, first=1)
+
+
+def new_named_members(sales: DataFrame, stored: DataFrame, attribute: str, load_date: date | None) -> DataFrame:
+    """The rows to add to a stored `named_dimension`: unseen names, numbered on from its greatest id."""
+    names = stored.select(F.col(f"{attribute}_name").alias(attribute))
+    unseen = new_members(_members(sales, [attribute], load_date), names, attribute)
+    greatest_id = stored.agg(F.max(f"{attribute}_id")).first()[0]
+    return _numbered_names(unseen, attribute, first=1 if greatest_id is None else greatest_id + 1)
+
+
+def product_dimension(sales: DataFrame, brands: DataFrame, categories: DataFrame, load_date: date | None) -> DataFrame:
+    """One row per product id and set of attributes it was sold with, with the keys of its brand and category."""
+    return (
+        _members(sales, ["product_id", *PRODUCT_ATTRIBUTES], load_date)
+        .withColumnsRenamed({"brand": "brand_name", "category": "category_name"})
+        .join(brands.select("brand_name", "brand_id"), "brand_name", "left")
+        .join(categories.select("category_name", "category_id"), "category_name", "left")
+        .select(*PRODUCTS.columns)
+    )
+
+
+def new_products(
+    sales: DataFrame, stored: DataFrame, brands: DataFrame, categories: DataFrame, load_date: date | None
+) -> DataFrame:
+    """The rows to add to a stored product dimension. Should a name be stored twice, its smaller key is used."""
+    brands = brands.groupBy("brand_name").agg(F.min("brand_id").alias("brand_id"))
+    categories = categories.groupBy("category_name").agg(F.min("category_id").alias("category_id"))
+    return new_members(product_dimension(sales, brands, categories, load_date), stored, "product_id")
+
+
+def retailer_dimension(sales: DataFrame) -> DataFrame:
+    """One row per retailer id and set of attributes it reported, with the placeholder word as null."""
+    return _still_valid(retailer_states(sales).distinct()).select(*RETAILERS.columns)
+
+
+def new_retailers(sales: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows to add to a stored retailer dimension."""
+    return new_members(retailer_dimension(sales), stored, "retailer_id")
+
+
+def retailer_states(sales: DataFrame, *keep: str) -> DataFrame:
+    """What each sale says about its retailer, in the terms of the dimension."""
+    return sales.select(
+        "retailer_id", "retailer_name", without_placeholder("channel"), without_placeholder("location"), *keep
+    )
+
+
+def channel_location_dimension(sales: DataFrame) -> DataFrame:
+    """The distinct pairs of channel and location, numbered from 1, each valid from its first dated sale."""
+    pair = ["channel", "location"]
+    pairs = _members(retailer_states(sales, "sale_date"), pair, load_date=None)
+    return number_rows(pairs, nulls_last(*pair), "channel_location_id").select("channel_location_id", *pairs.columns)
+
+
+def product_versions(sales: DataFrame) -> DataFrame:
+    """Each product id and set of attributes it was sold with: the rows of its dimension, without any keys."""
+    return sales.select("product_id", *PRODUCT_ATTRIBUTES).distinct()
+
+
+def keyed_product_versions(sales: DataFrame) -> DataFrame:
+    """The product versions with a dense `product_key`, which unlike the id names a single row."""
+    versions = product_versions(sales)
+    return number_rows(versions, nulls_last(*versions.columns), "product_key")
+
+
+def with_product_key(sales: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add to each sale the key of its row in `keyed_product_versions`."""
+    return join_nulls_equal(sales, versions, ["product_id", *PRODUCT_ATTRIBUTES], "left")
+
+
+def sales_fact(sales: DataFrame) -> DataFrame:
+    """The fact columns of staged sales. Rows that agree in all of them collapse into one."""
+    recorded = [name for name in FACT.columns if name != "total"]
+    return sales.select(*recorded).distinct().withColumn("total", sale_total())
+
+
+def monthly_sales(fact: DataFrame, products: DataFrame, retailers: DataFrame) -> DataFrame:
+    """Quantity and revenue of the sales that earn revenue, by month, product name, retailer name and channel."""
+    return roll_up(fact.where(earns_revenue()), products, retailers)
+
+
+def roll_up(amounts: DataFrame, products: DataFrame, retailers: DataFrame) -> DataFrame:
+    """Sum `quantity` and `total` by month and by the names that the dimensions give to the two ids.
+
+    A row counts once per pairing of dimension rows, so not at all if an id is unknown and several times if an id
+    has several rows. Both sides are summed before they meet: the joins see one row per month, product and retailer,
+    and dimension rows that report alike are a factor instead of a fan-out.
+    """
+    per_pair = amounts.groupBy(*year_and_month(), "product_id", "retailer_id").agg(
+        F.sum("quantity").alias("quantity"), F.sum("total").alias("total")
+    )
+    product_names = products.groupBy("product_id", "product_name").agg(F.count("*").alias("product_rows"))
+    retailer_names = retailers.groupBy("retailer_id", "retailer_name", "channel").agg(
+        F.count("*").alias("retailer_rows")
+    )
+    pairings = F.col("product_rows") * F.col("retailer_rows")
+    return (
+        per_pair.join(product_names, "product_id")
+        .join(retailer_names, "retailer_id")
+        .groupBy(*MONTHLY_KEY)
+        .agg(
+            F.sum(F.col("quantity") * pairings).alias("total_quantity"),
+            F.sum(F.col("total") * pairings).cast(MONEY).alias("total_revenue"),
+        )
+    )
+
+
+def _members(sales: DataFrame, columns: list[Column | str], load_date: date | None) -> DataFrame:
+    if load_date is None:
+        members = sales.groupBy(*columns).agg(F.min(F.when(is_dated(), F.col("sale_date"))).alias("start_date"))
+    else:
+        members = sales.select(*columns).distinct().withColumn("start_date", day(load_date))
+    return _still_valid(members)
+
+
+def _still_valid(members: DataFrame) -> DataFrame:
+    return members.withColumns({"end_date": F.lit(None).cast("date"), "is_current": F.lit(True)})
+
+
+def _numbered_names(members: DataFrame, attribute: str, first: int) -> DataFrame:
+    numbered = number_rows(members, nulls_last(attribute), f"{attribute}_id", first)
+    return numbered.select(f"{attribute}_id", *members.columns).withColumnRenamed(attribute, f"{attribute}_name")

@@ -1,0 +1,40 @@
+"""The checks that are declared on the raw table and on each model."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.sales import CHANNELS, OFFLINE
+from tallyhouse.operators.checks import AllowedValues, Check, NotNull, Unique, count_failures
+from tallyhouse.operators.joins import union_all
+from tallyhouse.tables import BRANDS, CATEGORIES, FACT, MONTHLY, PRODUCTS, RAW, RETAILERS, STAGING, Table
+
+REQUIRED_SALE_FIELDS = ("saleid", "productid", "productname", "quantity", "price", "date")
+
+KNOWN_CHANNEL = AllowedValues("channel", CHANNELS, name="allowed_channels")
+STORE_HAS_LOCATION = NotNull("location", where=f"channel = '{OFFLINE}'", name="not_null_offline")
+
+
+def _keyed(key: str, *required: str) -> tuple[Check, ...]:
+    return (Unique(key), *(NotNull(column) for column in (key, *required)))
+
+
+CHECKS: dict[Table, tuple[Check, ...]] = {
+    RAW: _keyed(*REQUIRED_SALE_FIELDS),
+    STAGING: _keyed("sale_id", "sale_date", "product_id", "product_name"),
+    BRANDS: _keyed("brand_id", "brand_name"),
+    CATEGORIES: _keyed("category_id", "category_name"),
+    PRODUCTS: _keyed("product_id", "product_name", "brand_id", "category_id"),
+    RETAILERS: (*_keyed("retailer_id", "retailer_name"), KNOWN_CHANNEL, STORE_HAS_LOCATION),
+    FACT: _keyed("sale_id", "sale_date", "product_id", "retailer_id", "price", "quantity"),
+    MONTHLY: (NotNull("year"), NotNull("month")),
+}
+
+
+def run_suite(tables: dict[Table, DataFrame]) -> DataFrame:
+    """One row per declared check of the given tables: `model`, `column_name`, `check_name`, `failures`, `passed`."""
+    return union_all(
+        count_failures(rows, CHECKS[table]).select(F.lit(table.name).alias("model"), "*")
+        for table, rows in tables.items()
+    )

@@ -1,0 +1,81 @@
+"""Pieces of DuckDB SQL that the statements of several queries share. Each takes relations and gives a subquery."""
+
+from __future__ import annotations
+
+from tallyhouse.tables import SALE_FIELDS
+
+FIELDS = ", ".join(SALE_FIELDS)
+FACT_FIELDS = "sale_id, sale_date, product_id, retailer_id, price, quantity, total"
+MONTHLY_KEY = "year, month, product_name, retailer_name, channel"
+TOTAL = "price::DECIMAL(38,4) * quantity"
+EARNS = "price > 0 AND quantity > 0"
+DATED = "date <> DATE '1970-01-01'"
+YEAR_MONTH = "year(date)::INT AS year, month(date)::INT AS month"
+ARRIVALS = "(SELECT DISTINCT * FROM sales_arrivals)"
+
+
+def same(left: str, right: str, columns: str) -> str:
+    """A condition: two rows agree in all the columns, nulls being equal."""
+    return " AND ".join(f"({left}.{name} IS NOT DISTINCT FROM {right}.{name})" for name in columns.split(", "))
+
+
+def staged(raw: str, keep: str = "") -> str:
+    return f"""(
+        SELECT saleid AS sale_id, date AS sale_date, productid AS product_id, productname AS product_name, brand,
+               category, retailerid AS retailer_id, retailername AS retailer_name, channel, location, price, quantity,
+               {TOTAL} AS total, {keep}
+        FROM {raw})"""
+
+
+def latest(arrivals: str) -> str:
+    """The last arrival of each sale."""
+    return f"(SELECT * FROM {arrivals} QUALIFY row_number() OVER (PARTITION BY saleid ORDER BY arrival_id DESC) = 1)"
+
+
+def past_mark(lookback_days: int = 0) -> str:
+    """The arrivals that an incremental run over `sales_raw` takes."""
+    cutoff = f"(SELECT max(date) FROM sales_raw) - {lookback_days}"
+    return latest(f"(FROM sales_arrivals WHERE coalesce(date > {cutoff}, true))")
+
+
+def upserted(batch: str) -> str:
+    """`sales_raw` after an upsert."""
+    return f"""(
+        SELECT {FIELDS} FROM sales_raw WHERE saleid NOT IN (SELECT saleid FROM {batch})
+        UNION ALL SELECT {FIELDS} FROM {batch})"""
+
+
+def validity(load_date: object) -> str:
+    return f"DATE '{load_date}' AS start_date, NULL::DATE AS end_date, true AS is_current"
+
+
+def named_dimension(raw: str, name: str, load_date: object, last_id: str = "0") -> str:
+    return f"""(
+        SELECT {last_id} + row_number() OVER (ORDER BY {name} NULLS LAST) AS {name}_id, {name} AS {name}_name,
+               {validity(load_date)}
+        FROM (SELECT DISTINCT {name} FROM {raw}))"""
+
+
+def product_dimension(raw: str, load_date: object, brands: str = "", categories: str = "") -> str:
+    return f"""(
+        SELECT productid AS product_id, productname AS product_name, category_id, brand_id,
+               p.category AS category_name, {validity(load_date)}
+        FROM (SELECT DISTINCT productid, productname, category, brand FROM {raw}) p
+        LEFT JOIN {brands or named_dimension(raw, "brand", load_date)} b ON b.brand_name = p.brand
+        LEFT JOIN {categories or named_dimension(raw, "category", load_date)} c ON c.category_name = p.category)"""
+
+
+def retailer_dimension(raw: str) -> str:
+    return f"""(
+        SELECT DISTINCT retailerid AS retailer_id, retailername AS retailer_name, nullif(channel, 'None') AS channel,
+               nullif(location, 'None') AS location, NULL::DATE AS end_date, true AS is_current
+        FROM {raw})"""
+
+
+def monthly(raw: str, products: str = "stored_products", retailers: str = "stored_retailers") -> str:
+    return f"""(
+        SELECT {YEAR_MONTH}, p.product_name, r.retailer_name, r.channel,
+               sum(quantity)::BIGINT AS total_quantity, sum({TOTAL}) AS total_revenue
+        FROM {raw} s JOIN {products} p ON p.product_id = s.productid JOIN {retailers} r ON r.retailer_id = s.retailerid
+        WHERE quantity > 0 AND {TOTAL} > 0
+        GROUP BY ALL)"""
