@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file. Local disks and object stores do not, so threads take turns.
+_renaming = threading.Lock()
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system."""
@@ -41,7 +45,9 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(final) or not self._fs.rename(partial, final):
+        with _renaming:
+            created = not self._fs.exists(final) and self._fs.rename(partial, final)
+        if not created:
             self._fs.delete(partial, False)
             raise FileExistsError(f"{self.path}/{name}")
 

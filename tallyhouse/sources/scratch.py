@@ -25,8 +25,13 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master").partition("[")[0] == "local"
 
 
+def shared_folder(spark: SparkSession) -> str | None:
+    """The folder that the session names for checkpoints, if any."""
+    return spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+
+
 def _application_folder(spark: SparkSession) -> str:
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    shared = shared_folder(spark)
     if not shared and not runs_on_one_machine(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     with _lock:

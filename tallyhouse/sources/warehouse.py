@@ -16,6 +16,7 @@ import json
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable
+from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -49,7 +50,7 @@ AS_GROUPED = Layout(shuffle=False)
 
 
 class PublishConflict(RuntimeError):
-    """Another job published after this draft was begun."""
+    """Since a draft was begun, another job has published a change to something that it read or wrote."""
 
 
 def month_number(day: date) -> int:
@@ -67,10 +68,6 @@ def months_in(table: Table, rows: DataFrame) -> set[int]:
     return {month for (month,) in rows.select(month_of_row(table)).distinct().collect()}
 
 
-def _release_file(number: int) -> str:
-    return f"{number:010d}.json"
-
-
 class Warehouse:
     """The tables under `root`, which may be on any file system that Spark can reach."""
 
@@ -124,10 +121,7 @@ class Warehouse:
 
     def _record(self, release: Release) -> None:
         content = json.dumps({"tables": release.folders, "progress": release.progress}, indent=1, sort_keys=True)
-        try:
-            self._releases.create_text(_release_file(release.number), content)
-        except FileExistsError as taken:
-            raise PublishConflict(f"release {release.number} of {self.root} exists already") from taken
+        self._releases.create_text(_release_file(release.number), content)
 
 
 class Release:
@@ -139,20 +133,25 @@ class Release:
         self.number = number
         self.folders = folders
         self.progress = progress
+        self._consulted: set[str] = set()
 
     def has(self, table: Table) -> bool:
         return table.name in self.folders
 
     def months(self, table: Table) -> list[int]:
         """The months in which the table has rows, ascending, known without reading it."""
-        return sorted(self.folders.get(table.name, {}))
+        return sorted(self._folders_of(table))
 
     def read(self, table: Table, months: Iterable[int] | None = None) -> DataFrame:
         """The table, or only some months of it; other months are not even listed. An absent table has no rows."""
         return self._read_folders(table, self._paths(table, months))
 
+    def _folders_of(self, table: Table) -> MonthFolders:
+        self._consulted.add(table.name)
+        return self.folders.get(table.name, {})
+
     def _paths(self, table: Table, months: Iterable[int] | None = None) -> list[str]:
-        folders = self.folders.get(table.name, {})
+        folders = self._folders_of(table)
         wanted = folders.keys() if months is None else folders.keys() & set(months)
         return [path for month in sorted(wanted) for path in folders[month]]
 
@@ -182,7 +181,7 @@ class Draft(Release):
     def replace_months(self, table: Table, rows: DataFrame, months: Iterable[int], layout: Layout = BY_MONTH) -> None:
         """Drop the stored rows of `months`, then add `rows` to whichever months they fall in."""
         dropped = set(months)
-        folders = {month: paths for month, paths in self.folders.get(table.name, {}).items() if month not in dropped}
+        folders = {month: paths for month, paths in self._folders_of(table).items() if month not in dropped}
         for month, path in self._write(table, rows, layout).items():
             folders[month] = [*folders.get(month, []), path]
         self.folders[table.name] = folders
@@ -194,8 +193,7 @@ class Draft(Release):
 
     def changed_months(self, table: Table) -> set[int]:
         """The months of the table that this draft wrote to or emptied."""
-        before, after = self.base.folders.get(table.name, {}), self.folders.get(table.name, {})
-        return {month for month in before.keys() | after.keys() if before.get(month) != after.get(month)}
+        return _changed(self.base._folders_of(table), self._folders_of(table))
 
     def revert(self, table: Table) -> None:
         """Take back this draft's changes to the table, and remove the files it wrote for them."""
@@ -207,13 +205,27 @@ class Draft(Release):
             folder.remove()
 
     def publish(self) -> Release:
-        """Make all changes visible at once. A draft without changes publishes nothing."""
-        if self.folders == self.base.folders and self.progress == self.base.progress:
+        """Make all changes visible at once, on top of whatever other jobs have done to other tables meanwhile.
+
+        A draft without changes publishes nothing.
+        """
+        tables, marks = _changed(self.base.folders, self.folders), _changed(self.base.progress, self.progress)
+        if not tables and not marks:
             return self.base
-        release = Release(self.warehouse, self.number, dict(self.folders), dict(self.progress))
-        self.warehouse._record(release)
-        self._written.clear()
-        return release
+        latest = self.base
+        while True:
+            folders = _overlay(latest.folders, self.folders, tables)
+            progress = _overlay(latest.progress, self.progress, marks)
+            release = Release(self.warehouse, latest.number + 1, folders, progress)
+            with suppress(FileExistsError):
+                self.warehouse._record(release)
+                self._written.clear()
+                return release
+            latest = self.warehouse.release(release.number)
+            contested = _changed(self.base.folders, latest.folders) & (self._consulted | self.base._consulted)
+            contested |= _changed(self.base.progress, latest.progress) & marks
+            if contested:
+                raise PublishConflict(f"release {latest.number} has changed {', '.join(sorted(contested))}")
 
     def _write(self, table: Table, rows: DataFrame, layout: Layout) -> dict[int, str]:
         folder = OwnFolder(self.spark, f"{self.warehouse.root}/{table.name}", "write")
@@ -230,3 +242,15 @@ class Draft(Release):
         rows = rows.sortWithinPartitions(YEAR_MONTH, *(layout.sort_by or table.sort_by)).selectExpr(*typed, YEAR_MONTH)
         rows.write.options(**layout.parquet_options).partitionBy(YEAR_MONTH).parquet(folder.path)
         return {int(name.partition("=")[2]): f"{path}/{name}" for name in folder.names()}
+
+
+def _release_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _changed(before: dict, after: dict) -> set:
+    return {key for key in before.keys() | after.keys() if before.get(key) != after.get(key)}
+
+
+def _overlay(theirs: dict, ours: dict, keys: set[str]) -> dict:
+    return {key: theirs[key] for key in theirs.keys() - keys} | {key: ours[key] for key in ours.keys() & keys}
