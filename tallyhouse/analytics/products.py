@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sales import DEFAULT_TEXT, is_dated, is_identified
+from tallyhouse.models.dimensions import PRODUCT_ATTRIBUTES
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.history import versions_from_states
 from tallyhouse.operators.incremental import latest_per_key
 from tallyhouse.operators.joins import as_of_join
-from tallyhouse.plans.models import PRODUCT_ATTRIBUTES
 from tallyhouse.sources.scratch import materialize
 
 

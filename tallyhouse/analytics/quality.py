@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import sum_or_zero
 from tallyhouse.functions.sales import earns_revenue, is_dated, is_identified, year_and_month
-from tallyhouse.plans.models import retailer_states
-from tallyhouse.plans.suite import STORE_HAS_LOCATION
+from tallyhouse.models.dimensions import retailer_states
+from tallyhouse.models.suite import STORE_HAS_LOCATION
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import divide_exactly
 from tallyhouse.functions.sales import earns_revenue, is_dated, is_identified, without_placeholder, year_and_month
+from tallyhouse.models.dimensions import retailer_states
+from tallyhouse.models.facts import monthly_sales
 from tallyhouse.operators.incremental import latest_per_key
 from tallyhouse.operators.joins import join_nulls_equal
 from tallyhouse.operators.ordering import running_totals
-from tallyhouse.plans.models import monthly_sales, retailer_states
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.tables import MONEY

@@ -10,11 +10,11 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from tallyhouse.models.suite import CHECKS, run_suite
 from tallyhouse.plans.build import BuildOptions, BuildReport, Mode, build_warehouse
 from tallyhouse.plans.ingest import LoadOptions, LoadReport, LoadStatus, ingest_csv, ingest_csv_to_database
 from tallyhouse.plans.layout import LOOKUP_COLUMNS, cluster_table
 from tallyhouse.plans.nightly import load_and_build
-from tallyhouse.plans.suite import CHECKS, run_suite
 from tallyhouse.session import create_session
 from tallyhouse.sources.csv_files import export_sales_csv
 from tallyhouse.sources.database import Database, SalesTable
@@ -75,7 +75,7 @@ def _build(spark: SparkSession, args: Namespace) -> bool:
 def _check(spark: SparkSession, args: Namespace) -> bool:
     """Run the declared checks on the stored tables."""
     release = _loaded_warehouse(spark, args).release()
-    results = run_suite({table: release.read(table) for table in CHECKS if release.has(table)}).collect()
+    results = run_suite(spark, {table: release.read(table) for table in CHECKS if release.has(table)}).collect()
     for result in results:
         print(f"{result.model}.{result.column_name}.{result.check_name}: {result.failures} failures")
     return all(result.passed for result in results)

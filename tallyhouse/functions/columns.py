@@ -24,6 +24,12 @@ def any_null(columns: Iterable[str]) -> Column:
     return F.expr(" OR ".join(f"`{name}` IS NULL" for name in columns))
 
 
+def fingerprint(columns: Sequence[str]) -> list[Column]:
+    """A 128-bit hash of the columns, as two bigints. Unlike Spark's own hashes, it tells which of them are null."""
+    values = ", ".join(f"`{name}` IS NULL, `{name}`" for name in columns)
+    return [F.expr(f"xxhash64({half}, {values}) AS fingerprint_{half}") for half in (0, 1)]
+
+
 def constant_array(values: Sequence, element_type: str) -> Column:
     """A short Python sequence as one array constant, rather than as one expression per element."""
     return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")

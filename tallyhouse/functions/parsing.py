@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ByteType, DataType, IntegerType, ShortType
 
 from tallyhouse.tables import DATE, LONG, PRICE
 
@@ -18,13 +18,20 @@ _DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Rounding a decimal such as 1e-99999999 to four places would take minutes, so such sizes are called zero at once.
 _NEGLIGIBLE = 1e-50
 
+_NARROW_LIMITS = {ByteType(): 2**7, ShortType(): 2**15, IntegerType(): 2**31}
 
-def parse_integer(text: Column, kind: DataType | str = LONG) -> Column:
+
+def parse_integer(text: Column, kind: DataType = LONG) -> Column:
     """An optional sign and ASCII digits, within the range of `kind`."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(kind))
+    value = F.when(text.rlike(_INTEGER), text.try_cast(LONG))
+    if kind == LONG:
+        return value
+    # A cast that overflows throws and catches an exception for each value, which is far slower than comparing.
+    limit = _NARROW_LIMITS[kind]
+    return F.when(value.between(-limit, limit - 1), value.try_cast(kind))
 
 
-def parse_price(text: Column, kind: DataType | str = PRICE) -> Column:
+def parse_price(text: Column, kind: DataType = PRICE) -> Column:
     """A decimal number with an optional exponent, rounded half away from zero to the scale of `kind`."""
     value = F.when(F.abs(text.try_cast("double")) < _NEGLIGIBLE, F.lit(0).cast(kind)).otherwise(text.try_cast(kind))
     return F.when(text.rlike(_NUMBER), value)

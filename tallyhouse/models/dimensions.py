@@ -1,4 +1,4 @@
-"""The seven models, as functions from DataFrames to DataFrames: staging, four dimensions, the fact and its rollup.
+"""The dimensions of the star schema, from staged sales.
 
 A dimension's `start_date` is the load date that is passed in, so that a rerun gives the same rows. With None
 instead, it is the day of the member's first dated sale.
@@ -11,34 +11,22 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sales import day, earns_revenue, is_dated, sale_total, without_placeholder, year_and_month
-from tallyhouse.operators.incremental import latest_per_key, new_members
+from tallyhouse.functions.sales import day, is_dated, without_placeholder
+from tallyhouse.operators.incremental import new_members
 from tallyhouse.operators.joins import join_nulls_equal
 from tallyhouse.operators.ordering import nulls_last, number_rows
-from tallyhouse.tables import FACT, MONEY, PRODUCTS, RETAILERS, STAGING, Table
-
-# Raw columns that have another name in the warehouse.
-STAGED_NAMES = {
-    "saleid": "sale_id",
-    "date": "sale_date",
-    "productid": "product_id",
-    "productname": "product_name",
-    "retailerid": "retailer_id",
-    "retailername": "retailer_name",
-}
+from tallyhouse.tables import PRODUCTS, RETAILERS
+
 PRODUCT_ATTRIBUTES = ("product_name", "brand", "category")
 RETAILER_ATTRIBUTES = ("retailer_name", "channel", "location")
-MONTHLY_KEY = ("year", "month", "product_name", "retailer_name", "channel")
-
 
-def stage_sales(raw: DataFrame, *keep: str) -> DataFrame:
-    """Raw sales under warehouse names, with the total of each. Values are unchanged; `keep` names further columns."""
-    return raw.withColumnsRenamed(STAGED_NAMES).withColumn("total", sale_total()).select(*STAGING.columns, *keep)
 
+def product_sightings(sales: DataFrame) -> DataFrame:
+    """Each product id and set of attributes with its first dated `sale_date`, if any.
 
-def stage_latest(arrivals: DataFrame, version: str = "arrival_id", table: Table = STAGING) -> DataFrame:
-    """Of the rows of each sale the one that is greatest by `version`, with that column and those of `table`."""
-    return latest_per_key(stage_sales(arrivals, version).select(*table.columns, version), ["sale_id"], [version])
+    That is all that the brand, category and product dimensions take from the sales, so it can stand in for them.
+    """
+    return sales.groupBy("product_id", *PRODUCT_ATTRIBUTES).agg(_first_dated_sale().alias("sale_date"))
 
 
 def named_dimension(sales: DataFrame, attribute: str, load_date: date | None) -> DataFrame:
@@ -114,46 +102,34 @@ def with_product_key(sales: DataFrame, versions: DataFrame) -> DataFrame:
     return join_nulls_equal(sales, versions, ["product_id", *PRODUCT_ATTRIBUTES], "left")
 
 
-def sales_fact(sales: DataFrame) -> DataFrame:
-    """The fact columns of staged sales. Rows that agree in all of them collapse into one."""
-    recorded = [name for name in FACT.columns if name != "total"]
-    return sales.select(*recorded).distinct().withColumn("total", sale_total())
-
-
-def monthly_sales(fact: DataFrame, products: DataFrame, retailers: DataFrame) -> DataFrame:
-    """Quantity and revenue of the sales that earn revenue, by month, product name, retailer name and channel."""
-    return roll_up(fact.where(earns_revenue()), products, retailers)
+def remap_keys(stored: DataFrame, rebuilt: DataFrame, attribute: str) -> DataFrame:
+    """Pair the stored and the rebuilt key of each name, null included, so that foreign keys can follow a rebuild.
 
-
-def roll_up(amounts: DataFrame, products: DataFrame, retailers: DataFrame) -> DataFrame:
-    """Sum `quantity` and `total` by month and by the names that the dimensions give to the two ids.
-
-    A row counts once per pairing of dimension rows, so not at all if an id is unknown and several times if an id
-    has several rows. Both sides are summed before they meet: the joins see one row per month, product and retailer,
-    and dimension rows that report alike are a factor instead of a fan-out.
+    `status` is `added`, `dropped`, `kept` or `renumbered`.
     """
-    per_pair = amounts.groupBy(*year_and_month(), "product_id", "retailer_id").agg(
-        F.sum("quantity").alias("quantity"), F.sum("total").alias("total")
-    )
-    product_names = products.groupBy("product_id", "product_name").agg(F.count("*").alias("product_rows"))
-    retailer_names = retailers.groupBy("retailer_id", "retailer_name", "channel").agg(
-        F.count("*").alias("retailer_rows")
+    name, key, old, new = f"{attribute}_name", f"{attribute}_id", f"old_{attribute}_id", f"new_{attribute}_id"
+    status = (
+        F.when(F.col(old).isNull(), "added")
+        .when(F.col(new).isNull(), "dropped")
+        .when(F.col(old) == F.col(new), "kept")
+        .otherwise("renumbered")
     )
-    pairings = F.col("product_rows") * F.col("retailer_rows")
     return (
-        per_pair.join(product_names, "product_id")
-        .join(retailer_names, "retailer_id")
-        .groupBy(*MONTHLY_KEY)
-        .agg(
-            F.sum(F.col("quantity") * pairings).alias("total_quantity"),
-            F.sum(F.col("total") * pairings).cast(MONEY).alias("total_revenue"),
-        )
+        stored.select(name, F.col(key).alias(old))
+        .unionByName(rebuilt.select(name, F.col(key).alias(new)), allowMissingColumns=True)
+        .groupBy(name)
+        .agg(F.min(old).alias(old), F.min(new).alias(new))
+        .withColumn("status", status)
     )
 
 
+def _first_dated_sale() -> Column:
+    return F.min(F.when(is_dated(), F.col("sale_date")))
+
+
 def _members(sales: DataFrame, columns: list[Column | str], load_date: date | None) -> DataFrame:
     if load_date is None:
-        members = sales.groupBy(*columns).agg(F.min(F.when(is_dated(), F.col("sale_date"))).alias("start_date"))
+        members = sales.groupBy(*columns).agg(_first_dated_sale().alias("start_date"))
     else:
         members = sales.select(*columns).distinct().withColumn("start_date", day(load_date))
     return _still_valid(members)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from functools import partial
 
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.functions.columns import constant_rows
 from tallyhouse.functions.sales import CHANNELS, OFFLINE
 from tallyhouse.operators.checks import AllowedValues, Check, NotNull, Unique, count_failures
-from tallyhouse.operators.joins import union_all
+from tallyhouse.session import run_together
 from tallyhouse.tables import BRANDS, CATEGORIES, FACT, MONTHLY, PRODUCTS, RAW, RETAILERS, STAGING, Table
 
 REQUIRED_SALE_FIELDS = ("saleid", "productid", "productname", "quantity", "price", "date")
@@ -32,9 +34,18 @@ CHECKS: dict[Table, tuple[Check, ...]] = {
 }
 
 
-def run_suite(tables: dict[Table, DataFrame]) -> DataFrame:
+def check_label(table: Table, check: Check) -> str:
+    """The name of a check in reports and options: `model.column.check`."""
+    return f"{table.name}.{check.column}.{check.name}"
+
+
+def run_suite(spark: SparkSession, tables: dict[Table, DataFrame]) -> DataFrame:
     """One row per declared check of the given tables: `model`, `column_name`, `check_name`, `failures`, `passed`."""
-    return union_all(
-        count_failures(rows, CHECKS[table]).select(F.lit(table.name).alias("model"), "*")
-        for table, rows in tables.items()
-    )
+    counted = run_together(spark, *(partial(count_failures, rows, CHECKS[table]) for table, rows in tables.items()))
+    results = [
+        {"model": table.name, "column_name": check.column, "check_name": check.name, "failures": count}
+        for table, failures in zip(tables, counted)
+        for check, count in failures.items()
+    ]
+    schema = "struct<model:string,column_name:string,check_name:string,failures:bigint>"
+    return constant_rows(spark, results, schema).selectExpr("*", "failures = 0 AS passed")

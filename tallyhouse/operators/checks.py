@@ -7,9 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyhouse.functions.columns import any_null, any_of
 from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.keys import summarize_keys
 
 
 @dataclass(frozen=True)
@@ -61,26 +63,35 @@ class AllowedValues:
 Check = NotNull | Unique | AllowedValues
 
 
-def count_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check: `column_name`, `check_name`, the number of its violations as `failures`, and `passed`.
+def count_failures(rows: DataFrame, checks: Sequence[Check]) -> dict[Check, int]:
+    """The number of violations of each check. One query answers them all as long as no key repeats.
 
-    All not-null checks share one scan. Its filter reaches Parquet, which skips the row groups that have no nulls.
+    The not-null checks share one scan, whose filter lets Parquet skip the row groups that have no nulls. An integer
+    key is tested with bitmaps, and its values are counted one by one only if some of them do repeat.
     """
-
-    def result(check: Check, failures: Column) -> list[Column]:
-        return [
-            F.lit(check.column).alias("column_name"),
-            F.lit(check.name).alias("check_name"),
-            failures.alias("failures"),
-        ]
-
     per_row = [check for check in checks if isinstance(check, NotNull)]
-    counts = [check.violations(rows).agg(*result(check, F.count("*"))) for check in checks if check not in per_row]
+    integer_keys = [
+        check
+        for check in checks
+        if isinstance(check, Unique) and isinstance(rows.schema[check.column].dataType, IntegralType)
+    ]
+
+    def tally(check: Check, count: Column | str) -> Column:
+        return F.array(F.lit(checks.index(check)), count).alias("tally")
+
+    tallies = [summarize_keys(rows, check.column).select(tally(check, "repeats")) for check in integer_keys]
+    tallies += [
+        check.violations(rows).agg(tally(check, F.count("*")))
+        for check in checks
+        if check not in per_row + integer_keys
+    ]
     if per_row:
         offences = {check: check.offends() for check in per_row}
-        results = F.array(*(F.struct(*result(check, F.count_if(offends))) for check, offends in offences.items()))
-        counts.append(rows.where(any_of(offences.values())).agg(results.alias("results")).select(F.inline("results")))
-    return union_all(counts).withColumn("passed", F.col("failures") == 0)
+        counts = F.array(*(tally(check, F.count_if(offends)) for check, offends in offences.items()))
+        tallies.append(rows.where(any_of(offences.values())).agg(F.explode(counts).alias("tally")))
+    found = dict(row.tally for row in union_all(tallies).collect()) if tallies else {}
+    failures = {check: found[checks.index(check)] for check in checks}
+    return failures | {check: check.violations(rows).count() for check in integer_keys if failures[check]}
 
 
 def missing_values(rows: DataFrame, required: Sequence[str], identity: Sequence[str]) -> DataFrame:

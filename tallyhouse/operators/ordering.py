@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import constant_array
 from tallyhouse.operators.joins import join_nulls_equal
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize_and_measure
 
 Order = Sequence[Column | str]
 
@@ -36,15 +36,15 @@ def nulls_last(*columns: str) -> list[Column]:
 
 def number_rows(rows: DataFrame, order: Order, name: str, first: int = 1) -> DataFrame:
     """Add a bigint column that numbers the rows in `order` without gaps."""
-    blocks = _sorted_blocks(rows, order)
-    (rows_before,) = _totals_of_earlier_blocks(blocks, [F.lit(1)])
+    blocks, last_block = _sorted_blocks(rows, order)
+    (rows_before,) = _totals_of_earlier_blocks(blocks, last_block, [F.lit(1)])
     return blocks.withColumn(name, rows_before + F.col(_PLACE) + first).drop(_BLOCK, _PLACE)
 
 
 def running_totals(rows: DataFrame, order: Order, **amounts: Column) -> DataFrame:
     """Add under each name the sum of its amount, which is never null, from the first row through each row."""
-    blocks = _sorted_blocks(rows, order)
-    carried = dict(zip(amounts, _totals_of_earlier_blocks(blocks, list(amounts.values()))))
+    blocks, last_block = _sorted_blocks(rows, order)
+    carried = dict(zip(amounts, _totals_of_earlier_blocks(blocks, last_block, list(amounts.values()))))
     so_far = Window.partitionBy(_BLOCK).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, 0)
     totals = {name: carried[name] + F.sum(amount).over(so_far) for name, amount in amounts.items()}
     return blocks.withColumns(totals).drop(_BLOCK, _PLACE)
@@ -54,7 +54,7 @@ def running_total_by(
     rows: DataFrame, keys: Sequence[str], order: Order, amount: Column, name: str, group_total: str | None = None
 ) -> DataFrame:
     """A running total that starts afresh for each group of `keys`; `group_total` names a column for its end."""
-    blocks = _sorted_blocks(rows, [*keys, *order])
+    blocks, _ = _sorted_blocks(rows, [*keys, *order])
     group = Window.partitionBy(*keys)
     carried = (
         blocks.groupBy(*keys, _BLOCK)
@@ -90,19 +90,24 @@ def with_previous(
     )
 
 
-def _sorted_blocks(rows: DataFrame, order: Order) -> DataFrame:
+def _sorted_blocks(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
+    """The rows with their block and their place in it, and the number of the last block."""
     placed = {_BLOCK: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)}
-    return materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(placed))
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(placed)
+    blocks, found = materialize_and_measure(ranged, last_block=F.max(_BLOCK))
+    return blocks, found["last_block"] or 0
 
 
-def _totals_of_earlier_blocks(blocks: DataFrame, amounts: Sequence[Column]) -> list[Column]:
+def _totals_of_earlier_blocks(blocks: DataFrame, last_block: int, amounts: Sequence[Column]) -> list[Column]:
     """Collects one row per block; there are at most as many blocks as shuffle partitions."""
+    if last_block == 0:
+        return [F.lit(0)] * len(amounts)
     summary = blocks.groupBy(_BLOCK).agg(*(F.sum(amount).alias(f"_{at}") for at, amount in enumerate(amounts)))
     collected = summary.collect()
     columns = []
     for field in summary.schema[1:]:
         totals = {row[_BLOCK]: row[field.name] for row in collected}
         with localcontext(prec=MAX_PREC):
-            earlier = list(accumulate((totals.get(block, 0) for block in range(max(totals, default=0))), initial=0))
+            earlier = list(accumulate((totals.get(block, 0) for block in range(last_block)), initial=0))
         columns.append(constant_array(earlier, field.dataType.simpleString())[F.col(_BLOCK)])
     return columns

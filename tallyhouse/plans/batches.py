@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import any_null
+from tallyhouse.models.suite import REQUIRED_SALE_FIELDS
 from tallyhouse.operators.incremental import latest_per_key
-from tallyhouse.operators.joins import rows_with_keys
 from tallyhouse.operators.ordering import running_totals
-from tallyhouse.plans.suite import REQUIRED_SALE_FIELDS
-from tallyhouse.plans.upserts import sales_past_mark, upsert_table
+from tallyhouse.plans.upserts import hold_batch, sales_past_mark, stored_keys, swap_rows, upsert_table
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize, scratch_scope
-from tallyhouse.sources.warehouse import AS_GROUPED, Warehouse, months_in
+from tallyhouse.sources.warehouse import AS_GROUPED, Warehouse
 from tallyhouse.tables import ARRIVALS, BOOLEAN, FACT, INT, LONG, RAW, STAGING, Table
 
 HELD_BATCHES = ARRIVALS.extended("held_batches")
@@ -49,13 +48,13 @@ def audit_and_publish(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
         rows = materialize(arrivals.distinct())
         audit = materialize(_audit(rows))
         passing = rows.join(audit.where("published"), "batch_no", "left_semi")
-        newest = materialize(latest_per_key(passing, ["saleid"], ["batch_no"]))
-        replaced = materialize(rows_with_keys(stored, newest, "saleid").select("saleid", "date"))
+        newest = hold_batch(RAW, latest_per_key(passing, ["saleid"], ["batch_no"]))
+        replaced = stored_keys(draft, RAW, newest)
         run_together(
             warehouse.spark,
-            lambda: upsert_table(draft, RAW, newest, "saleid", months_in(RAW, replaced)),
+            lambda: swap_rows(draft, RAW, replaced, newest.rows),
             lambda: draft.append(HELD_BATCHES, _not_held_yet(draft.read(HELD_BATCHES), rows, audit)),
-            lambda: draft.replace(BATCH_AUDIT, _with_table_rows(audit, passing, replaced, stored.count())),
+            lambda: draft.replace(BATCH_AUDIT, _with_table_rows(audit, passing, replaced.rows, stored.count())),
         )
     return draft.publish().read(BATCH_AUDIT)
 

@@ -7,58 +7,37 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.models import dimensions
 from tallyhouse.operators.history import merge_versions
 from tallyhouse.operators.incremental import latest_per_key
-from tallyhouse.plans import models
 from tallyhouse.sources.warehouse import Draft
 from tallyhouse.tables import BRANDS, CATEGORIES, PRODUCTS, RETAILERS
 
 
 def add_brands(draft: Draft, sales: DataFrame, load_date: date | None) -> None:
     """Append the unseen brands. Stored rows and their keys stay as they are."""
-    draft.append(BRANDS, models.new_named_members(sales, draft.read(BRANDS), "brand", load_date))
+    draft.append(BRANDS, dimensions.new_named_members(sales, draft.read(BRANDS), "brand", load_date))
 
 
 def add_categories(draft: Draft, sales: DataFrame, load_date: date | None) -> None:
     """Append the unseen categories. Stored rows and their keys stay as they are."""
-    draft.append(CATEGORIES, models.new_named_members(sales, draft.read(CATEGORIES), "category", load_date))
+    draft.append(CATEGORIES, dimensions.new_named_members(sales, draft.read(CATEGORIES), "category", load_date))
 
 
 def add_products(draft: Draft, sales: DataFrame, load_date: date | None) -> None:
     """Append the unseen products. Add their brands and categories first, or their keys will be null."""
     stored, brands, categories = (draft.read(table) for table in (PRODUCTS, BRANDS, CATEGORIES))
-    draft.append(PRODUCTS, models.new_products(sales, stored, brands, categories, load_date))
+    draft.append(PRODUCTS, dimensions.new_products(sales, stored, brands, categories, load_date))
 
 
 def add_retailers(draft: Draft, sales: DataFrame) -> None:
     """Append the unseen retailers. Known ones keep their rows, whatever they report now."""
-    draft.append(RETAILERS, models.new_retailers(sales, draft.read(RETAILERS)))
+    draft.append(RETAILERS, dimensions.new_retailers(sales, draft.read(RETAILERS)))
 
 
 def merge_retailer_changes(draft: Draft, sales: DataFrame, change_date: date, version: str = "arrival_id") -> None:
     """Close the rows of retailers whose latest sale shows other attributes, and open current ones, in one write."""
-    states = models.retailer_states(sales.where(F.col("retailer_id").isNotNull()), "sale_date", version)
+    states = dimensions.retailer_states(sales.where(F.col("retailer_id").isNotNull()), "sale_date", version)
     incoming = latest_per_key(states, ["retailer_id"], ["sale_date", version])
-    merged = merge_versions(draft.read(RETAILERS), incoming, "retailer_id", models.RETAILER_ATTRIBUTES, change_date)
+    merged = merge_versions(draft.read(RETAILERS), incoming, "retailer_id", dimensions.RETAILER_ATTRIBUTES, change_date)
     draft.replace(RETAILERS, merged)
-
-
-def remap_keys(stored: DataFrame, rebuilt: DataFrame, attribute: str) -> DataFrame:
-    """Pair the stored and the rebuilt key of each name, null included, so that foreign keys can follow a rebuild.
-
-    `status` is `added`, `dropped`, `kept` or `renumbered`.
-    """
-    name, key, old, new = f"{attribute}_name", f"{attribute}_id", f"old_{attribute}_id", f"new_{attribute}_id"
-    status = (
-        F.when(F.col(old).isNull(), "added")
-        .when(F.col(new).isNull(), "dropped")
-        .when(F.col(old) == F.col(new), "kept")
-        .otherwise("renumbered")
-    )
-    return (
-        stored.select(name, F.col(key).alias(old))
-        .unionByName(rebuilt.select(name, F.col(key).alias(new)), allowMissingColumns=True)
-        .groupBy(name)
-        .agg(F.min(old).alias(old), F.min(new).alias(new))
-        .withColumn("status", status)
-    )

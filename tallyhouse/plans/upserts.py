@@ -2,19 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.incremental import after_mark, upsert
-from tallyhouse.operators.joins import rows_with_keys
-from tallyhouse.plans.models import stage_latest, stage_sales
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Draft, Release, months_in
+from tallyhouse.models.staging import stage_latest
+from tallyhouse.operators.incremental import after_mark
+from tallyhouse.operators.joins import fits_broadcast
+from tallyhouse.operators.keys import shared_keys
+from tallyhouse.sources.scratch import materialize_and_measure
+from tallyhouse.sources.warehouse import AS_GROUPED, YEAR_MONTH, Draft, Release, group_by_month, month_of_row
 from tallyhouse.tables import STAGING, Table
 
+_KEY_BYTES = 8
+
+
+@dataclass(frozen=True)
+class Batch:
+    """Rows in scratch space, with what was noted while writing them.
+
+    `in_key_range` holds for all their keys. As a filter on a stored table, it lets Parquet skip the row groups that
+    cannot hold any of them, which for fresh ids is nearly all.
+    """
+
+    rows: DataFrame
+    count: int
+    months: frozenset[int]
+    in_key_range: Column
+
+
+def hold_batch(table: Table, rows: DataFrame, month: Column | None = None) -> Batch:
+    """Compute rows for `table` once. `month` gives the month of each if they lack the column that it comes from."""
+    held, found = materialize_and_measure(
+        rows,
+        count=F.count("*"),
+        months=F.collect_set(month_of_row(table) if month is None else month),
+        lowest=F.min(table.key),
+        highest=F.max(table.key),
+    )
+    in_key_range = F.col(table.key).between(found["lowest"], found["highest"])
+    return Batch(held, found["count"], frozenset(found["months"]), in_key_range)
+
 
 def high_water_mark(release: Release, table: Table = STAGING, date_column: str = "sale_date") -> date | None:
     """The greatest date in a table, None if it is empty. Only its newest month is read."""
@@ -24,32 +54,49 @@ def high_water_mark(release: Release, table: Table = STAGING, date_column: str =
 
 def sales_past_mark(
     release: Release, source: DataFrame, lookback_days: int = 0, version: str | None = "arrival_id"
-) -> DataFrame:
+) -> Batch:
     """The staged rows that an incremental run takes from `source`: those dated after the latest staged sale.
 
     Rows for earlier days are ignored unless `lookback_days` reaches them. Of several rows of one sale the greatest
     by `version` counts; pass None for a source that has one row per sale.
     """
     recent = after_mark(source, "date", high_water_mark(release), lookback_days)
-    return materialize(stage_latest(recent, version) if version else stage_sales(recent))
+    return hold_batch(STAGING, stage_latest(recent, version).select(*STAGING.columns))
+
+
+def upsert_table(draft: Draft, table: Table, batch: Batch) -> Batch:
+    """Replace or add the rows of a batch by the key of the table, and return the keys that were replaced."""
+    replaced = stored_keys(draft, table, batch)
+    swap_rows(draft, table, replaced, batch.rows)
+    return replaced
+
+
+def stored_keys(release: Release, table: Table, batch: Batch) -> Batch:
+    """The keys of a batch that the table holds, with the months that it holds them in."""
+    stored = release.read(table).where(batch.in_key_range)
+    keys = shared_keys(stored, batch.rows, table.key, month_of_row(table).alias(YEAR_MONTH))
+    return hold_batch(table, keys, F.col(YEAR_MONTH))
 
 
-def upsert_table(
-    draft: Draft, table: Table, batch: DataFrame, key: str = "sale_id", old_months: Iterable[int] | None = None
-) -> None:
-    """Replace or add the rows of `batch`, which has one per key and is cheap to read several times.
+def swap_rows(draft: Draft, table: Table, old: Batch, new: DataFrame) -> None:
+    """Take out the rows with the keys of `old`, which lie in its months, and add the `new` rows.
 
-    A scan of the key column finds the `old_months` that hold a row to replace, unless the caller knows them. Those
-    are rewritten, and vanish if nothing is left; months that only gain rows get a new file.
+    Months that lose a row are rewritten, and vanish if nothing is left; months that only gain rows get a new file.
+    If the old keys are few enough to broadcast, the rows that stay go from file to file without any shuffle.
     """
-    if old_months is None:
-        old_months = months_in(table, draft.read(table).join(batch.select(key), key, "left_semi"))
-    old_months = set(old_months)
-    rows = upsert(draft.read(table, old_months), batch, key) if old_months else batch
-    draft.replace_months(table, rows, old_months)
+    new = new.select(*table.columns)
+    if not old.months:
+        draft.append(table, new)
+        return
+    stored, keys = draft.read(table, old.months), old.rows.select(table.key)
+    if fits_broadcast(draft.spark, old.count * _KEY_BYTES):
+        kept = stored.join(F.broadcast(keys), table.key, "left_anti")
+        draft.replace_months(table, kept.unionByName(group_by_month(table, new)), old.months, AS_GROUPED)
+    else:
+        draft.replace_months(table, stored.join(keys, table.key, "left_anti").unionByName(new), old.months)
 
 
-def with_action(batch: DataFrame, target: DataFrame, key: str = "sale_id") -> DataFrame:
-    """Add what an upsert into `target` does with each row: `action` is `update` or `insert`."""
-    known = rows_with_keys(target, batch, key).select(key, F.lit("update").alias("action"))
-    return batch.join(known, key, "left").fillna({"action": "insert"})
+def with_action(batch: Batch, replaced: Batch, key: str = "sale_id") -> DataFrame:
+    """The rows of an upserted batch with what became of each: `action` is `update` or `insert`."""
+    updates = replaced.rows.select(key, F.lit("update").alias("action"))
+    return batch.rows.join(updates, key, "left").fillna({"action": "insert"})

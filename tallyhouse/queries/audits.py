@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics import changes, prices, quality
 from tallyhouse.functions.sales import without_placeholder
+from tallyhouse.models.dimensions import product_versions, retailer_dimension
+from tallyhouse.models.suite import KNOWN_CHANNEL, REQUIRED_SALE_FIELDS
 from tallyhouse.operators.checks import Unique, missing_values
 from tallyhouse.operators.joins import union_all
-from tallyhouse.plans.models import product_versions, retailer_dimension
-from tallyhouse.plans.suite import KNOWN_CHANNEL, REQUIRED_SALE_FIELDS
 from tallyhouse.queries import sql
 from tallyhouse.queries.inputs import by_dimension, staged_sales
 from tallyhouse.queries.star import MONTHLY_SALES_SQL

@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.models.staging import stage_sales
 from tallyhouse.operators.joins import union_all
-from tallyhouse.plans.models import stage_sales
 from tallyhouse.session import run_together
 from tallyhouse.sources.datasets import read_table
 from tallyhouse.sources.line_archive import restore_files

@@ -75,13 +75,14 @@ def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_with_overall(read_table(spark, data_dir, FEED), "delivery_id")
 
 
-FEED_PROFILE_SQL = f"""
-    SELECT delivery_id, count(*) AS row_count, count(*) FILTER (copies > 1) AS duplicated_rows,
-           count(*) FILTER ({_ANY_NULL}) AS rows_with_nulls, max(same_id) > 1 AS has_duplicate_ids
-    FROM (SELECT *, count(*) OVER (PARTITION BY delivery_id, {FIELDS}) AS copies,
-                    count(*) OVER (PARTITION BY delivery_id, saleid) AS same_id
-          FROM (SELECT delivery_id, {FIELDS} FROM sales_feed UNION ALL SELECT NULL, {FIELDS} FROM sales_feed))
-    GROUP BY delivery_id"""
+FEED_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT {file} AS delivery_id, count(*) AS row_count, count(*) FILTER (copies > 1) AS duplicated_rows,
+               count(*) FILTER ({_ANY_NULL}) AS rows_with_nulls, count(*) FILTER (same_id > 1) > 0 AS has_duplicate_ids
+        FROM (SELECT *, count(*) OVER (PARTITION BY {file}, {FIELDS}) AS copies,
+                        count(*) OVER (PARTITION BY {file}, saleid) AS same_id
+              FROM sales_feed) {grouping}"""
+    for file, grouping in (("delivery_id", "GROUP BY delivery_id"), ("NULL::BIGINT", ""))
+)
 
 
 def feed_rows_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import products, revenue
-from tallyhouse.plans.models import PRODUCT_ATTRIBUTES
+from tallyhouse.models.dimensions import PRODUCT_ATTRIBUTES
 from tallyhouse.queries import sql
 from tallyhouse.queries.inputs import staged_arrivals, staged_sales
 from tallyhouse.queries.sql import DATED, EARNS, TOTAL, YEAR_MONTH

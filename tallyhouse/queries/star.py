@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans import models
-from tallyhouse.plans.build import derive_models
-from tallyhouse.plans.dimensions import remap_keys
+from tallyhouse.models import dimensions, facts
+from tallyhouse.models.star import derive_product_dimensions
 from tallyhouse.queries import sql
 from tallyhouse.queries.inputs import FULL_LOAD_DATE, staged_arrivals, staged_sales, written
 from tallyhouse.sources.datasets import read_table
@@ -33,7 +32,7 @@ STAGING_SQL = f"SELECT * FROM {sql.staged('sales_raw')}"
 
 def dim_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written brand dimension."""
-    return written(BRANDS, models.named_dimension(staged_sales(spark, data_dir), "brand", FULL_LOAD_DATE))
+    return written(BRANDS, dimensions.named_dimension(staged_sales(spark, data_dir), "brand", FULL_LOAD_DATE))
 
 
 BRANDS_SQL = f"SELECT * FROM {sql.named_dimension('sales_raw', 'brand', FULL_LOAD_DATE)}"
@@ -41,7 +40,7 @@ BRANDS_SQL = f"SELECT * FROM {sql.named_dimension('sales_raw', 'brand', FULL_LOA
 
 def dim_brands_from_first_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written brand dimension, with each brand valid from its first dated sale instead of the load date."""
-    return written(BRANDS, models.named_dimension(staged_sales(spark, data_dir), "brand", load_date=None))
+    return written(BRANDS, dimensions.named_dimension(staged_sales(spark, data_dir), "brand", load_date=None))
 
 
 BRANDS_FROM_FIRST_SALE_SQL = f"""
@@ -52,7 +51,7 @@ BRANDS_FROM_FIRST_SALE_SQL = f"""
 
 def dim_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written category dimension."""
-    return written(CATEGORIES, models.named_dimension(staged_sales(spark, data_dir), "category", FULL_LOAD_DATE))
+    return written(CATEGORIES, dimensions.named_dimension(staged_sales(spark, data_dir), "category", FULL_LOAD_DATE))
 
 
 CATEGORIES_SQL = f"SELECT * FROM {sql.named_dimension('sales_raw', 'category', FULL_LOAD_DATE)}"
@@ -60,7 +59,7 @@ CATEGORIES_SQL = f"SELECT * FROM {sql.named_dimension('sales_raw', 'category', F
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written product dimension."""
-    return written(PRODUCTS, derive_models(staged_sales(spark, data_dir), FULL_LOAD_DATE)[PRODUCTS])
+    return written(PRODUCTS, derive_product_dimensions(staged_sales(spark, data_dir), FULL_LOAD_DATE)[PRODUCTS])
 
 
 PRODUCTS_SQL = f"SELECT * FROM {sql.product_dimension('sales_raw', FULL_LOAD_DATE)}"
@@ -68,7 +67,7 @@ PRODUCTS_SQL = f"SELECT * FROM {sql.product_dimension('sales_raw', FULL_LOAD_DAT
 
 def dim_retailers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written retailer dimension."""
-    return written(RETAILERS, models.retailer_dimension(staged_sales(spark, data_dir)))
+    return written(RETAILERS, dimensions.retailer_dimension(staged_sales(spark, data_dir)))
 
 
 RETAILERS_SQL = f"SELECT * FROM {sql.retailer_dimension('sales_raw')}"
@@ -77,7 +76,7 @@ RETAILERS_SQL = f"SELECT * FROM {sql.retailer_dimension('sales_raw')}"
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written fact over the raw sales and all arrivals, with no key enforced."""
     staged = staged_sales(spark, data_dir).unionByName(staged_arrivals(spark, data_dir).drop("arrival_id"))
-    return written(FACT, models.sales_fact(staged))
+    return written(FACT, facts.sales_fact(staged))
 
 
 FACT_SQL = f"""
@@ -88,9 +87,8 @@ FACT_SQL = f"""
 def monthly_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written monthly table. It shows no surrogate key, so the product rows go without them."""
     sales = staged_sales(spark, data_dir)
-    return written(
-        MONTHLY, models.monthly_sales(sales, models.product_versions(sales), models.retailer_dimension(sales))
-    )
+    products, retailers = dimensions.product_versions(sales), dimensions.retailer_dimension(sales)
+    return written(MONTHLY, facts.monthly_sales(sales, products, retailers))
 
 
 MONTHLY_SALES_SQL = f"SELECT * FROM {sql.monthly('sales_raw', f'({PRODUCTS_SQL})', f'({RETAILERS_SQL})')}"
@@ -98,7 +96,7 @@ MONTHLY_SALES_SQL = f"SELECT * FROM {sql.monthly('sales_raw', f'({PRODUCTS_SQL})
 
 def dim_channel_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel and location as a dimension of their own."""
-    return models.channel_location_dimension(staged_sales(spark, data_dir))
+    return dimensions.channel_location_dimension(staged_sales(spark, data_dir))
 
 
 CHANNEL_LOCATIONS_SQL = f"""
@@ -111,8 +109,8 @@ CHANNEL_LOCATIONS_SQL = f"""
 def fact_product_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale with the key of its row in a written dimension of product versions."""
     sales = staged_sales(spark, data_dir)
-    versions = written(PRODUCT_VERSIONS, models.keyed_product_versions(sales))
-    return models.with_product_key(sales, versions).select("sale_id", "product_id", "product_key")
+    versions = written(PRODUCT_VERSIONS, dimensions.keyed_product_versions(sales))
+    return dimensions.with_product_key(sales, versions).select("sale_id", "product_id", "product_key")
 
 
 PRODUCT_KEYS_SQL = """
@@ -124,8 +122,8 @@ PRODUCT_KEYS_SQL = """
 
 def brand_key_remap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's stored key beside the one that a full refresh would give it."""
-    rebuilt = models.named_dimension(staged_sales(spark, data_dir), "brand", FULL_LOAD_DATE)
-    return remap_keys(read_table(spark, data_dir, STORED_BRANDS), rebuilt, "brand")
+    rebuilt = dimensions.named_dimension(staged_sales(spark, data_dir), "brand", FULL_LOAD_DATE)
+    return dimensions.remap_keys(read_table(spark, data_dir, STORED_BRANDS), rebuilt, "brand")
 
 
 BRAND_KEY_MAP_SQL = f"""

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.models.facts import monthly_sales
+from tallyhouse.models.staging import stage_latest
 from tallyhouse.operators.incremental import latest_day, month_to_date, not_in_verdicts
-from tallyhouse.plans import dimensions
+from tallyhouse.plans import members
 from tallyhouse.plans.batches import audit_and_publish, run_batches
-from tallyhouse.plans.models import monthly_sales, stage_latest
 from tallyhouse.plans.monthly import recompute_newest_month, restate
-from tallyhouse.plans.upserts import sales_past_mark, upsert_table, with_action
+from tallyhouse.plans.upserts import Batch, hold_batch, sales_past_mark, upsert_table, with_action
 from tallyhouse.queries import sql
 from tallyhouse.queries.inputs import (
     INCREMENTAL_LOAD_DATE,
@@ -22,7 +23,6 @@ from tallyhouse.queries.inputs import (
 )
 from tallyhouse.session import run_together
 from tallyhouse.sources.datasets import read_table
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tables import ARRIVALS, BRANDS, CATEGORIES, FACT, MONTHLY, PRODUCTS, RAW, RETAILERS, STAGING
 
@@ -40,10 +40,10 @@ STAGING_PAST_MARK_SQL = f"SELECT * FROM {sql.staged(sql.upserted(sql.past_mark()
 def incr_staging_lookback(spark: SparkSession, data_dir: str, lookback_days: int = 7) -> DataFrame:
     """The rows that staging inserts or updates when it also reads the last days before its mark again."""
     draft = scratch_warehouse(spark, {STAGING: staged_sales(spark, data_dir)}).draft()
-    taken = sales_past_mark(draft, read_table(spark, data_dir, ARRIVALS), lookback_days).select(*STAGING.columns)
-    upsert_table(draft, STAGING, taken)
+    taken = sales_past_mark(draft, read_table(spark, data_dir, ARRIVALS), lookback_days)
+    replaced = upsert_table(draft, STAGING, taken)
     draft.publish()
-    return with_action(taken, draft.base.read(STAGING, draft.changed_months(STAGING)))
+    return with_action(taken, replaced)
 
 
 LOOKBACK_ROWS_SQL = f"""
@@ -91,7 +91,7 @@ def monthly_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: _latest_facts(spark, data_dir),
     )
     draft = warehouse.draft()
-    changes = restate(draft, added=corrections, withdrawn=sales.join(corrections, "sale_id", "left_semi"))
+    changes = restate(draft, added=corrections.rows, withdrawn=sales.join(corrections.rows, "sale_id", "left_semi"))
     draft.publish()
     return changes
 
@@ -156,7 +156,7 @@ BATCH_AUDIT_SQL = f"""
 def incr_dim_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored brand dimension after appending the brands that the arrivals bring."""
     draft = scratch_warehouse(spark, stored_dimensions(spark, data_dir, BRANDS)).draft()
-    dimensions.add_brands(draft, staged_arrivals(spark, data_dir), INCREMENTAL_LOAD_DATE)
+    members.add_brands(draft, staged_arrivals(spark, data_dir), INCREMENTAL_LOAD_DATE)
     return draft.publish().read(BRANDS)
 
 
@@ -176,7 +176,7 @@ EXTENDED_BRANDS_SQL = f"SELECT * FROM {_extended_names('sales_arrivals', 'brand'
 def incr_dim_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored category dimension after appending the categories that the arrivals bring."""
     draft = scratch_warehouse(spark, stored_dimensions(spark, data_dir, CATEGORIES)).draft()
-    dimensions.add_categories(draft, staged_arrivals(spark, data_dir), INCREMENTAL_LOAD_DATE)
+    members.add_categories(draft, staged_arrivals(spark, data_dir), INCREMENTAL_LOAD_DATE)
     return draft.publish().read(CATEGORIES)
 
 
@@ -189,10 +189,10 @@ def incr_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = staged_arrivals(spark, data_dir)
     run_together(
         spark,
-        lambda: dimensions.add_brands(draft, sales, INCREMENTAL_LOAD_DATE),
-        lambda: dimensions.add_categories(draft, sales, INCREMENTAL_LOAD_DATE),
+        lambda: members.add_brands(draft, sales, INCREMENTAL_LOAD_DATE),
+        lambda: members.add_categories(draft, sales, INCREMENTAL_LOAD_DATE),
     )
-    dimensions.add_products(draft, sales, INCREMENTAL_LOAD_DATE)
+    members.add_products(draft, sales, INCREMENTAL_LOAD_DATE)
     return draft.publish().read(PRODUCTS)
 
 
@@ -213,7 +213,7 @@ EXTENDED_PRODUCTS_SQL = f"SELECT * FROM {extended_products('sales_arrivals')}"
 def incr_dim_retailers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored retailer dimension after appending the retailers that the arrivals bring."""
     draft = scratch_warehouse(spark, stored_dimensions(spark, data_dir, RETAILERS)).draft()
-    dimensions.add_retailers(draft, staged_arrivals(spark, data_dir))
+    members.add_retailers(draft, staged_arrivals(spark, data_dir))
     return draft.publish().read(RETAILERS)
 
 
@@ -229,7 +229,7 @@ EXTENDED_RETAILERS_SQL = f"SELECT * FROM {extended_retailers('sales_arrivals')}"
 def retailer_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored retailer dimension after closing outdated rows and opening current ones."""
     draft = scratch_warehouse(spark, stored_dimensions(spark, data_dir, RETAILERS)).draft()
-    dimensions.merge_retailer_changes(draft, staged_arrivals(spark, data_dir), INCREMENTAL_LOAD_DATE)
+    members.merge_retailer_changes(draft, staged_arrivals(spark, data_dir), INCREMENTAL_LOAD_DATE)
     return draft.publish().read(RETAILERS)
 
 
@@ -265,5 +265,5 @@ UNSEEN_IDS_SQL = " UNION ALL ".join(
 )
 
 
-def _latest_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(stage_latest(read_table(spark, data_dir, ARRIVALS), table=FACT))
+def _latest_facts(spark: SparkSession, data_dir: str) -> Batch:
+    return hold_batch(FACT, stage_latest(read_table(spark, data_dir, ARRIVALS), table=FACT))

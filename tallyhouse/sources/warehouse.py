@@ -14,13 +14,13 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.files import Folder, OwnFolder
@@ -36,8 +36,8 @@ MonthFolders = dict[int, list[str]]
 class Layout:
     """How a write to a table with months arranges its files.
 
-    Rows are shuffled by month so that files come out few and large; adaptive execution spreads a big month over
-    many tasks. Rows that come from another table's month folders are grouped already and need no `shuffle`.
+    Rows are shuffled by month so that files come out few and large. Those that come from another table's month
+    folders are grouped already and need no `shuffle`.
     """
 
     shuffle: bool = True
@@ -60,12 +60,12 @@ def month_number(day: date) -> int:
 
 def month_of_row(table: Table) -> Column:
     """The month folder that a row of `table` belongs in."""
-    return F.coalesce(F.expr(table.month or "NULL"), F.lit(NO_MONTH))
+    return F.expr(f"coalesce({table.month or 'NULL'}, {NO_MONTH})")
 
 
-def months_in(table: Table, rows: DataFrame) -> set[int]:
-    """The months of `table` that `rows` fall in. The calendar bounds their number."""
-    return {month for (month,) in rows.select(month_of_row(table)).distinct().collect()}
+def group_by_month(table: Table, rows: DataFrame) -> DataFrame:
+    """Bring the rows of each month of `table` together. Adaptive execution spreads a big month over many tasks."""
+    return rows.withColumn(YEAR_MONTH, month_of_row(table)).hint("rebalance", YEAR_MONTH).drop(YEAR_MONTH)
 
 
 class Warehouse:
@@ -134,6 +134,7 @@ class Release:
         self.folders = folders
         self.progress = progress
         self._consulted: set[str] = set()
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def has(self, table: Table) -> bool:
         return table.name in self.folders
@@ -146,6 +147,11 @@ class Release:
         """The table, or only some months of it; other months are not even listed. An absent table has no rows."""
         return self._read_folders(table, self._paths(table, months))
 
+    def create_views(self, tables: Iterable[Table]) -> None:
+        """Let Spark SQL query those of the tables that exist, under their names."""
+        for table in filter(self.has, tables):
+            self.read(table).createOrReplaceTempView(table.name)
+
     def _folders_of(self, table: Table) -> MonthFolders:
         self._consulted.add(table.name)
         return self.folders.get(table.name, {})
@@ -156,7 +162,12 @@ class Release:
         return [path for month in sorted(wanted) for path in folders[month]]
 
     def _read_folders(self, table: Table, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(*(f"{self.warehouse.root}/{path}" for path in paths))
+        """Folders never change, so their files are listed only once."""
+        scan = (table.name, *paths)
+        if scan not in self._scans:
+            folders = (f"{self.warehouse.root}/{path}" for path in paths)
+            self._scans[scan] = self.spark.read.schema(table.schema).parquet(*folders)
+        return self._scans[scan]
 
 
 class Draft(Release):
@@ -168,11 +179,14 @@ class Draft(Release):
     def __init__(self, base: Release):
         super().__init__(base.warehouse, base.number + 1, dict(base.folders), dict(base.progress))
         self.base = base
+        self.replaced: set[Table] = set()
+        self.rows_written: Counter[Table] = Counter()
         self._written: dict[str, list[OwnFolder]] = defaultdict(list)
 
     def replace(self, table: Table, rows: DataFrame, layout: Layout = BY_MONTH) -> None:
         """Make `rows` the whole table."""
         self.replace_months(table, rows, self.months(table), layout)
+        self.replaced.add(table)
 
     def append(self, table: Table, rows: DataFrame, layout: Layout = BY_MONTH) -> None:
         """Add `rows` without touching stored files."""
@@ -201,6 +215,8 @@ class Draft(Release):
             self.folders[table.name] = self.base.folders[table.name]
         else:
             self.folders.pop(table.name, None)
+        self.replaced.discard(table)
+        del self.rows_written[table]
         for folder in self._written.pop(table.name, []):
             folder.remove()
 
@@ -228,20 +244,37 @@ class Draft(Release):
                 raise PublishConflict(f"release {latest.number} has changed {', '.join(sorted(contested))}")
 
     def _write(self, table: Table, rows: DataFrame, layout: Layout) -> dict[int, str]:
+        """Write the rows to a new folder, and return the path of each month in it."""
         folder = OwnFolder(self.spark, f"{self.warehouse.root}/{table.name}", "write")
         self._written[table.name].append(folder)
+        row_count = _write_parquet(table, rows, layout, folder.path)
+        self.rows_written[table] += row_count
+        if not row_count:
+            folder.remove()
+            return {}
         path = f"{table.name}/{folder.name}"
-        typed = [f"CAST({name} AS {kind.simpleString()}) AS {name}" for name, kind in table.types.items()]
         if table.month is None:
-            rows.selectExpr(*typed).write.options(**layout.parquet_options).parquet(folder.path)
             return {NO_MONTH: path}
+        return {int(name.partition("=")[2]): f"{path}/{name}" for name in folder.names()}
 
+
+def _write_parquet(table: Table, rows: DataFrame, layout: Layout, path: str) -> int:
+    """Write the columns of the table, in their declared types, and return the number of rows."""
+    typed = (f"CAST({name} AS {kind.simpleString()}) AS {name}" for name, kind in table.types.items())
+    only_for_sorting = [name for name in layout.sort_by if name not in table.types]
+    rows = rows.selectExpr(*typed, *only_for_sorting)
+    if table.month and layout.shuffle:
+        rows = group_by_month(table, rows)
+    counted = Observation()
+    rows = rows.observe(counted, F.expr("count(*) AS rows"))
+    if table.month:
         rows = rows.withColumn(YEAR_MONTH, month_of_row(table))
-        if layout.shuffle:
-            rows = rows.hint("rebalance", YEAR_MONTH)
-        rows = rows.sortWithinPartitions(YEAR_MONTH, *(layout.sort_by or table.sort_by)).selectExpr(*typed, YEAR_MONTH)
-        rows.write.options(**layout.parquet_options).partitionBy(YEAR_MONTH).parquet(folder.path)
-        return {int(name.partition("=")[2]): f"{path}/{name}" for name in folder.names()}
+        rows = rows.sortWithinPartitions(YEAR_MONTH, *(layout.sort_by or table.sort_by))
+        writer = rows.drop(*only_for_sorting).write.partitionBy(YEAR_MONTH)
+    else:
+        writer = rows.write
+    writer.options(**layout.parquet_options).parquet(path)
+    return counted.get["rows"]
 
 
 def _release_file(number: int) -> str:

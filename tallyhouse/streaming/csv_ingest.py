@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.parsing import parse_integer
 from tallyhouse.operators.cleaning import clean_records
-from tallyhouse.operators.joins import join_nulls_equal, rows_with_keys
+from tallyhouse.operators.joins import join_nulls_equal
+from tallyhouse.plans.upserts import hold_batch
 from tallyhouse.session import run_together
 from tallyhouse.sources.csv_files import REJECTS, parse_lines, records_of, rejects_of
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Draft, Warehouse, months_in
+from tallyhouse.sources.warehouse import Draft, Warehouse
 from tallyhouse.streaming.sink import write_to_warehouse
 from tallyhouse.tables import RAW, RECORDS, SALE_FIELDS, TEXT
 
@@ -42,9 +43,10 @@ def _land(draft: Draft, lines: DataFrame) -> None:
 
 
 def _append_unseen(draft: Draft, sales: DataFrame) -> None:
-    """A copy has the date of its original, so only the months of the new rows are searched."""
+    """A copy has the date and id of its original, so only the months and the id range of the new rows are searched."""
     if draft.months(LANDED_SALES):
-        sales = materialize(sales)
-        stored = rows_with_keys(draft.read(LANDED_SALES, months_in(LANDED_SALES, sales)), sales, "saleid")
-        sales = join_nulls_equal(sales, stored, SALE_FIELDS, "left_anti")
+        batch = hold_batch(LANDED_SALES, sales)
+        stored = draft.read(LANDED_SALES, batch.months).where(batch.in_key_range)
+        copies = materialize(join_nulls_equal(stored, batch.rows, SALE_FIELDS, "left_semi"))
+        sales = join_nulls_equal(batch.rows, copies, SALE_FIELDS, "left_anti")
     draft.append(LANDED_SALES, sales)

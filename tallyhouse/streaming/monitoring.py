@@ -9,10 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.columns import any_null
 from tallyhouse.functions.sales import is_dated, without_placeholder
 from tallyhouse.functions.time import MICROS_PER_MINUTE, month_sql, utc_day_sql
-from tallyhouse.plans.suite import KNOWN_CHANNEL, REQUIRED_SALE_FIELDS, STORE_HAS_LOCATION
+from tallyhouse.models.suite import KNOWN_CHANNEL, REQUIRED_SALE_FIELDS, STORE_HAS_LOCATION
+from tallyhouse.operators.keys import shared_keys
+from tallyhouse.plans.upserts import hold_batch
 from tallyhouse.session import run_together
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Draft, Warehouse, months_in
+from tallyhouse.sources.scratch import materialize, materialize_and_measure
+from tallyhouse.sources.warehouse import Draft, Warehouse
 from tallyhouse.streaming.sink import write_to_warehouse
 from tallyhouse.tables import DATE, LONG, TIMESTAMP, Table
 
@@ -41,6 +43,7 @@ _SEEN = Table(
     {"arrival_id": LONG, "loaded_at": TIMESTAMP},
     month=month_sql(utc_day_sql("loaded_at")),
     sort_by=("arrival_id",),
+    key="arrival_id",
 )
 
 
@@ -54,7 +57,7 @@ def monitor_loads(arrivals: DataFrame, warehouse: Warehouse, interval: str | Non
         "undated_rows": ~is_dated("date"),
     }
 
-    def add_counts(draft: Draft, fresh: DataFrame, months: set[int]) -> None:
+    def add_counts(draft: Draft, fresh: DataFrame, months: frozenset[int]) -> None:
         hours = fresh.groupBy(F.window("loaded_at", "1 hour")).agg(
             F.count("*").alias("arrivals"), *(F.count_if(name).alias(name) for name in faults)
         )
@@ -85,15 +88,19 @@ def track_upload_sessions(
     pause = pause_minutes * MICROS_PER_MINUTE
 
     def extend_sessions(draft: Draft, fresh: DataFrame) -> None:
-        earliest, latest = fresh.agg(F.unix_micros(F.min("loaded_at")), F.unix_micros(F.max("loaded_at"))).first()
-        if earliest is None:
-            return
-        in_reach = (F.col("last_loaded_at") >= F.timestamp_micros(F.lit(earliest - pause))) & (
-            F.col("first_loaded_at") <= F.timestamp_micros(F.lit(latest + pause))
+        pieces, span = materialize_and_measure(
+            _session_pieces(fresh, pause),
+            start=F.unix_micros(F.min("first_loaded_at")) - pause,
+            end=F.unix_micros(F.max("last_loaded_at")) + pause,
+            first_month=F.expr(month_sql(utc_day_sql(f"min(first_loaded_at) - INTERVAL {pause_minutes} MINUTES"))),
         )
-        months = months_in(UPLOAD_SESSIONS, draft.read(UPLOAD_SESSIONS).where(in_reach))
+        if span["start"] is None:
+            return
+        # A session lies in the month in which it ends, so earlier months hold none that a new piece can reach.
+        months = [month for month in draft.months(UPLOAD_SESSIONS) if month >= span["first_month"]]
         stored = draft.read(UPLOAD_SESSIONS, months)
-        united = _unite(_session_pieces(fresh, pause).unionByName(stored.where(in_reach)), pause)
+        in_reach = (F.unix_micros("last_loaded_at") >= span["start"]) & (F.unix_micros("first_loaded_at") <= span["end"])
+        united = _unite(pieces.unionByName(stored.where(in_reach)), pause)
         draft.replace_months(UPLOAD_SESSIONS, stored.where(~in_reach).unionByName(united), months)
 
     def apply(draft: Draft, batch: DataFrame) -> None:
@@ -104,17 +111,16 @@ def track_upload_sessions(
     return write_to_warehouse(reported, warehouse, UPLOAD_SESSIONS.name, apply, interval)
 
 
-def _unseen(draft: Draft, seen: Table, batch: DataFrame) -> tuple[DataFrame, set[int]]:
+def _unseen(draft: Draft, seen: Table, rows: DataFrame) -> tuple[DataFrame, frozenset[int]]:
     """One row per arrival that no earlier batch brought, and the load months of the batch.
 
-    A copy has the load time of its original, so only those months of the record of seen arrivals are searched.
+    A copy has the load time and the id of its original, so only those months and that range of ids are searched.
     """
-    fresh = materialize(batch.distinct())
-    months = months_in(seen, fresh)
-    if months.intersection(draft.months(seen)):
-        repeats = draft.read(seen, months).join(fresh, "arrival_id", "left_semi")
-        fresh = materialize(fresh.join(repeats, "arrival_id", "left_anti"))
-    return fresh, months
+    batch = hold_batch(seen, rows.distinct())
+    if batch.months.isdisjoint(draft.months(seen)):
+        return batch.rows, batch.months
+    repeats = shared_keys(draft.read(seen, batch.months).where(batch.in_key_range), batch.rows, seen.key)
+    return batch.rows.join(materialize(repeats), seen.key, "left_anti"), batch.months
 
 
 def _session_pieces(arrivals: DataFrame, pause: int) -> DataFrame:

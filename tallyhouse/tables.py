@@ -35,13 +35,14 @@ class Table:
 
     `month` is a SQL expression giving the month of a row as yyyymm. A table that has one is stored in a folder per
     month, so that months are read and replaced one by one. `sort_by` orders the rows inside each file, which lets
-    Parquet skip pages on those columns.
+    Parquet skip pages on those columns. `key` is the integer column by which loads and upserts tell rows apart.
     """
 
     name: str
     types: dict[str, DataType] = field(compare=False)
     month: str | None = None
     sort_by: tuple[str, ...] = ()
+    key: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -76,6 +77,7 @@ RAW = Table(
     },
     month=month_sql("date"),
     sort_by=("date", "productid"),
+    key="saleid",
 )
 SALE_FIELDS = RAW.columns
 
@@ -98,6 +100,7 @@ STAGING = Table(
     },
     month=month_sql("sale_date"),
     sort_by=("sale_date", "product_id"),
+    key="sale_id",
 )
 BRANDS = Table("dim_brands", {"brand_id": LONG, "brand_name": TEXT, **_VALIDITY})
 CATEGORIES = Table("dim_categories", {"category_id": LONG, "category_name": TEXT, **_VALIDITY})
@@ -140,6 +143,7 @@ FACT = Table(
     },
     month=month_sql("sale_date"),
     sort_by=("sale_date", "product_id"),
+    key="sale_id",
 )
 MONTHLY = Table(
     "monthly_product_sales",

@@ -13,10 +13,17 @@ from tallyhouse.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
 from tests.support import INPUT_TABLES, write_tables
 
+# The tests run thousands of tiny jobs, which end before the JVM's optimising compiler would pay off.
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = create_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = create_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     if not shared_folder(session):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

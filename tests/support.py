@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse import tables
-from tallyhouse.plans.models import stage_sales
+from tallyhouse.models.staging import stage_sales
 from tallyhouse.sources.csv_files import HEADER
 from tallyhouse.sources.warehouse import Release, Warehouse
 from tallyhouse.tables import RAW, Table

@@ -9,11 +9,14 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.cli import main
-from tallyhouse.plans import dimensions, models
+from tallyhouse.models.facts import monthly_sales
+from tallyhouse.models.staging import stage_sales
+from tallyhouse.models.suite import CHECKS
 from tallyhouse.plans.batches import HELD_BATCHES, audit_and_publish, run_batches
-from tallyhouse.plans.build import MODELS, BuildOptions, Mode, build_warehouse
+from tallyhouse.plans.build import BuildOptions, Mode, build_warehouse
+from tallyhouse.plans.members import merge_retailer_changes
 from tallyhouse.plans.monthly import recompute_newest_month, restate
-from tallyhouse.plans.suite import CHECKS
+from tallyhouse.plans.steps import MODELS
 from tallyhouse.queries.updates import warehouse_restart_after_stop
 from tallyhouse.sources.datasets import read_table
 from tallyhouse.sources.warehouse import Draft, Warehouse
@@ -138,17 +141,17 @@ def test_months_are_replaced_and_restated_in_place(spark, warehouse):
         (2, "update", Decimal("0.02")),
         (12, "insert", Decimal("19.98")),
     ]
-    expected = models.monthly_sales(added, draft.read(PRODUCTS), draft.read(RETAILERS))
+    expected = monthly_sales(added, draft.read(PRODUCTS), draft.read(RETAILERS))
     assert values(draft.read(MONTHLY)) == values(expected) and draft.months(MONTHLY) == [202302, 202312, 202402]
 
 
 def test_merging_retailer_changes_again_changes_nothing(spark, warehouse, data_dirs):
-    sales = models.stage_sales(read_table(spark, data_dirs["odd"], ARRIVALS), "arrival_id")
+    sales = stage_sales(read_table(spark, data_dirs["odd"], ARRIVALS), "arrival_id")
     fill(warehouse, {RETAILERS: read_table(spark, data_dirs["odd"], STORED_RETAILERS)})
     draft = warehouse.draft()
-    dimensions.merge_retailer_changes(draft, sales, LOAD_DATE)
+    merge_retailer_changes(draft, sales, LOAD_DATE)
     once = values(draft.read(RETAILERS))
-    dimensions.merge_retailer_changes(draft, sales, date(2025, 1, 1))
+    merge_retailer_changes(draft, sales, date(2025, 1, 1))
     assert values(draft.read(RETAILERS)) == once != values(warehouse.read(RETAILERS))
 
 
