@@ -1,3 +1,19 @@
 """Retail sales from CSV files to a checked star schema and its reports, on Spark."""
 
+from tallyhouse.plans.build import BuildOptions, Mode, build_warehouse
+from tallyhouse.plans.ingest import LoadOptions, ingest_csv
+from tallyhouse.plans.nightly import load_and_build
+from tallyhouse.session import create_session
+from tallyhouse.sources.warehouse import Warehouse
+
+__all__ = [
+    "BuildOptions",
+    "LoadOptions",
+    "Mode",
+    "Warehouse",
+    "build_warehouse",
+    "create_session",
+    "ingest_csv",
+    "load_and_build",
+]
 __version__ = "0.1.0"

@@ -10,7 +10,7 @@ from tallyhouse.functions.sales import is_dated, year_and_month
 from tallyhouse.functions.time import utc_day_sql
 from tallyhouse.operators.joins import rows_with_keys
 from tallyhouse.operators.ordering import running_totals, with_previous
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_and_measure
 from tallyhouse.tables import MONEY, SALE_FIELDS
 
 
@@ -75,14 +75,15 @@ def high_water_mark_drift(arrivals: DataFrame, raw: DataFrame) -> DataFrame:
 
 def arrival_lags(arrivals: DataFrame) -> DataFrame:
     """How many days after its sale each dated arrival was loaded, with the share that a lookback that long catches."""
-    lags = materialize(
+    lags, found = materialize_and_measure(
         arrivals.where(is_dated("date"))
         .select("arrival_id", F.datediff(F.expr(utc_day_sql("loaded_at")), "date").alias("lag_days"))
         .distinct()
         .groupBy("lag_days")
-        .agg(F.count("*").alias("arrivals"))
+        .agg(F.count("*").alias("arrivals")),
+        arrivals=F.sum("arrivals"),
     )
-    share = F.col("so_far") / lags.agg(F.sum("arrivals")).scalar()
+    share = F.col("so_far") / found["arrivals"]
     counted = running_totals(lags, ["lag_days"], so_far=F.col("arrivals"))
     return counted.select("lag_days", "arrivals", share.alias("cumulative_share"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import constant_array
 from tallyhouse.functions.sales import earns_revenue, is_dated, is_identified
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_and_measure
 
 _DAYS_PER_YEAR = 365.25
 # The level of demand is measured over this many days, and the season is smoothed over half of it to either side.
@@ -66,10 +66,12 @@ def forecast_demand(sales: DataFrame, horizon: int = 28, hold_out: bool = True)
     """
     if not 0 < horizon <= 150:
         raise ValueError("the horizon must be between 1 and 150 days")
-    daily = materialize(
-        sales.where(earns_revenue() & is_dated()).groupBy("category", "sale_date").agg(F.sum("quantity").alias("units"))
+    sold = sales.where(earns_revenue() & is_dated())
+    daily, found = materialize_and_measure(
+        sold.groupBy("category", "sale_date").agg(F.sum("quantity").alias("units")),
+        last_day=F.unix_date(F.max("sale_date")),
     )
-    last_day = daily.agg(F.unix_date(F.max("sale_date"))).first()[0] or 0
+    last_day = found["last_day"] or 0
     origin = F.date_from_unix_date(F.lit(last_day - horizon if hold_out else last_day))
     weekday_factors = _weekday_factors(daily.where(F.col("sale_date") <= origin))
     days = materialize(_with_level_and_season(_aligned_years(daily, origin, horizon, weekday_factors), horizon))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql.types import BinaryType
 
 from tallyhouse.functions.sales import earns_revenue, is_dated, without_placeholder, year_and_month
 from tallyhouse.operators.joins import join_nulls_equal, union_all
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize_and_measure
 from tallyhouse.tables import INT, LONG, MONEY, TEXT, Table
 
 # A HyperLogLog sketch with 2**14 registers takes at most 16 kB and has a standard error of about 0.8 percent.
@@ -68,13 +70,13 @@ def sale_value_quantiles(sales: DataFrame, percents: Sequence[int] = (50, 90, 99
     values = sales.where(earns_revenue()).select("category", without_placeholder("channel"), "total")
     as_double = F.col("total").cast("double")
     quantiles = F.percentile_approx(as_double, [percent / 100 for percent in percents], accuracy)
-    estimates = materialize(
+    estimates, found = materialize_and_measure(
         values.groupBy(*group).agg(
             F.count("*").alias("sales_count"), *(quantiles[at].alias(name) for at, name in enumerate(names))
-        )
+        ),
+        blurred=F.count_if(F.array_max(F.array(*names)) >= _EXACT_AS_DOUBLE),
     )
-    blurred = estimates.where(F.array_max(F.array(*names)) >= _EXACT_AS_DOUBLE)
-    if blurred.isEmpty():
+    if not found["blurred"]:
         return estimates.withColumns({name: F.col(name).cast(MONEY) for name in names})
     # The summary holds doubles. Where those have lost digits, a second pass finds amounts that they stand for.
     return (
@@ -87,13 +89,15 @@ def sale_value_quantiles(sales: DataFrame, percents: Sequence[int] = (50, 90, 99
 def heavy_hitters(rows: DataFrame, id_columns: dict[str, str], share: float = 0.01) -> DataFrame:
     """The ids found in at least `share` of the rows, for each `dimension` that `id_columns` maps to a column.
 
-    A first pass keeps 2 / `share` counters per column (Karp, Shenker and Papadimitriou), which cannot miss such an
-    id. A second pass counts only those candidates, which drops the false ones.
+    A first pass feeds a frequent-items sketch of bounded size, whose error is far below `share`, so it cannot miss
+    such an id. A second pass counts only its candidates, which drops the false ones.
     """
-    candidates = rows.stat.freqItems(list(id_columns.values()), share / 2).first()
-    threshold = rows.agg(F.count("*")).scalar() * F.lit(str(share)).cast("decimal(10,9)")
+    wanted = ceil(2 / share)
+    sketches = (F.expr(f"approx_top_k(`{column}`, {wanted}, {20 * wanted}).item") for column in id_columns.values())
+    row_count, *candidates = rows.agg(F.count("*"), *sketches).first()
+    threshold = ceil(row_count * Fraction(str(share)))
     return union_all(
-        rows.where(F.col(column).isin([member for member in members or [] if member is not None]))
+        rows.where(F.col(column).isin([member for member in members if member is not None]))
         .groupBy(F.lit(dimension).alias("dimension"), F.col(column).alias("member_id"))
         .agg(F.count("*").alias("sales_estimate"))
         for (dimension, column), members in zip(id_columns.items(), candidates)

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import sum_or_zero
-from tallyhouse.functions.sales import earns_revenue, is_dated, is_identified, year_and_month
-from tallyhouse.models.dimensions import retailer_states
+from tallyhouse.functions.sales import earns_revenue, is_dated, is_identified, without_placeholder, year_and_month
 from tallyhouse.models.suite import STORE_HAS_LOCATION
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize
@@ -17,7 +16,7 @@ from tallyhouse.sources.scratch import materialize
 
 def stores_without_location(sales: DataFrame) -> DataFrame:
     """The retailers that fail the location check, with the number of their sales that make them fail."""
-    offending = STORE_HAS_LOCATION.violations(retailer_states(sales))
+    offending = STORE_HAS_LOCATION.violations(sales.withColumn("location", without_placeholder("location")))
     return offending.groupBy("retailer_id", "retailer_name").agg(F.count("*").alias("sales_count"))
 
 

@@ -5,15 +5,16 @@ from __future__ import annotations
 import logging
 import os
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.catalog import ALL_TABLES
 from tallyhouse.models.suite import CHECKS, run_suite
 from tallyhouse.plans.build import BuildOptions, BuildReport, Mode, build_warehouse
 from tallyhouse.plans.ingest import LoadOptions, LoadReport, LoadStatus, ingest_csv, ingest_csv_to_database
-from tallyhouse.plans.layout import LOOKUP_COLUMNS, cluster_table
+from tallyhouse.plans.layout import LOOKUP_COLUMNS, cluster_table, merge_writes
 from tallyhouse.plans.nightly import load_and_build
 from tallyhouse.session import create_session
 from tallyhouse.sources.csv_files import export_sales_csv
@@ -59,40 +60,56 @@ def _ingest(spark: SparkSession, args: Namespace) -> bool:
 
 def _ingest_database(spark: SparkSession, args: Namespace) -> bool:
     """Load CSV files into a database table. A PostgreSQL password is taken from PGPASSWORD."""
-    if args.jdbc_url:
-        database = Database(args.jdbc_url)
-    else:
-        database = Database.postgres(args.host, args.port, args.database, args.user, os.environ.get("PGPASSWORD", ""))
-    return _show_load(ingest_csv_to_database(SalesTable(spark, database, args.table), args.csv, _load_options(args)))
+    return _show_load(ingest_csv_to_database(_database_table(spark, args), args.csv, _load_options(args)))
 
 
 def _build(spark: SparkSession, args: Namespace) -> bool:
-    """Build and check the models from the raw table."""
-    warehouse = _loaded_warehouse(spark, args)
-    return _show_build(build_warehouse(warehouse, warehouse.read(RAW), args.load_date, _build_options(args)))
+    """Build and check the models from the raw table, which may also be a Parquet folder or in a database."""
+    warehouse = Warehouse(spark, args.warehouse)
+    return _show_build(build_warehouse(warehouse, _source(warehouse, args), args.load_date, _build_options(args)))
 
 
 def _check(spark: SparkSession, args: Namespace) -> bool:
     """Run the declared checks on the stored tables."""
-    release = _loaded_warehouse(spark, args).release()
+    release = _existing_warehouse(spark, args).release()
     results = run_suite(spark, {table: release.read(table) for table in CHECKS if release.has(table)}).collect()
     for result in results:
         print(f"{result.model}.{result.column_name}.{result.check_name}: {result.failures} failures")
     return all(result.passed for result in results)
 
 
+def _sql(spark: SparkSession, args: Namespace) -> bool:
+    """Query the tables of one release with Spark SQL."""
+    _existing_warehouse(spark, args).release(args.release).create_views(ALL_TABLES)
+    result = spark.sql(args.statement)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
+    return True
+
+
 def _compact(spark: SparkSession, args: Namespace) -> bool:
-    """Compact the raw, fact and monthly tables and cluster them for lookups."""
-    draft = _loaded_warehouse(spark, args).draft()
-    for table in filter(draft.has, LOOKUP_COLUMNS):
-        cluster_table(draft, table, args.months)
-    draft.publish()
+    """Merge the small files that appends leave, and cluster the raw, fact and monthly tables for lookups."""
+    warehouse = _existing_warehouse(spark, args)
+    for table in filter(warehouse.release().has, ALL_TABLES):
+        with warehouse.draft() as draft:
+            rewrite = cluster_table if table in LOOKUP_COLUMNS else merge_writes
+            rewrite(draft, table, args.months)
+            draft.publish()
+    return True
+
+
+def _unused(spark: SparkSession, args: Namespace) -> bool:
+    """List the folders that only old releases need. Nothing is removed."""
+    for folder in _existing_warehouse(spark, args).unused_folders(args.keep_releases):
+        print(folder)
     return True
 
 
 def _export(spark: SparkSession, args: Namespace) -> bool:
     """Write the raw table to a new folder of CSV files."""
-    export_sales_csv(_loaded_warehouse(spark, args).read(RAW), args.folder)
+    export_sales_csv(_existing_warehouse(spark, args).read(RAW), args.folder)
     return True
 
 
@@ -104,13 +121,33 @@ def _stream(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
-def _loaded_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+def _existing_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     warehouse = Warehouse(spark, args.warehouse)
-    if not warehouse.release().has(RAW):
-        raise SystemExit(f"{args.warehouse} has no table {RAW.name}; load one first")
+    if not warehouse.release_numbers():
+        raise SystemExit(f"there is no warehouse at {args.warehouse}")
     return warehouse
 
 
+def _source(warehouse: Warehouse, args: Namespace) -> DataFrame | None:
+    if args.from_parquet:
+        return warehouse.spark.read.schema(RAW.schema).parquet(args.from_parquet)
+    if args.from_database:
+        table = _database_table(warehouse.spark, args)
+        if not table.exists():
+            raise SystemExit(f"the database has no table {args.table}; load one first")
+        return table.read()
+    if not warehouse.release().has(RAW.extended(args.table)):
+        raise SystemExit(f"{args.warehouse} has no table {args.table}; load one first")
+    return None if args.table == RAW.name else warehouse.read(RAW.extended(args.table))
+
+
+def _database_table(spark: SparkSession, args: Namespace) -> SalesTable:
+    if args.jdbc_url:
+        return SalesTable(spark, Database(args.jdbc_url), args.table)
+    password = os.environ.get("PGPASSWORD", "")
+    return SalesTable(spark, Database.postgres(args.host, args.port, args.database, args.user, password), args.table)
+
+
 def _show_load(report: LoadReport) -> bool:
     print(f"load: {report.status}, {report.rows_loaded} rows")
     return report.loaded or report.status == LoadStatus.EMPTY
@@ -133,46 +170,82 @@ def _load_options(args: Namespace) -> LoadOptions:
 
 
 def _build_options(args: Namespace) -> BuildOptions:
-    return BuildOptions(args.mode, not args.no_gate, frozenset(args.warn_only), args.lookback_days)
+    return BuildOptions(
+        mode=args.mode,
+        gate=not args.no_gate,
+        warn_only=frozenset(args.warn_only),
+        lookback_days=args.lookback_days,
+        all_or_nothing=args.all_or_nothing,
+    )
 
 
-def _parser() -> ArgumentParser:
-    warehouse, load, table, build = (ArgumentParser(add_help=False) for _ in range(4))
-    warehouse.add_argument("--warehouse", required=True, help="root folder of the tables")
-    table.add_argument("--table", default=RAW.name, help="table to load")
-    load.add_argument("--csv", required=True, help="a CSV file, or a folder of them")
-    load.add_argument("--replace", action="store_true", help="replace the raw table instead of appending to it")
-    load.add_argument("--filter-column", help="load only rows with the filter value in this column, such as Date")
-    load.add_argument("--filter-value")
-    load.add_argument("--refuse-copies", action="store_true", help="let equal rows break the key")
-    load.add_argument("--refuse-malformed", action="store_true", help="load nothing if a line is rejected")
-    build.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.FULL)
-    build.add_argument("--load-date", type=date.fromisoformat, default=date.today(), help="start of new members")
-    build.add_argument("--lookback-days", type=int, default=0, help="days that an incremental run reads again")
-    build.add_argument("--no-gate", action="store_true", help="let all failed checks only warn")
-    build.add_argument("--warn-only", nargs="+", default=[], metavar="MODEL.COLUMN.CHECK")
+def _warehouse_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--warehouse", required=True, help="root folder of the tables")
+
+
+def _table_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--table", default=RAW.name, help="name of the raw table")
+
+
+def _load_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--csv", required=True, help="a CSV file, or a folder of them")
+    parser.add_argument("--replace", action="store_true", help="replace the raw table instead of appending to it")
+    parser.add_argument("--filter-column", help="load only rows with the filter value in this column, such as Date")
+    parser.add_argument("--filter-value")
+    parser.add_argument("--refuse-copies", action="store_true", help="let equal rows break the key")
+    parser.add_argument("--refuse-malformed", action="store_true", help="load nothing if a line is rejected")
+
+
+def _build_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.FULL)
+    parser.add_argument("--load-date", type=date.fromisoformat, default=date.today(), help="start of new members")
+    parser.add_argument("--lookback-days", type=int, default=0, help="days that an incremental run reads again")
+    parser.add_argument("--no-gate", action="store_true", help="let all failed checks only warn")
+    parser.add_argument("--warn-only", nargs="+", default=[], metavar="MODEL.COLUMN.CHECK")
+    parser.add_argument("--all-or-nothing", action="store_true", help="publish no model if one fails")
+
 
+def _database_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--jdbc-url", help="any JDBC database, instead of the PostgreSQL arguments")
+    parser.add_argument("--host", default="localhost")
+    parser.add_argument("--port", type=int, default=5432)
+    parser.add_argument("--database", default="sales")
+    parser.add_argument("--user", default="sales")
+
+
+def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, action, *parents: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(name, parents=parents, help=action.__doc__, description=action.__doc__)
+    def command(name: str, action: Callable, *argument_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(command=action)
+        for add_arguments in argument_groups:
+            add_arguments(added)
         return added
 
-    command("run", _run, warehouse, load, build)
-    command("ingest", _ingest, warehouse, load, table)
-    database = command("ingest-database", _ingest_database, load, table)
-    database.add_argument("--jdbc-url", help="any JDBC database, instead of the PostgreSQL arguments")
-    database.add_argument("--host", default="localhost")
-    database.add_argument("--port", type=int, default=5432)
-    database.add_argument("--database", default="sales")
-    database.add_argument("--user", default="sales")
-    command("build", _build, warehouse, build)
-    command("check", _check, warehouse)
-    command("compact", _compact, warehouse).add_argument("--months", type=int, nargs="+", metavar="YYYYMM")
-    command("export", _export, warehouse).add_argument("--folder", required=True)
-    stream = command("stream", _stream, warehouse)
+    command("run", _run, _warehouse_arguments, _load_arguments, _build_arguments)
+    command("ingest", _ingest, _warehouse_arguments, _load_arguments, _table_arguments)
+    command("ingest-database", _ingest_database, _load_arguments, _table_arguments, _database_arguments)
+
+    build = command("build", _build, _warehouse_arguments, _build_arguments, _table_arguments, _database_arguments)
+    source = build.add_mutually_exclusive_group()
+    source.add_argument("--from-parquet", metavar="FOLDER", help="read typed raw sales from this folder")
+    source.add_argument("--from-database", action="store_true", help="read the raw table from the database")
+
+    command("check", _check, _warehouse_arguments)
+
+    sql = command("sql", _sql, _warehouse_arguments)
+    sql.add_argument("statement")
+    sql.add_argument("--release", type=int, help="number of the release to read, by default the latest")
+    sql.add_argument("--rows", type=int, default=50, help="how many rows to show")
+    sql.add_argument("--output", metavar="FOLDER", help="write the whole result to a new Parquet folder instead")
+
+    command("compact", _compact, _warehouse_arguments).add_argument("--months", type=int, nargs="+", metavar="YYYYMM")
+    command("unused", _unused, _warehouse_arguments).add_argument("--keep-releases", type=int, default=1)
+    command("export", _export, _warehouse_arguments).add_argument("--folder", required=True)
+
+    stream = command("stream", _stream, _warehouse_arguments)
     stream.add_argument("job", choices=list(_STREAMS))
     stream.add_argument("--inbox", required=True, help="folder in which the files land")
     stream.add_argument("--files-per-step", type=int)

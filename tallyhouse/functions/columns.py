@@ -15,10 +15,6 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions)
-
-
 def any_null(columns: Iterable[str]) -> Column:
     """Whether at least one of the columns is null."""
     return F.expr(" OR ".join(f"`{name}` IS NULL" for name in columns))

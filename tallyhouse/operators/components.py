@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_and_measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,13 +20,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_ordered(edges, "a", "b"))
     while True:
         arcs = edges.select(F.inline(F.array(_arc("high", "low"), _arc("low", "high"))))
-        smallest = materialize(
-            arcs.groupBy("node").agg(F.min("neighbour").alias("smallest"), F.count("*").alias("degree"))
-        )
         # In a star, a node that has a smaller neighbour has no other neighbour.
-        leaves = smallest.where(F.col("smallest") < F.col("node"))
-        if leaves.where(F.col("degree") > 1).isEmpty():
-            return leaves.select("node", F.col("smallest").alias("component"))
+        follows = F.col("smallest") < F.col("node")
+        smallest, found = materialize_and_measure(
+            arcs.groupBy("node").agg(F.min("neighbour").alias("smallest"), F.count("*").alias("degree")),
+            unsettled=F.count_if(follows & (F.col("degree") > 1)),
+        )
+        if not found["unsettled"]:
+            return smallest.where(follows).select("node", F.col("smallest").alias("component"))
         edges = materialize(_small_star(materialize(_large_star(edges, smallest))))
 
 

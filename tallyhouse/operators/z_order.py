@@ -20,23 +20,25 @@ def sample_values(rows: DataFrame, columns: Sequence[Column], size: int, row_cou
 def with_z_order(rows: DataFrame, columns: Sequence[Column], name: str, row_count: int, bits: int = 10) -> DataFrame:
     """Add the position of each row on a Z curve through the ranks of integer, date or text `columns`.
 
-    Ranks rather than values are interleaved, so sparse ids and skewed columns divide as evenly as dense ones. A
-    binary search among sampled quantiles gives one bit of each rank per step, the most significant first.
+    Ranks rather than values are interleaved, so sparse ids and skewed columns divide as evenly as dense ones.
     """
     samples = sample_values(rows, columns, 4 << bits, row_count)
     kinds = [field.dataType.simpleString() for field in rows.select(*columns).schema]
-    searches = {
-        f"_rank_{at}": (column, constant_array([values[len(values) * k >> bits] for k in range(1 << bits)], kind))
-        for at, (column, values, kind) in enumerate(zip(columns, samples, kinds))
-        if values
-    }
-    rows = rows.withColumns(dict.fromkeys(searches, F.lit(0)))
-    position_terms = ["0L"]
-    for bit in reversed(range(bits)):
-        steps = {}
-        for at, (rank, (column, quantiles)) in enumerate(reversed(searches.items())):
-            higher = F.col(rank) + (1 << bit)
-            steps[rank] = F.when(column >= quantiles[higher], higher).otherwise(F.col(rank))
-            position_terms.append(f"getbit({rank}, {bit}) * {1 << (bit * len(searches) + at)}L")
-        rows = rows.withColumns(steps)
-    return rows.withColumn(name, F.expr(" + ".join(position_terms))).drop(*searches)
+    spread_out = constant_array([_spread_bits(rank, len(columns)) for rank in range(1 << bits)], "bigint")
+    position = F.lit(0)
+    for column, values, kind in zip(columns, samples, kinds):
+        position = position * 2 + (spread_out[_rank(column, values, kind, bits)] if values else 0)
+    return rows.withColumn(name, position)
+
+
+def _rank(column: Column, sample: list, kind: str, bits: int) -> Column:
+    """A binary search among the quantiles of the sample. As a loop it stays small enough for the JVM to compile."""
+    quantiles = constant_array([sample[len(sample) * rank >> bits] for rank in range(1 << bits)], kind)
+    steps = constant_array([1 << bit for bit in reversed(range(bits))], "int")
+    return F.aggregate(
+        steps, F.lit(0), lambda rank, step: F.when(column >= quantiles[rank + step], rank + step).otherwise(rank)
+    )
+
+
+def _spread_bits(number: int, stride: int) -> int:
+    return sum((number >> bit & 1) << bit * stride for bit in range(number.bit_length()))

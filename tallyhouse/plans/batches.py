@@ -42,9 +42,8 @@ def audit_and_publish(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
     are audited in one pass and the table is rewritten once, a later batch winning over an earlier one. Returns the
     `batch_audit`, in which `table_rows` is the size of the table up to and including each batch.
     """
-    draft = warehouse.draft()
-    stored = draft.read(RAW)
-    with scratch_scope(warehouse.spark):
+    with warehouse.draft() as draft, scratch_scope(warehouse.spark):
+        stored = draft.read(RAW)
         rows = materialize(arrivals.distinct())
         audit = materialize(_audit(rows))
         passing = rows.join(audit.where("published"), "batch_no", "left_semi")
@@ -56,7 +55,7 @@ def audit_and_publish(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
             lambda: draft.append(HELD_BATCHES, _not_held_yet(draft.read(HELD_BATCHES), rows, audit)),
             lambda: draft.replace(BATCH_AUDIT, _with_table_rows(audit, passing, replaced.rows, stored.count())),
         )
-    return draft.publish().read(BATCH_AUDIT)
+        return draft.publish().read(BATCH_AUDIT)
 
 
 def run_batches(
@@ -80,20 +79,18 @@ def run_batches(
 
 
 def _stage_batch(warehouse: Warehouse, batch: int, rows: DataFrame) -> None:
-    draft = warehouse.draft()
-    with scratch_scope(warehouse.spark):
+    with warehouse.draft() as draft, scratch_scope(warehouse.spark):
         upsert_table(draft, STAGING, sales_past_mark(draft, rows))
-    draft.progress |= {LAST_STAGED_BATCH: batch, FACT_MONTHS_DUE: sorted(draft.changed_months(STAGING))}
-    draft.publish()
+        draft.progress |= {LAST_STAGED_BATCH: batch, FACT_MONTHS_DUE: sorted(draft.changed_months(STAGING))}
+        draft.publish()
 
 
 def _let_fact_follow(warehouse: Warehouse) -> None:
     """Copy the changed months from staging. Taking the batch again would lose it, since the mark has moved on."""
-    draft = warehouse.draft()
-    months = draft.progress.pop(FACT_MONTHS_DUE, None)
-    if months:
-        draft.replace_months(FACT, draft.read(STAGING, months).select(*FACT.columns), months, AS_GROUPED)
-    draft.publish()
+    with warehouse.draft() as draft:
+        if months := draft.progress.pop(FACT_MONTHS_DUE, None):
+            draft.replace_months(FACT, draft.read(STAGING, months), months, AS_GROUPED)
+        draft.publish()
 
 
 def _audit(rows: DataFrame) -> DataFrame:
@@ -123,5 +120,6 @@ def _with_table_rows(audit: DataFrame, passing: DataFrame, replaced: DataFrame,
         .groupBy("batch_no")
         .agg(F.count("*").alias("new_ids"))
     )
-    counted = running_totals(audit.join(gains, "batch_no", "left"), ["batch_no"], gained=F.coalesce("new_ids", F.lit(0)))
+    batches = audit.join(gains, "batch_no", "left").fillna({"new_ids": 0})
+    counted = running_totals(batches, ["batch_no"], gained=F.col("new_ids"))
     return counted.withColumn("table_rows", F.col("gained") + stored_rows)

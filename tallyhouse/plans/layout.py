@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import constant_array
 from tallyhouse.functions.sales import day
-from tallyhouse.operators.clustering import sample_values, with_z_order
+from tallyhouse.operators.z_order import sample_values, with_z_order
 from tallyhouse.sources.warehouse import Draft, Layout, Release, month_number, month_of_row
 from tallyhouse.tables import DATE, FACT, MONTHLY, RAW, Table
 
@@ -30,6 +30,14 @@ def read_days(release: Release, table: Table, date_column: str, first: date, las
     return release.read(table, months).where(F.col(date_column).between(day(first), day(last)))
 
 
+def merge_writes(draft: Draft, table: Table, months: Iterable[int] | None = None) -> None:
+    """Rewrite into few files those months of a table that several writes have added to."""
+    scattered = [month for month in months or draft.months(table) if draft.write_count(table, month) > 1]
+    if scattered:
+        rows = draft.read(table, scattered)
+        draft.replace_months(table, rows if table.month else rows.hint("rebalance"), scattered)
+
+
 def cluster_table(
     draft: Draft,
     table: Table,
@@ -52,19 +60,26 @@ def cluster_table(
     ranged = with_z_order(rows, columns, "_z", row_count).repartitionByRange(
         tasks, month_of_row(table), "_z", F.xxhash64(*table.columns)
     )
-    layout = Layout(shuffle=False, sort_by=("_z",), parquet_options={"parquet.page.row.count.limit": str(rows_per_page)})
-    draft.replace_months(table, ranged, months, layout)
+    small_pages = {"parquet.page.row.count.limit": str(rows_per_page)}
+    draft.replace_months(table, ranged, months, Layout(shuffle=False, sort_by=("_z",), parquet_options=small_pages))
+
+
+def typical_lookups(release: Release, table: Table, count: int = 200) -> dict[str, list]:
+    """Values to search each lookup column for: those of about `count` random rows."""
+    names, rows = LOOKUP_COLUMNS[table], release.read(table)
+    return dict(zip(names, sample_values(rows, [F.col(name) for name in names], count, rows.count())))
 
 
-def lookup_costs(release: Release, table: Table, rows_per_page: int = ROWS_PER_PAGE, probes: int = 200) -> DataFrame:
+def lookup_costs(
+    release: Release, table: Table, sought: dict[str, list] | None = None, rows_per_page: int = ROWS_PER_PAGE
+) -> DataFrame:
     """How well a table's layout serves lookups: per `lookup_column` its `files`, `row_count` and `share_read`.
 
-    `share_read` is the share of rows that lie in pages whose range includes the value sought, averaged over the
-    values of about `probes` random rows. It is null for a column without values.
+    `share_read` is the share of all rows that lie in pages whose range includes a value, averaged over the values
+    `sought`, by default `typical_lookups`. It is null for a column without values.
     """
-    names = LOOKUP_COLUMNS[table]
-    rows = release.read(table)
-    sought = dict(zip(names, sample_values(rows, [F.col(name) for name in names], probes, rows.count())))
+    sought = sought or typical_lookups(release, table)
+    names, rows = list(sought), release.read(table)
     pages = rows.groupBy(F.col("_metadata.file_path"), F.expr(f"_metadata.row_index div {rows_per_page}")).agg(
         F.count("*").alias("rows"), *(F.array(F.min(name), F.max(name)).alias(name) for name in names)
     )

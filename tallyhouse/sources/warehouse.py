@@ -143,6 +143,10 @@ class Release:
         """The months in which the table has rows, ascending, known without reading it."""
         return sorted(self._folders_of(table))
 
+    def write_count(self, table: Table, month: int = NO_MONTH) -> int:
+        """How many separate writes the rows of a month come from."""
+        return len(self._paths(table, [month]))
+
     def read(self, table: Table, months: Iterable[int] | None = None) -> DataFrame:
         """The table, or only some months of it; other months are not even listed. An absent table has no rows."""
         return self._read_folders(table, self._paths(table, months))
@@ -173,7 +177,8 @@ class Release:
 class Draft(Release):
     """The next release while it is being written. It reads its own changes; nobody else sees them until `publish`.
 
-    Different tables of one draft may be written from different threads.
+    Different tables of one draft may be written from different threads. Used in a `with` block, it removes on
+    leaving whatever it wrote and did not publish, so a job that fails leaves no files behind.
     """
 
     def __init__(self, base: Release):
@@ -181,7 +186,14 @@ class Draft(Release):
         self.base = base
         self.replaced: set[Table] = set()
         self.rows_written: Counter[Table] = Counter()
-        self._written: dict[str, list[OwnFolder]] = defaultdict(list)
+        self._written: dict[Table, list[OwnFolder]] = defaultdict(list)
+
+    def __enter__(self) -> Draft:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        for table in list(self._written):
+            self.revert(table)
 
     def replace(self, table: Table, rows: DataFrame, layout: Layout = BY_MONTH) -> None:
         """Make `rows` the whole table."""
@@ -217,7 +229,7 @@ class Draft(Release):
             self.folders.pop(table.name, None)
         self.replaced.discard(table)
         del self.rows_written[table]
-        for folder in self._written.pop(table.name, []):
+        for folder in self._written.pop(table, []):
             folder.remove()
 
     def publish(self) -> Release:
@@ -228,6 +240,8 @@ class Draft(Release):
         tables, marks = _changed(self.base.folders, self.folders), _changed(self.base.progress, self.progress)
         if not tables and not marks:
             return self.base
+        # Should the file system fail midway, the release may exist after all, so its folders must never be removed.
+        written, self._written = self._written, defaultdict(list)
         latest = self.base
         while True:
             folders = _overlay(latest.folders, self.folders, tables)
@@ -235,18 +249,19 @@ class Draft(Release):
             release = Release(self.warehouse, latest.number + 1, folders, progress)
             with suppress(FileExistsError):
                 self.warehouse._record(release)
-                self._written.clear()
+                release._scans = self._scans
                 return release
             latest = self.warehouse.release(release.number)
             contested = _changed(self.base.folders, latest.folders) & (self._consulted | self.base._consulted)
             contested |= _changed(self.base.progress, latest.progress) & marks
             if contested:
+                self._written = written
                 raise PublishConflict(f"release {latest.number} has changed {', '.join(sorted(contested))}")
 
     def _write(self, table: Table, rows: DataFrame, layout: Layout) -> dict[int, str]:
         """Write the rows to a new folder, and return the path of each month in it."""
         folder = OwnFolder(self.spark, f"{self.warehouse.root}/{table.name}", "write")
-        self._written[table.name].append(folder)
+        self._written[table].append(folder)
         row_count = _write_parquet(table, rows, layout, folder.path)
         self.rows_written[table] += row_count
         if not row_count:

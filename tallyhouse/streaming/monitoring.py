@@ -38,18 +38,21 @@ UPLOAD_SESSIONS = Table(
     month=month_sql(utc_day_sql("last_loaded_at")),
     sort_by=("retailer_id",),
 )
-_SEEN = Table(
-    "arrivals_seen",
+
+# The arrivals that each of the two jobs has counted.
+SEEN_BY_MONITOR = Table(
+    "hourly_load_quality_seen",
     {"arrival_id": LONG, "loaded_at": TIMESTAMP},
     month=month_sql(utc_day_sql("loaded_at")),
     sort_by=("arrival_id",),
     key="arrival_id",
 )
+SEEN_BY_SESSIONS = SEEN_BY_MONITOR.extended("upload_sessions_seen")
 
 
 def monitor_loads(arrivals: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep in `hourly_load_quality` how many rows each UTC hour brought, and how many of them had which fault."""
-    seen = _SEEN.extended(f"{HOURLY_QUALITY.name}_seen")
+    seen = SEEN_BY_MONITOR
     faults = {
         "null_rows": any_null(REQUIRED_SALE_FIELDS),
         "bad_channel_rows": KNOWN_CHANNEL.offends(),
@@ -84,7 +87,7 @@ def track_upload_sessions(
 
     A late row may extend a stored session or unite two, however old they are.
     """
-    seen = _SEEN.extended(f"{UPLOAD_SESSIONS.name}_seen")
+    seen = SEEN_BY_SESSIONS
     pause = pause_minutes * MICROS_PER_MINUTE
 
     def extend_sessions(draft: Draft, fresh: DataFrame) -> None:
@@ -99,7 +102,8 @@ def track_upload_sessions(
         # A session lies in the month in which it ends, so earlier months hold none that a new piece can reach.
         months = [month for month in draft.months(UPLOAD_SESSIONS) if month >= span["first_month"]]
         stored = draft.read(UPLOAD_SESSIONS, months)
-        in_reach = (F.unix_micros("last_loaded_at") >= span["start"]) & (F.unix_micros("first_loaded_at") <= span["end"])
+        begins, ends = F.unix_micros("first_loaded_at"), F.unix_micros("last_loaded_at")
+        in_reach = (ends >= span["start"]) & (begins <= span["end"])
         united = _unite(pieces.unionByName(stored.where(in_reach)), pause)
         draft.replace_months(UPLOAD_SESSIONS, stored.where(~in_reach).unionByName(united), months)
 

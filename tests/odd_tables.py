@@ -138,10 +138,7 @@ def _stored_dimensions(random: Random) -> dict[Table, list[dict]]:
     products = [
         {"product_id": random.choice(IDS), "product_name": random.choice(NAMES), **validity()} for _ in range(14)
     ]
-    retailers = {
-        (random.choice(IDS[1:]), random.choice(NAMES[:6]), random.choice(CHANNELS), random.choice(LOCATIONS)): validity()
-        for _ in range(14)
-    }
+    retailers = {tuple(map(random.choice, (IDS[1:], NAMES[:6], CHANNELS, LOCATIONS))): validity() for _ in range(14)}
     return {
         tables.STORED_BRANDS: named("brand"),
         tables.STORED_CATEGORIES: named("category"),

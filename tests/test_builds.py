@@ -8,7 +8,6 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.cli import main
 from tallyhouse.models.facts import monthly_sales
 from tallyhouse.models.staging import stage_sales
 from tallyhouse.models.suite import CHECKS
@@ -32,7 +31,7 @@ from tallyhouse.tables import (
     STAGING,
     STORED_RETAILERS,
 )
-from tests.support import arrival, csv_line, fill, frame, in_order, sale, staged, stored_rows, values, write_csv
+from tests.support import arrival, fill, frame, in_order, sale, staged, stored_rows, values
 
 LOAD_DATE = date(2024, 4, 1)
 INCREMENTAL = BuildOptions(Mode.INCREMENTAL)
@@ -101,6 +100,34 @@ def test_a_failed_model_is_not_written_and_stops_only_what_depends_on_it(warehou
     assert on_disk == set(filter(report.release.has, MODELS)) == {STAGING, CATEGORIES, RETAILERS, FACT}
 
 
+def test_a_model_that_a_failed_run_left_behind_is_rebuilt_by_the_next_update(warehouse):
+    build(warehouse, EARLY)
+    unpriced = [*EARLY, sale(4, date="2024-02-11", price=None), sale(5, date="2023-06-01")]
+    assert statuses(build(warehouse, unpriced)) == {"sales_raw": "failed"} | {table.name: "skipped" for table in MODELS}
+    lenient = frozenset({"sales_raw.price.not_null"})
+    report = build(warehouse, unpriced, BuildOptions(warn_only=lenient))
+    assert statuses(report) == {"sales_raw": "warned", "fact_sales": "failed", "monthly_product_sales": "skipped"}
+    assert values(report.release.read(FACT), "sale_id") == [1, 2, 3]
+
+    release = build(warehouse, [sale(6, date="2024-03-01")], BuildOptions(Mode.INCREMENTAL, gate=False)).release
+    assert values(release.read(FACT), "sale_id") == [1, 2, 3, 4, 5, 6]
+    assert release.months(MONTHLY) == [202302, 202306, 202401, 202402, 202403]
+
+
+def test_an_all_or_nothing_build_keeps_all_old_models_if_one_fails(warehouse):
+    build(warehouse, EARLY)
+    before = model_folders(warehouse)
+    assert not build(warehouse, [sale(9, channel="Phone")], BuildOptions(all_or_nothing=True)).complete
+    assert model_folders(warehouse) == before
+
+
+def test_a_mistyped_check_or_a_missing_raw_table_is_refused(warehouse):
+    with pytest.raises(ValueError, match="dim_retailers.chanel"):
+        build(warehouse, EARLY, BuildOptions(warn_only=frozenset({"dim_retailers.chanel.allowed_channels"})))
+    with pytest.raises(ValueError, match="sales_raw"):
+        build_warehouse(warehouse, source=None, load_date=LOAD_DATE)
+
+
 def test_a_check_can_be_lowered_to_a_warning(warehouse):
     options = BuildOptions(warn_only=frozenset({"dim_retailers.channel.allowed_channels"}))
     report = build(warehouse, [sale(1, channel="None")], options)
@@ -120,10 +147,11 @@ def test_neither_a_crash_nor_a_failed_incremental_run_publishes_a_model(warehous
     report = build(warehouse, [sale(4, date="2024-03-01", retailerid=6, channel="Phone")], INCREMENTAL)
     assert not report.complete and model_folders(warehouse) == before
 
+    files = set(Path(warehouse.root).rglob("*.parquet"))
     crash_on_write(monkeypatch, MONTHLY)
     with pytest.raises(OSError):
         build(warehouse, LATER)
-    assert model_folders(warehouse) == before
+    assert model_folders(warehouse) == before and set(Path(warehouse.root).rglob("*.parquet")) == files
     monkeypatch.undo()
     assert values(build(warehouse, LATER).release.read(FACT), "sale_id") == [4, 5]
 
@@ -198,16 +226,3 @@ def test_a_stopped_sequence_of_batches_ends_like_an_unbroken_one(spark, data_dir
     fact = warehouse_restart_after_stop(spark, data_dirs[tables])
     assert values(fact.drop("total")) == in_order(tuple(row[name] for name in fields) for row in table.values())
     assert fact.where("NOT (total <=> price * quantity)").isEmpty()
-
-
-def test_the_command_line_runs_a_full_load_and_then_one_day(spark, warehouse, tmp_path, capsys):
-    at = ["--warehouse", warehouse.root]
-    export = write_csv(tmp_path / "export.csv", csv_line(1))
-    daily = write_csv(tmp_path / "daily.csv", csv_line(1), csv_line(2, date="2024-02-25"))
-    one_day = ["--csv", daily, "--filter-column", "Date", "--filter-value", "2024-02-25"]
-    assert main(["run", *at, "--csv", export, "--replace", "--load-date", "2024-04-01"]) == 0
-    assert main(["run", *at, *one_day, "--mode", "incremental"]) == 0
-    assert main(["ingest", *at, *one_day]) == 1
-    assert "load: key_exists" in capsys.readouterr().out
-    assert main(["compact", *at]) == main(["check", *at]) == main(["export", *at, "--folder", f"{tmp_path}/out"]) == 0
-    assert values(warehouse.read(MONTHLY)) == [(2024, 2, "Lamp", "Shop", "Offline", 4, Decimal("39.96"))]

@@ -39,8 +39,8 @@ PRICES = {
     "0" * 50 + "1." + "0" * 50: "1",
     "1" + "0" * 60 + "e-60": "1",
     "99999999999999.99994": "99999999999999.9999",
-    **dict.fromkeys([None, "", ".", "e5", "1e", "NaN", "inf", "12,50", " 8", "1d", "0x10", "99999999999999.99995"], "0"),
-    **dict.fromkeys(["1e30", "1e999999999", "1e99999999999", "1e-999999999", "0e999999999"], "0"),
+    **dict.fromkeys([None, "", ".", "e5", "1e", "NaN", "inf", "12,50", " 8", "1d", "0x10"], "0"),
+    **dict.fromkeys(["99999999999999.99995", "1e30", "1e999999999", "1e99999999999", "1e-999999999", "0e999999999"], "0"),
 }
 DATES = {
     "2024-02-29": date(2024, 2, 29),
@@ -128,7 +128,8 @@ def test_the_profile_compares_uncleaned_text(spark):
 def test_exact_division_rounds_only_once(spark):
     random = Random(3)
     cases = [(Decimal("0.9999"), 20_000), (Decimal(1), 20_000), (Decimal(-1), 20_000), (Decimal(0), 7)]
-    cases += [(Decimal(random.randrange(-(10**26), 10**26)).scaleb(-4), random.randrange(1, 10**n)) for n in range(1, 19)]
+    for digits in range(1, 19):
+        cases.append((Decimal(random.randrange(-(10**26), 10**26)).scaleb(-4), random.randrange(1, 10**digits)))
     rows = columns(spark, amount=(amount for amount, _ in cases), divisor=(divisor for _, divisor in cases))
     quotients = rows.withColumn("quotient", divide_exactly(F.col("amount").cast(MONEY), F.col("divisor")))
     with localcontext(prec=80):

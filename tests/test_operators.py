@@ -37,7 +37,8 @@ def test_running_totals_are_exact_across_blocks(spark):
     units = [10**33 + at for at in range(500)]
     rows = columns(spark, at=range(500), amount=(Decimal(f"{unit}e-4") for unit in units))
     result = running_totals(rows, ["at"], position=F.lit(1), total=F.col("amount"))
-    assert values(result, "position", "total") == [(at, Decimal(f"{n}e-4")) for at, n in enumerate(accumulate(units), 1)]
+    totals = (Decimal(f"{total}e-4") for total in accumulate(units))
+    assert values(result, "position", "total") == list(enumerate(totals, 1))
 
 
 def test_a_running_total_follows_a_hot_key_through_several_blocks(spark):
@@ -102,7 +103,11 @@ def test_claims_are_settled_as_if_served_one_by_one(spark, sweep_rows):
 
 @pytest.mark.parametrize(
     ("stored", "expected"),
-    [([], [(1, True), (2, True), (None, True)]), ([1], [(2, True), (None, False)]), ([1, None], [(2, False), (None, False)])],
+    [
+        ([], [(1, True), (2, True), (None, True)]),
+        ([1], [(2, True), (None, False)]),
+        ([1, None], [(2, False), (None, False)]),
+    ],
 )
 def test_not_in_follows_three_valued_logic(spark, stored, expected):
     def products(ids):

@@ -15,8 +15,9 @@ from tallyhouse.plans.layout import cluster_table, lookup_costs, read_days
 from tallyhouse.plans.upserts import high_water_mark, hold_batch, upsert_table
 from tallyhouse.session import run_together
 from tallyhouse.sources import scratch
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.warehouse import PublishConflict, Warehouse
-from tallyhouse.tables import FACT, RAW, STAGING
+from tallyhouse.tables import BRANDS, FACT, RAW, STAGING
 from tests.support import assert_same_rows, dicts, fill, frame, sale, staged, values
 
 
@@ -72,6 +73,26 @@ def test_jobs_on_different_tables_publish_side_by_side_unless_one_read_the_other
     assert [release.read(table).count() for table in (RAW, FACT, STAGING)] == [1, 1, 0]
 
 
+def test_a_publish_that_fails_after_it_took_effect_keeps_its_files(spark, warehouse, monkeypatch):
+    def create_then_fail(folder, name, text, create=Folder.create_text):
+        create(folder, name, text)
+        raise OSError("the answer of the file system is lost")
+
+    monkeypatch.setattr(Folder, "create_text", create_then_fail)
+    with pytest.raises(OSError), warehouse.draft() as draft:
+        draft.append(RAW, frame(spark, RAW, [sale(1)]))
+        draft.publish()
+    assert values(warehouse.read(RAW), "saleid") == [1]
+
+
+def test_appending_no_rows_publishes_nothing(spark, warehouse):
+    fill(warehouse, {RAW: frame(spark, RAW, [sale(1)]), BRANDS: frame(spark, BRANDS, [])})
+    draft = warehouse.draft()
+    for table in (RAW, BRANDS):
+        draft.append(table, frame(spark, table, []))
+    assert draft.publish().number == 1 and warehouse.release().has(BRANDS)
+
+
 def test_reverting_removes_only_what_the_draft_wrote(spark, warehouse):
     kept = local_files(fill(warehouse, {RAW: frame(spark, RAW, [sale(1)])}).read(RAW))
     draft = warehouse.draft()
