@@ -1,4 +1,4 @@
-"""What arrivals do to the stored sales, and what an incremental run misses of that."""
+"""What arrivals do to the stored sales, what an incremental run misses of that, and how two releases differ."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from tallyhouse.functions.time import utc_day_sql
 from tallyhouse.operators.joins import rows_with_keys
 from tallyhouse.operators.ordering import running_totals, with_previous
 from tallyhouse.sources.scratch import materialize, materialize_and_measure
-from tallyhouse.tables import MONEY, SALE_FIELDS
+from tallyhouse.sources.warehouse import Release
+from tallyhouse.tables import MONEY, SALE_FIELDS, Table
 
 
 def change_log(arrivals: DataFrame, raw: DataFrame) -> DataFrame:
@@ -88,5 +89,16 @@ def arrival_lags(arrivals: DataFrame) -> DataFrame:
     return counted.select("lag_days", "arrivals", share.alias("cumulative_share"))
 
 
+def release_diff(earlier: Release, later: Release, table: Table) -> DataFrame:
+    """The rows of a table in which two releases differ. `row_change` is how many more copies the later one has.
+
+    Folders that both releases name are not read, so the cost follows the change rather than the table.
+    """
+    gained = later.read_unshared(table, earlier).withColumn("row_change", F.lit(1))
+    lost = earlier.read_unshared(table, later).withColumn("row_change", F.lit(-1))
+    net = gained.unionByName(lost).groupBy(*table.columns).agg(F.sum("row_change").alias("row_change"))
+    return net.where(F.col("row_change") != 0)
+
+
 def _amount(version: str) -> Column:
     return or_zero((F.col(f"{version}.price") * F.col(f"{version}.quantity")).cast(MONEY))

@@ -12,6 +12,7 @@ from tallyhouse.functions.sales import earns_revenue, is_dated, is_identified, w
 from tallyhouse.models.suite import STORE_HAS_LOCATION
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.tables import MONEY
 
 
 def stores_without_location(sales: DataFrame) -> DataFrame:
@@ -102,3 +103,44 @@ def reporting_gaps(sales: DataFrame, min_days: int = 14) -> DataFrame:
         )
         .where(F.col("gap_days") >= max(min_days, 1))
     )
+
+
+def daily_volumes(sales: DataFrame, weeks: int = 4, factor: int = 2) -> DataFrame:
+    """Each day's number of sales beside the usual one, to find days that were loaded in part, twice or not at all.
+
+    Usual is the lower median of the same weekday in the `weeks` before and after, a day without sales counting 0.
+    `volume` is `low` or `high` if the day is off by more than `factor`, and else `usual`. A day without sales is
+    listed if some would be usual.
+    """
+    daily = sales.where(is_dated()).groupBy("sale_date").count()
+    # Each day lends its count to its neighbours, which needs neither a calendar nor a window over all days.
+    lent = daily.withColumn("shift", F.explode(F.sequence(F.lit(-weeks), F.lit(weeks))))
+    is_own = F.col("shift") == 0
+    busiest_first = F.sort_array(F.collect_list(F.when(~is_own, F.col("count"))), asc=False)
+    days = lent.groupBy(F.date_add("sale_date", F.col("shift") * 7).alias("sale_date")).agg(
+        F.sum(F.when(is_own, F.col("count")).otherwise(0)).alias("sales_count"),
+        F.coalesce(F.get(busiest_first, weeks), F.lit(0)).alias("usual_count"),
+    )
+    count, usual = F.col("sales_count"), F.col("usual_count")
+    volume = F.when(count * factor < usual, "low").when(count > usual * factor, "high").otherwise("usual")
+    return days.where(count + usual > 0).withColumn("volume", volume)
+
+
+def look_alike_sales(sales: DataFrame) -> DataFrame:
+    """Sales whose facts differ in nothing but their id, as when a file is numbered anew and delivered again.
+
+    The key cannot catch these. Each row is a set of them, and `excess_revenue` is that of all but one. Sales with a
+    defaulted id, date or amount are left out, since defaults make different sales look alike.
+    """
+    real = sales.where(earns_revenue() & is_dated() & is_identified("product_id") & is_identified("retailer_id"))
+    excess = F.col("price") * F.col("quantity") * (F.col("sales_count") - 1)
+    return (
+        real.groupBy("sale_date", "product_id", "retailer_id", "price", "quantity")
+        .agg(
+            F.count("*").alias("sales_count"),
+            F.min("sale_id").alias("first_sale_id"),
+            F.max("sale_id").alias("last_sale_id"),
+        )
+        .where(F.col("sales_count") > 1)
+        .withColumn("excess_revenue", excess.cast(MONEY))
+    )

@@ -1,4 +1,4 @@
-"""Revenue reports over staged sales. All of them count only the sales that earn revenue.
+"""Revenue reports over staged sales. Except for `net_revenue`, they count only the sales that earn revenue.
 
 Windows here run over sums per day, month or year, so the calendar bounds them and not the number of sales.
 """
@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import divide_exactly
+from tallyhouse.functions.money import divide_exactly, sum_or_zero
 from tallyhouse.functions.sales import earns_revenue, is_dated, is_identified, without_placeholder, year_and_month
 from tallyhouse.models.dimensions import retailer_states
 from tallyhouse.models.facts import monthly_sales
@@ -54,6 +54,25 @@ def category_channel_cube(sales: DataFrame) -> DataFrame:
     )
 
 
+def net_revenue(sales: DataFrame) -> DataFrame:
+    """Per month and category, the revenue after returns, which the monthly table leaves out.
+
+    A return is a sale of a negative quantity at a positive price. `return_rate` is the returned share of the gross.
+    """
+    is_return = F.col("quantity") < 0
+    return (
+        sales.where((F.col("price") > 0) & (F.col("quantity") != 0))
+        .groupBy(*year_and_month(), "category")
+        .agg(
+            F.count_if(is_return).alias("return_count"),
+            sum_or_zero(F.when(~is_return, F.col("total"))).alias("gross_revenue"),
+            sum_or_zero(F.when(is_return, -F.col("total"))).alias("returned_revenue"),
+        )
+        .withColumn("net_revenue", (F.col("gross_revenue") - F.col("returned_revenue")).cast(MONEY))
+        .withColumn("return_rate", F.try_divide(F.col("returned_revenue").cast("double"), "gross_revenue"))
+    )
+
+
 def top_products(sales: DataFrame, places: int = 10) -> DataFrame:
     """The product names with the most revenue in each category and month, with their share of all its revenue."""
     group = ["year", "month", "category"]
@@ -88,8 +107,8 @@ def brand_growth(sales: DataFrame) -> DataFrame:
         }
     )
     revenue = F.col("revenue").cast("double")
-    # The market has one row per calendar month.
-    return compared.join(F.broadcast(market), ["year", "month"]).select(
+    # The market has one row per calendar month. A plain join would add null filters and so scan the sales twice.
+    return join_nulls_equal(compared, F.broadcast(market), ["year", "month"]).select(
         *compared.columns,
         (revenue / F.col("previous_year_revenue")).alias("year_ratio"),
         (revenue / F.col("market")).alias("market_share"),

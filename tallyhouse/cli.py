@@ -10,15 +10,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.analytics.changes import release_diff
 from tallyhouse.catalog import ALL_TABLES
 from tallyhouse.models.suite import CHECKS, run_suite
 from tallyhouse.plans.build import BuildOptions, BuildReport, Mode, build_warehouse
 from tallyhouse.plans.ingest import LoadOptions, LoadReport, LoadStatus, ingest_csv, ingest_csv_to_database
 from tallyhouse.plans.layout import LOOKUP_COLUMNS, cluster_table, merge_writes
 from tallyhouse.plans.nightly import load_and_build
+from tallyhouse.plans.steps import MODELS
+from tallyhouse.queries import all_queries
 from tallyhouse.session import create_session
 from tallyhouse.sources.csv_files import export_sales_csv
-from tallyhouse.sources.database import Database, SalesTable
+from tallyhouse.sources.database import Database, DatabaseTable, replace_tables
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.csv_ingest import ingest_csv_stream
 from tallyhouse.streaming.inbox import arrival_stream, line_stream
@@ -60,7 +63,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> bool:
 
 def _ingest_database(spark: SparkSession, args: Namespace) -> bool:
     """Load CSV files into a database table. A PostgreSQL password is taken from PGPASSWORD."""
-    return _show_load(ingest_csv_to_database(_database_table(spark, args), args.csv, _load_options(args)))
+    target = DatabaseTable(spark, _database(args), args.table)
+    return _show_load(ingest_csv_to_database(target, args.csv, _load_options(args)))
 
 
 def _build(spark: SparkSession, args: Namespace) -> bool:
@@ -81,11 +85,27 @@ def _check(spark: SparkSession, args: Namespace) -> bool:
 def _sql(spark: SparkSession, args: Namespace) -> bool:
     """Query the tables of one release with Spark SQL."""
     _existing_warehouse(spark, args).release(args.release).create_views(ALL_TABLES)
-    result = spark.sql(args.statement)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=False)
+    return _deliver(spark.sql(args.statement), args)
+
+
+def _query(spark: SparkSession, args: Namespace) -> bool:
+    """Run one of the ready-made queries on a folder of Parquet tables."""
+    return _deliver(all_queries()[args.name](spark, args.tables), args)
+
+
+def _diff(spark: SparkSession, args: Namespace) -> bool:
+    """List the rows that the raw table or a model has gained and lost since a release."""
+    warehouse = _existing_warehouse(spark, args)
+    (table,) = (table for table in CHECKS if table.name == args.name)
+    return _deliver(release_diff(warehouse.release(args.since), warehouse.release(), table), args)
+
+
+def _publish_database(spark: SparkSession, args: Namespace) -> bool:
+    """Copy the models of the latest release to a database, all in one transaction."""
+    release = _existing_warehouse(spark, args).release()
+    models = {table: release.read(table) for table in MODELS if release.has(table)}
+    for table, row_count in replace_tables(spark, _database(args), models).items():
+        print(f"{table.name}: {row_count} rows")
     return True
 
 
@@ -132,7 +152,7 @@ def _source(warehouse: Warehouse, args: Namespace) -> DataFrame | None:
     if args.from_parquet:
         return warehouse.spark.read.schema(RAW.schema).parquet(args.from_parquet)
     if args.from_database:
-        table = _database_table(warehouse.spark, args)
+        table = DatabaseTable(warehouse.spark, _database(args), args.table)
         if not table.exists():
             raise SystemExit(f"the database has no table {args.table}; load one first")
         return table.read()
@@ -141,11 +161,18 @@ def _source(warehouse: Warehouse, args: Namespace) -> DataFrame | None:
     return None if args.table == RAW.name else warehouse.read(RAW.extended(args.table))
 
 
-def _database_table(spark: SparkSession, args: Namespace) -> SalesTable:
+def _database(args: Namespace) -> Database:
     if args.jdbc_url:
-        return SalesTable(spark, Database(args.jdbc_url), args.table)
-    password = os.environ.get("PGPASSWORD", "")
-    return SalesTable(spark, Database.postgres(args.host, args.port, args.database, args.user, password), args.table)
+        return Database(args.jdbc_url)
+    return Database.postgres(args.host, args.port, args.database, args.user, os.environ.get("PGPASSWORD", ""))
+
+
+def _deliver(result: DataFrame, args: Namespace) -> bool:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
+    return True
 
 
 def _show_load(report: LoadReport) -> bool:
@@ -166,6 +193,7 @@ def _load_options(args: Namespace) -> LoadOptions:
         filter_value=args.filter_value,
         drop_copies=not args.refuse_copies,
         refuse_malformed=args.refuse_malformed,
+        multi_line=args.multi_line,
     )
 
 
@@ -194,6 +222,7 @@ def _load_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--filter-value")
     parser.add_argument("--refuse-copies", action="store_true", help="let equal rows break the key")
     parser.add_argument("--refuse-malformed", action="store_true", help="load nothing if a line is rejected")
+    parser.add_argument("--multi-line", action="store_true", help="allow line breaks in quoted fields")
 
 
 def _build_arguments(parser: ArgumentParser) -> None:
@@ -213,6 +242,11 @@ def _database_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--user", default="sales")
 
 
+def _result_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--rows", type=int, default=50, help="how many rows to show")
+    parser.add_argument("--output", metavar="FOLDER", help="write the whole result to a new Parquet folder instead")
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -234,12 +268,19 @@ def _parser() -> ArgumentParser:
     source.add_argument("--from-database", action="store_true", help="read the raw table from the database")
 
     command("check", _check, _warehouse_arguments)
+    command("publish-database", _publish_database, _warehouse_arguments, _database_arguments)
 
-    sql = command("sql", _sql, _warehouse_arguments)
+    sql = command("sql", _sql, _warehouse_arguments, _result_arguments)
     sql.add_argument("statement")
     sql.add_argument("--release", type=int, help="number of the release to read, by default the latest")
-    sql.add_argument("--rows", type=int, default=50, help="how many rows to show")
-    sql.add_argument("--output", metavar="FOLDER", help="write the whole result to a new Parquet folder instead")
+
+    query = command("query", _query, _result_arguments)
+    query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
+    query.add_argument("--tables", required=True, metavar="FOLDER", help="folder of the input tables")
+
+    diff = command("diff", _diff, _warehouse_arguments, _result_arguments)
+    diff.add_argument("name", choices=[table.name for table in CHECKS])
+    diff.add_argument("--since", type=int, required=True, metavar="RELEASE")
 
     command("compact", _compact, _warehouse_arguments).add_argument("--months", type=int, nargs="+", metavar="YYYYMM")
     command("unused", _unused, _warehouse_arguments).add_argument("--keep-releases", type=int, default=1)

@@ -1,7 +1,9 @@
-"""Calendar arithmetic on instants that does not depend on the time zone of the session."""
+"""Calendar arithmetic that does not depend on the time zone of the session."""
 
 from __future__ import annotations
 
+from datetime import date
+
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
 
@@ -15,3 +17,8 @@ def utc_day_sql(column: str) -> str:
 def month_sql(date_expression: str) -> str:
     """A SQL expression for the month of a date as yyyymm."""
     return f"year({date_expression}) * 100 + month({date_expression})"
+
+
+def month_number(day: date) -> int:
+    """The month of a day as yyyymm."""
+    return day.year * 100 + day.month

@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sales import earns_revenue, sale_total, year_and_month
+from tallyhouse.functions.sales import earns_revenue, year_and_month
+from tallyhouse.operators.keys import split_off_repeats
+from tallyhouse.sources.parquet_files import group_by_month
 from tallyhouse.tables import FACT, MONEY
 
 MONTHLY_KEY = ("year", "month", "product_name", "retailer_name", "channel")
 
 
 def sales_fact(sales: DataFrame) -> DataFrame:
-    """The fact columns of staged sales. Rows that agree in all of them collapse into one."""
-    recorded = [name for name in FACT.columns if name != "total"]
-    return sales.select(*recorded).distinct().withColumn("total", sale_total())
+    """The fact columns of staged sales. Rows that agree in all of them collapse into one.
+
+    Only rows that share their id can do so. The others stay in their tasks, so sales that come grouped by month can
+    be written as they are.
+    """
+    alone, others = split_off_repeats(sales.select(*FACT.columns), FACT.key)
+    return alone.unionByName(group_by_month(FACT, others.distinct()))
 
 
 def monthly_sales(fact: DataFrame, products: DataFrame, retailers: DataFrame) -> DataFrame:

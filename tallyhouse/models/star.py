@@ -25,11 +25,12 @@ def derive_product_dimensions(sales: DataFrame, load_date: date | None) -> dict[
 
 def derive_models(sales: DataFrame, load_date: date | None) -> dict[Table, DataFrame]:
     """The seven models over staged sales. Only the dimensions are computed here; the other three stay lazy."""
-    dimensions, retailers = run_together(
+    dimensions, retailers, fact = run_together(
         sales.sparkSession,
         lambda: derive_product_dimensions(sales, load_date),
         lambda: materialize(retailer_dimension(sales)),
+        lambda: sales_fact(sales),
     )
-    products, fact = materialize(dimensions[PRODUCTS]), sales_fact(sales)
+    products = materialize(dimensions[PRODUCTS])
     monthly = monthly_sales(fact, products, retailers)
     return {STAGING: sales, **dimensions, PRODUCTS: products, RETAILERS: retailers, FACT: fact, MONTHLY: monthly}

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType
 
-from tallyhouse.functions.columns import any_of
 from tallyhouse.functions.parsing import non_empty, parse_date, parse_integer, parse_price
 from tallyhouse.functions.sales import DEFAULT_DATE, DEFAULT_NUMBER, DEFAULT_TEXT
 from tallyhouse.tables import LONG, PRICE, RAW, SALE_FIELDS
@@ -66,10 +65,19 @@ def filter_equal(sales: DataFrame, column: str | None = None, value: str | None
     return sales.where(F.col(field) == parse_as(F.lit(value), sales.schema[field].dataType))
 
 
-def passes_filter(column: Column, value: Column) -> Column:
-    """The condition of `filter_equal` for a filter that differs from row to row. An unknown field keeps nothing."""
-    no_filter = non_empty(column).isNull() | non_empty(value).isNull()
-    field_name = F.lower(column)
-    return no_filter | any_of(
-        (field_name == field) & (F.col(field) == parse_as(value, kind)) for field, kind in RAW.types.items()
-    )
+def clean_and_filter(records: DataFrame, filters: DataFrame, on: str) -> DataFrame:
+    """Clean the records of several loads, and apply `filter_equal` with each load's own arguments.
+
+    `filters` has one row per value of `on`, with its `filter_column` and `filter_value`. Records without such a row
+    are left out, and an unknown field keeps nothing.
+    """
+
+    def text_of(field: Column, values: dict[str, Column]) -> Column:
+        return F.coalesce(*(F.when(field == name, value.cast("string")) for name, value in values.items()))
+
+    field, value = F.col("_field"), F.col("filter_value")
+    wanted = text_of(field, {name: parse_as(value, kind) for name, kind in RAW.types.items()})
+    found = text_of(field, {name: F.col(name) for name in SALE_FIELDS})
+    named = filters.withColumn("_field", F.when(value != "", F.lower(non_empty(F.col("filter_column")))))
+    sales = clean_records(records.join(named.select(on, field, wanted.alias("_wanted")), on))
+    return sales.where(field.isNull() | (found == F.col("_wanted"))).drop("_field", "_wanted")

@@ -9,6 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import fits_broadcast
+from tallyhouse.sources.scratch import materialize_and_measure
+
+_BITMAP_BYTES = 16
+
 
 def summarize_keys(rows: DataFrame, key: str) -> DataFrame:
     """One row: `row_count`, `null_keys`, the `repeats` beyond the first row of each key, and the range of the keys.
@@ -33,11 +38,46 @@ def shared_keys(stored: DataFrame, batch: DataFrame, key: str, *by: Column | str
         .join(offered, "word")
         .where("bits & offered != 0")
         .withColumn(key, F.expr(f"explode(transform({shared_bits}, bit -> shiftleft(word, 6) + bit))"))
-        .drop("word", "bits", "rows", "offered")
+        .drop("word", "bits", "odd_bits", "rows", "offered")
     )
 
 
+def split_off_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Divide the rows, without shuffling them, into those that certainly have their key to themselves and the rest.
+
+    The rest holds every row with a repeated or null key, so only it has to be searched for copies. It also holds a
+    few neighbours of those, or all rows if the repeated keys are too many to broadcast.
+    """
+    # If the keys with an even number of rows account for the whole surplus of a word, no other key in it repeats.
+    suspects = "if(rows = bit_count(bits) + bit_count(bits ^ odd_bits), bits ^ odd_bits, bits)"
+    crowded, found = materialize_and_measure(
+        _bitmaps(rows, key)
+        .where("word IS NULL OR rows > bit_count(bits)")
+        .selectExpr("word AS _word", f"{suspects} AS _suspects"),
+        words=F.count("*"),
+    )
+    nothing = rows.where(F.lit(False))
+    if not found["words"]:
+        return rows, nothing
+    if not fits_broadcast(rows.sparkSession, found["words"] * _BITMAP_BYTES):
+        return nothing, rows
+    marked = rows.join(F.broadcast(crowded), F.expr(f"_word = {_word_sql(key)}"), "left")
+    is_alone = F.expr(f"`{key}` IS NOT NULL AND coalesce(_suspects, 0) & {_bit_sql(key)} = 0")
+    return marked.where(is_alone).select(*rows.columns), marked.where(~is_alone).select(*rows.columns)
+
+
+def _word_sql(key: str) -> str:
+    return f"shiftright(bigint(`{key}`), 6)"
+
+
+def _bit_sql(key: str) -> str:
+    return f"shiftleft(1L, int(`{key}` & 63))"
+
+
 def _bitmaps(rows: DataFrame, key: str, *by: Column | str) -> DataFrame:
-    return rows.groupBy(*by, F.expr(f"shiftright(bigint(`{key}`), 6) AS word")).agg(
-        F.expr(f"bit_or(shiftleft(1L, int(`{key}` & 63))) AS bits"), F.expr("count(*) AS rows")
+    """Per `word` its number of `rows`, the `bits` of its keys, and the `odd_bits` of those with an odd count."""
+    return rows.groupBy(*by, F.expr(f"{_word_sql(key)} AS word")).agg(
+        F.expr(f"bit_or({_bit_sql(key)}) AS bits"),
+        F.expr(f"bit_xor({_bit_sql(key)}) AS odd_bits"),
+        F.expr("count(*) AS rows"),
     )

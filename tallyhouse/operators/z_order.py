@@ -10,34 +10,40 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import constant_array
 
 
-def sample_values(rows: DataFrame, columns: Sequence[Column], size: int, row_count: int) -> list[list]:
+def sample_values(rows: DataFrame, columns: Sequence[Column | str], size: int, row_count: int) -> list[list]:
     """For each column the sorted non-null values of about `size` random rows, and never of more than twice that."""
     fraction = min(1.0, size / max(row_count, 1))
     sample = rows.select(*columns).sample(fraction, seed=1).orderBy(F.rand(2)).take(2 * size)
     return [sorted(row[at] for row in sample if row[at] is not None) for at in range(len(columns))]
 
 
-def with_z_order(rows: DataFrame, columns: Sequence[Column], name: str, row_count: int, bits: int = 10) -> DataFrame:
+def with_z_order(rows: DataFrame, columns: Sequence[Column], name: str, row_count: int, bits: int) -> DataFrame:
     """Add the position of each row on a Z curve through the ranks of integer, date or text `columns`.
 
-    Ranks rather than values are interleaved, so sparse ids and skewed columns divide as evenly as dense ones.
+    Ranks rather than values are interleaved, so sparse ids and skewed columns divide as evenly as dense ones. The
+    rank of a value comes from a binary search among `2 ** bits` quantiles of its column, and each halving gives the
+    next bit of the position.
     """
-    samples = sample_values(rows, columns, 4 << bits, row_count)
-    kinds = [field.dataType.simpleString() for field in rows.select(*columns).schema]
+    values = {f"_value_{at}": column for at, column in enumerate(columns)}
+    ranks = [f"_rank_{at}" for at in range(len(columns))]
+    rows = rows.withColumns(values | dict.fromkeys(ranks, F.lit(0)))
+    quantiles = [
+        constant_array(_evenly_spaced(sample, 1 << bits), rows.schema[value].dataType.simpleString())
+        for value, sample in zip(values, sample_values(rows, list(values), 16 << bits, row_count))
+    ]
+    for bit in reversed(range(bits)):
+        halved = {}
+        for value, rank, bounds in zip(values, ranks, quantiles):
+            middle = F.col(rank).bitwiseOR(1 << bit)
+            halved[rank] = F.when(F.col(value) >= F.get(bounds, middle), middle).otherwise(F.col(rank))
+        rows = rows.withColumns(halved)
     spread_out = constant_array([_spread_bits(rank, len(columns)) for rank in range(1 << bits)], "bigint")
-    position = F.lit(0)
-    for column, values, kind in zip(columns, samples, kinds):
-        position = position * 2 + (spread_out[_rank(column, values, kind, bits)] if values else 0)
-    return rows.withColumn(name, position)
-
-
-def _rank(column: Column, sample: list, kind: str, bits: int) -> Column:
-    """A binary search among the quantiles of the sample. As a loop it stays small enough for the JVM to compile."""
-    quantiles = constant_array([sample[len(sample) * rank >> bits] for rank in range(1 << bits)], kind)
-    steps = constant_array([1 << bit for bit in reversed(range(bits))], "int")
-    return F.aggregate(
-        steps, F.lit(0), lambda rank, step: F.when(column >= quantiles[rank + step], rank + step).otherwise(rank)
-    )
+    position = sum(F.shiftleft(F.get(spread_out, rank), at) for at, rank in enumerate(reversed(ranks)))
+    return rows.withColumn(name, position).drop(*values, *ranks)
+
+
+def _evenly_spaced(values: list, count: int) -> list:
+    return [values[len(values) * at // count] for at in range(count)] if values else []
 
 
 def _spread_bits(number: int, stride: int) -> int:

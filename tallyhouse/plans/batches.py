@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +11,9 @@ from tallyhouse.operators.incremental import latest_per_key
 from tallyhouse.operators.ordering import running_totals
 from tallyhouse.plans.upserts import hold_batch, sales_past_mark, stored_keys, swap_rows, upsert_table
 from tallyhouse.session import run_together
+from tallyhouse.sources.parquet_files import AS_GROUPED
 from tallyhouse.sources.scratch import materialize, scratch_scope
-from tallyhouse.sources.warehouse import AS_GROUPED, Warehouse
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tables import ARRIVALS, BOOLEAN, FACT, INT, LONG, RAW, STAGING, Table
 
 HELD_BATCHES = ARRIVALS.extended("held_batches")
@@ -32,7 +31,7 @@ BATCH_AUDIT = Table(
 
 # Progress marks: the last batch that reached staging, and the months in which the fact has yet to follow it.
 LAST_STAGED_BATCH = "last_staged_batch"
-FACT_MONTHS_DUE = "fact_months_due"
+FACT_MONTHS_DUE = "fact_months_due after batch {}"
 
 
 def audit_and_publish(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
@@ -58,37 +57,38 @@ def audit_and_publish(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
         return draft.publish().read(BATCH_AUDIT)
 
 
-def run_batches(
-    warehouse: Warehouse, arrivals: DataFrame, should_stop: Callable[[int, Table], bool] = lambda batch, table: False
-) -> None:
+def run_batches(warehouse: Warehouse, arrivals: DataFrame, stop_after_staging: int | None = None) -> None:
     """Run each batch that has not run yet, in order, as an incremental update of staging and then of the fact.
 
     Every table write is published together with the progress it makes, so after a stop or a crash at any point the
-    job goes on from the warehouse alone. It asks `should_stop` after each write, naming the batch and the table.
+    job goes on from the warehouse alone. `stop_after_staging` names a batch at which to halt before the fact gets it.
     """
-    _let_fact_follow(warehouse)
     done = warehouse.release().progress.get(LAST_STAGED_BATCH)
     due = arrivals if done is None else arrivals.where(F.col("batch_no") > done)
     for batch in sorted(number for (number,) in due.select("batch_no").distinct().collect()):
         _stage_batch(warehouse, batch, arrivals.where(F.col("batch_no") == batch))
-        if should_stop(batch, STAGING):
-            return
-        _let_fact_follow(warehouse)
-        if should_stop(batch, FACT):
+        if batch == stop_after_staging:
             return
+    _let_fact_follow(warehouse)
 
 
 def _stage_batch(warehouse: Warehouse, batch: int, rows: DataFrame) -> None:
+    """The fact takes the batch before while this one is written, and is published first."""
     with warehouse.draft() as draft, scratch_scope(warehouse.spark):
-        upsert_table(draft, STAGING, sales_past_mark(draft, rows))
-        draft.progress |= {LAST_STAGED_BATCH: batch, FACT_MONTHS_DUE: sorted(draft.changed_months(STAGING))}
+        run_together(
+            warehouse.spark,
+            lambda: _let_fact_follow(warehouse),
+            lambda: upsert_table(draft, STAGING, sales_past_mark(draft, rows)),
+        )
+        draft.progress[LAST_STAGED_BATCH] = batch
+        draft.progress[FACT_MONTHS_DUE.format(batch)] = sorted(draft.changed_months(STAGING))
         draft.publish()
 
 
 def _let_fact_follow(warehouse: Warehouse) -> None:
     """Copy the changed months from staging. Taking the batch again would lose it, since the mark has moved on."""
     with warehouse.draft() as draft:
-        if months := draft.progress.pop(FACT_MONTHS_DUE, None):
+        if months := draft.progress.pop(FACT_MONTHS_DUE.format(draft.progress.get(LAST_STAGED_BATCH)), None):
             draft.replace_months(FACT, draft.read(STAGING, months), months, AS_GROUPED)
         draft.publish()
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import constant_array
 from tallyhouse.functions.sales import day
+from tallyhouse.functions.time import month_number
 from tallyhouse.operators.z_order import sample_values, with_z_order
-from tallyhouse.sources.warehouse import Draft, Layout, Release, month_number, month_of_row
+from tallyhouse.sources.parquet_files import Layout, month_of_row
+from tallyhouse.sources.warehouse import Draft, Release
 from tallyhouse.tables import DATE, FACT, MONTHLY, RAW, Table
 
 # The columns by which each table is searched.
@@ -23,6 +25,8 @@ LOOKUP_COLUMNS = {
 ROWS_PER_FILE = 4_000_000
 ROWS_PER_PAGE = 1_000
 
+_MOST_BITS_PER_COLUMN = 9
+
 
 def read_days(release: Release, table: Table, date_column: str, first: date, last: date) -> DataFrame:
     """The rows dated from `first` through `last`. Months outside that span are not opened."""
@@ -44,43 +48,48 @@ def cluster_table(
     months: Iterable[int] | None = None,
     rows_per_file: int = ROWS_PER_FILE,
     rows_per_page: int = ROWS_PER_PAGE,
+    source: DataFrame | None = None,
 ) -> None:
     """Rewrite a table, or some months, into few files that are Z-ordered by its lookup columns.
 
     Parquet records the range of each column per row group and page, and Spark skips those that cannot match a
-    filter. The rewrite also compacts the small files that appends leave behind.
+    filter. The rewrite also compacts the small files that appends leave behind. The rows of a `source` take the
+    place of the stored ones, which lays a table out as it is first loaded.
     """
     months = draft.months(table) if months is None else list(months)
-    rows = draft.read(table, months)
-    row_count = rows.count()
+    rows = draft.read(table, months) if source is None else source.select(*table.columns)
+    row_count, month_count = rows.agg(F.count("*"), F.size(F.collect_set(month_of_row(table)))).first()
     # The folder fixes the month, so all that a date has left to cluster is its day.
     columns = [F.dayofmonth(name) if table.types[name] == DATE else F.col(name) for name in LOOKUP_COLUMNS[table]]
-    tasks = max(row_count // rows_per_file + 1, min(len(months), draft.spark.sparkContext.defaultParallelism))
-    # The hash lets a boundary fall inside a run of rows that share a position.
-    ranged = with_z_order(rows, columns, "_z", row_count).repartitionByRange(
-        tasks, month_of_row(table), "_z", F.xxhash64(*table.columns)
+    tasks = max(row_count // rows_per_file + 1, min(month_count, draft.spark.sparkContext.defaultParallelism))
+    # The curve need only be somewhat finer than the pages that it is cut into.
+    bits = min((row_count // rows_per_page).bit_length() // len(columns) + 2, _MOST_BITS_PER_COLUMN)
+    # The last column lets a boundary fall inside a run of rows that share a position.
+    ranged = with_z_order(rows, columns, "_z", row_count, bits).repartitionByRange(
+        tasks, month_of_row(table), "_z", table.key or F.xxhash64(*table.columns)
     )
     small_pages = {"parquet.page.row.count.limit": str(rows_per_page)}
     draft.replace_months(table, ranged, months, Layout(shuffle=False, sort_by=("_z",), parquet_options=small_pages))
 
 
-def typical_lookups(release: Release, table: Table, count: int = 200) -> dict[str, list]:
-    """Values to search each lookup column for: those of about `count` random rows."""
-    names, rows = LOOKUP_COLUMNS[table], release.read(table)
-    return dict(zip(names, sample_values(rows, [F.col(name) for name in names], count, rows.count())))
+def typical_lookups(rows: DataFrame, table: Table, count: int = 200) -> dict[str, list]:
+    """Values to search each lookup column of a table for: those of about `count` of its rows, at random."""
+    names = LOOKUP_COLUMNS[table]
+    return dict(zip(names, sample_values(rows, names, count, rows.count())))
 
 
 def lookup_costs(
-    release: Release, table: Table, sought: dict[str, list] | None = None, rows_per_page: int = ROWS_PER_PAGE
+    rows: DataFrame, table: Table, sought: dict[str, list] | None = None, rows_per_page: int = ROWS_PER_PAGE
 ) -> DataFrame:
-    """How well a table's layout serves lookups: per `lookup_column` its `files`, `row_count` and `share_read`.
+    """How well the files behind `rows` serve lookups: per `lookup_column` its `files`, `row_count` and `share_read`.
 
     `share_read` is the share of all rows that lie in pages whose range includes a value, averaged over the values
     `sought`, by default `typical_lookups`. It is null for a column without values.
     """
-    sought = sought or typical_lookups(release, table)
-    names, rows = list(sought), release.read(table)
-    pages = rows.groupBy(F.col("_metadata.file_path"), F.expr(f"_metadata.row_index div {rows_per_page}")).agg(
+    sought = sought or typical_lookups(rows, table)
+    names = list(sought)
+    file = F.xxhash64("_metadata.file_path").alias("file")
+    pages = rows.groupBy(file, F.expr(f"_metadata.row_index div {rows_per_page}")).agg(
         F.count("*").alias("rows"), *(F.array(F.min(name), F.max(name)).alias(name) for name in names)
     )
 
@@ -91,7 +100,7 @@ def lookup_costs(
         return F.struct(F.lit(name).alias("lookup_column"), share.alias("share_read"))
 
     summary = pages.agg(
-        F.count_distinct("file_path").alias("files"),
+        F.count_distinct("file").alias("files"),
         F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
         F.array(*map(cost, names)).alias("costs"),
     )

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.time import month_number
 from tallyhouse.models.staging import stage_latest
 from tallyhouse.operators.incremental import after_mark
 from tallyhouse.operators.joins import fits_broadcast
 from tallyhouse.operators.keys import shared_keys
+from tallyhouse.sources.parquet_files import AS_GROUPED, NO_MONTH, YEAR_MONTH, group_by_month, month_of_row
 from tallyhouse.sources.scratch import materialize_and_measure
-from tallyhouse.sources.warehouse import AS_GROUPED, YEAR_MONTH, Draft, Release, group_by_month, month_of_row
-from tallyhouse.tables import STAGING, Table
+from tallyhouse.sources.warehouse import Draft, Release
+from tallyhouse.tables import RAW, STAGING, Table
 
 _KEY_BYTES = 8
 
@@ -53,14 +55,19 @@ def high_water_mark(release: Release, table: Table = STAGING, date_column: str =
 
 
 def sales_past_mark(
-    release: Release, source: DataFrame, lookback_days: int = 0, version: str | None = "arrival_id"
+    release: Release, source: DataFrame | None, lookback_days: int = 0, version: str | None = "arrival_id"
 ) -> Batch:
     """The staged rows that an incremental run takes from `source`: those dated after the latest staged sale.
 
     Rows for earlier days are ignored unless `lookback_days` reaches them. Of several rows of one sale the greatest
-    by `version` counts; pass None for a source that has one row per sale.
+    by `version` counts; pass None for a source that has one row per sale. A source of None stands for the stored
+    raw table, whose earlier months are then not opened.
     """
-    recent = after_mark(source, "date", high_water_mark(release), lookback_days)
+    mark = high_water_mark(release)
+    if source is None:
+        first_month = month_number(mark - min(timedelta(lookback_days), mark - date.min)) if mark else NO_MONTH
+        source = release.read(RAW, [month for month in release.months(RAW) if month >= first_month])
+    recent = after_mark(source, "date", mark, lookback_days)
     return hold_batch(STAGING, stage_latest(recent, version).select(*STAGING.columns))
 
 

@@ -1,6 +1,27 @@
 """Every job of the library, ready to run on a folder of Parquet tables.
 
 A query takes `(spark, data_dir)` and returns a DataFrame. Those that write tables do so in a new warehouse in
-scratch space and leave `data_dir` alone. Where SQL can state a result, the DuckDB statement stands below the query
-and the tests compare the two.
+scratch space and leave `data_dir` alone. Where SQL can state a result, the statement lies in `sql/` and the tests
+compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.queries import audits, builds, estimates, loads, records, reports, star, streams, updates
+
+MODULES = (builds, records, loads, star, updates, audits, reports, estimates, streams)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the query modules, by name."""
+    return {
+        name: function
+        for module in MODULES
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -11,11 +11,9 @@ from tallyhouse.models.dimensions import product_versions, retailer_dimension
 from tallyhouse.models.suite import KNOWN_CHANNEL, REQUIRED_SALE_FIELDS
 from tallyhouse.operators.checks import Unique, missing_values
 from tallyhouse.operators.joins import union_all
-from tallyhouse.queries import sql
 from tallyhouse.queries.inputs import by_dimension, staged_sales
-from tallyhouse.queries.star import MONTHLY_SALES_SQL
 from tallyhouse.sources.datasets import read_table
-from tallyhouse.tables import ARRIVALS, RAW, SALE_FIELDS, STORED_PRODUCTS, STORED_RETAILERS
+from tallyhouse.tables import ARRIVALS, RAW, STORED_PRODUCTS, STORED_RETAILERS
 
 _KEYS = {ARRIVALS: "saleid", STORED_PRODUCTS: "product_id", STORED_RETAILERS: "retailer_id"}
 _ATTRIBUTES = {"product": ("productname", "brand", "category"), "retailer": ("retailername", "channel", "location")}
@@ -31,46 +29,23 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-REPEATED_KEYS_SQL = " UNION ALL ".join(
-    f"""SELECT '{table.name}' AS table_name, {key} AS key_value, count(*) AS occurrences
-        FROM {table.name} GROUP BY {key} HAVING count({key}) > 1"""
-    for table, key in _KEYS.items()
-)
-
-
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arrival and required field that is null in it."""
     missing = missing_values(read_table(spark, data_dir, ARRIVALS), REQUIRED_SALE_FIELDS, ["arrival_id", "saleid"])
     return missing.select("arrival_id", "column_name", F.col("saleid").alias("sale_id"))
 
 
-MISSING_VALUES_SQL = " UNION ".join(
-    f"SELECT arrival_id, '{name}' AS column_name, saleid AS sale_id FROM sales_arrivals WHERE {name} IS NULL"
-    for name in ("saleid", "productid", "productname", "quantity", "price", "date")
-)
-
-
 def check_offline_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores that sell without a location."""
     return quality.stores_without_location(staged_sales(spark, data_dir))
 
 
-UNLOCATED_STORES_SQL = """
-    SELECT retailerid AS retailer_id, retailername AS retailer_name, count(*) AS sales_count
-    FROM sales_raw WHERE channel = 'Offline' AND coalesce(location, 'None') = 'None' GROUP BY ALL"""
-
-
 def check_allowed_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channels in the retailer dimension that do not exist."""
     offending = KNOWN_CHANNEL.violations(retailer_dimension(staged_sales(spark, data_dir)))
     return offending.withColumnRenamed("occurrences", "dimension_rows")
 
 
-UNKNOWN_CHANNELS_SQL = f"""
-    SELECT channel, count(*) AS dimension_rows FROM {sql.retailer_dimension("sales_raw")}
-    WHERE (channel IN ('Online', 'Offline')) IS NOT TRUE GROUP BY channel"""
-
-
 def check_orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids in the sales that the stored dimensions lack, with the revenue that reports lose."""
     sales = staged_sales(spark, data_dir)
@@ -80,14 +55,6 @@ def check_orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-ORPHAN_SALES_SQL = " UNION ALL ".join(
-    f"""SELECT '{name}' AS dimension, {name}id AS member_id, count(*) AS sales_count,
-               coalesce(sum({sql.TOTAL}) FILTER ({sql.EARNS}), 0) AS lost_revenue
-        FROM sales_raw ANTI JOIN stored_{name}s ON {name}id = {name}_id GROUP BY {name}id"""
-    for name in _ATTRIBUTES
-)
-
-
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product and retailer ids with several values of an attribute, and the value that prevails."""
     raw = read_table(spark, data_dir, RAW)
@@ -98,51 +65,25 @@ def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_VALUE_COUNTS = " UNION ALL ".join(
-    f"SELECT '{name}', {name}id, '{column}', {column}, count(*) FROM reported WHERE {name}id IS NOT NULL GROUP BY ALL"
-    for name, columns in _ATTRIBUTES.items()
-    for column in columns
-)
-ATTRIBUTE_CONFLICTS_SQL = f"""
-    WITH reported AS (SELECT * REPLACE (nullif(channel, 'None') AS channel, nullif(location, 'None') AS location)
-                      FROM sales_raw),
-         counted(dimension, member_id, attribute, value, sales) AS ({_VALUE_COUNTS})
-    SELECT dimension, member_id, attribute, count(*) AS value_count,
-           first(value ORDER BY sales DESC, value NULLS LAST) AS top_value,
-           (sum(sales) - max(sales))::BIGINT AS other_sales
-    FROM counted GROUP BY ALL HAVING count(*) > 1"""
-
-
 def monthly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each month's revenue in the fact differs from that in the monthly table."""
     sales = staged_sales(spark, data_dir)
     return quality.reconcile_revenue(sales, product_versions(sales), retailer_dimension(sales))
 
 
-RECONCILIATION_SQL = f"""
-    WITH fact AS (
-        SELECT {sql.YEAR_MONTH}, coalesce(sum({sql.TOTAL}), 0) AS fact_revenue,
-               coalesce(sum({sql.TOTAL}) FILTER (NOT ({sql.EARNS})), 0) AS filtered_revenue,
-               coalesce(sum({sql.TOTAL}) FILTER ({sql.EARNS} AND (productid IS NULL OR retailerid IS NULL)), 0)
-                   AS unmatched_revenue
-        FROM sales_raw GROUP BY ALL),
-    reported AS (SELECT year, month, sum(total_revenue) AS revenue FROM ({MONTHLY_SALES_SQL}) GROUP BY ALL)
-    SELECT fact.*, coalesce(revenue, 0) - fact_revenue + filtered_revenue + unmatched_revenue AS overcounted_revenue,
-           coalesce(revenue, 0) AS reported_revenue
-    FROM fact LEFT JOIN reported USING (year, month)"""
-
-
 def retailer_reporting_gaps(spark: SparkSession, data_dir: str, min_days: int = 14) -> DataFrame:
     """Long runs of days on which a retailer reported nothing."""
     return quality.reporting_gaps(staged_sales(spark, data_dir), min_days)
 
 
-REPORTING_GAPS_SQL = f"""
-    SELECT retailer_id, date + 1 AS gap_start, gap_end, (gap_end - date)::INT AS gap_days, resumed IS NULL AS is_open
-    FROM (SELECT retailerid AS retailer_id, date, lead(date) OVER (PARTITION BY retailerid ORDER BY date) AS resumed,
-                 coalesce(resumed - 1, (SELECT max(date) FROM sales_raw)) AS gap_end
-          FROM (SELECT DISTINCT retailerid, date FROM sales_raw WHERE retailerid <> 0 AND {sql.DATED}))
-    WHERE gap_end - date >= 14"""
+def daily_load_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's number of sales against the usual one for its weekday, to spot missed and doubled loads."""
+    return quality.daily_volumes(staged_sales(spark, data_dir))
+
+
+def look_alike_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of sales that differ only in their id, with the revenue that counts twice if they are one sale."""
+    return quality.look_alike_sales(staged_sales(spark, data_dir))
 
 
 def price_outliers(spark: SparkSession, data_dir: str, factor: int = 10) -> DataFrame:
@@ -150,70 +91,21 @@ def price_outliers(spark: SparkSession, data_dir: str, factor: int = 10) -> Data
     return prices.outlying_prices(staged_sales(spark, data_dir), factor)
 
 
-PRICE_OUTLIERS_SQL = """
-    WITH priced AS (SELECT saleid AS sale_id, productid AS product_id, price FROM sales_raw
-                    WHERE price > 0 AND productid <> 0),
-         medians AS (SELECT product_id, list(price ORDER BY price)[(count(*) + 1) // 2] AS median_price
-                     FROM priced GROUP BY product_id)
-    SELECT sale_id, product_id, price, median_price, if(price > median_price, 'high', 'low') AS direction
-    FROM priced JOIN medians USING (product_id)
-    WHERE price >= median_price::DECIMAL(38,4) * 10 OR price::DECIMAL(38,4) * 10 <= median_price"""
-
-
 def repair_defaulted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales without a price, each with the last known price of its product."""
     return prices.repaired_prices(staged_sales(spark, data_dir))
 
 
-REPAIRED_PRICES_SQL = f"""
-    SELECT s.saleid AS sale_id, s.productid AS product_id, d.saleid AS donor_sale_id, d.price AS repaired_price,
-           d.price::DECIMAL(38,4) * s.quantity AS repaired_total
-    FROM (FROM sales_raw WHERE coalesce(price, 0) = 0) s
-    ASOF LEFT JOIN (FROM sales_raw WHERE price > 0 AND productid <> 0 AND {sql.DATED}
-                    QUALIFY saleid = max(saleid) OVER (PARTITION BY productid, date)) d
-        ON s.productid = d.productid AND nullif(s.date, DATE '1970-01-01') >= d.date"""
-
-
 def sales_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each arrival changes in its sale."""
     return changes.change_log(read_table(spark, data_dir, ARRIVALS), read_table(spark, data_dir, RAW))
 
 
-_DIFFERENCES = ", ".join(f"if({name} IS DISTINCT FROM lag({name}) OVER sale, '{name}', NULL)" for name in SALE_FIELDS)
-CHANGE_LOG_SQL = f"""
-    SELECT arrival_id, saleid AS sale_id,
-           CASE WHEN is_first THEN 'insert' WHEN differences = '' THEN 'unchanged' ELSE 'update' END AS action,
-           if(is_first, '', differences) AS changed_columns, revenue_change
-    FROM (SELECT *, row_number() OVER sale = 1 AS is_first, concat_ws(',', {_DIFFERENCES}) AS differences,
-                 coalesce({sql.TOTAL}, 0) - coalesce(lag({sql.TOTAL}) OVER sale, 0) AS revenue_change
-          FROM (SELECT arrival_id, {sql.FIELDS} FROM {sql.ARRIVALS} UNION ALL SELECT NULL, * FROM sales_raw)
-          WINDOW sale AS (PARTITION BY saleid ORDER BY arrival_id NULLS FIRST))
-    WHERE arrival_id IS NOT NULL"""
-
-
 def incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the sales that the high-water mark misses or leaves outdated."""
     return changes.high_water_mark_drift(read_table(spark, data_dir, ARRIVALS), read_table(spark, data_dir, RAW))
 
 
-DRIFT_SQL = f"""
-    SELECT year(c.date)::INT AS year, month(c.date)::INT AS month, count(*) AS sales_count,
-           count(*) FILTER (i.saleid IS NULL) AS missing_sales,
-           count(i.saleid) FILTER (NOT ({sql.same("c", "i", sql.FIELDS)})) AS stale_sales,
-           sum(coalesce(c.price::DECIMAL(38,4) * c.quantity, 0) - coalesce(i.price::DECIMAL(38,4) * i.quantity, 0))
-               AS revenue_gap
-    FROM {sql.upserted(sql.latest("sales_arrivals"))} c
-    LEFT JOIN {sql.upserted(sql.past_mark())} i ON c.saleid = i.saleid
-    GROUP BY ALL"""
-
-
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days after their sale the arrivals come."""
     return changes.arrival_lags(read_table(spark, data_dir, ARRIVALS))
-
-
-ARRIVAL_LAGS_SQL = f"""
-    SELECT lag_days, count(*) AS arrivals,
-           sum(count(*)) OVER (ORDER BY lag_days) / sum(count(*)) OVER () AS cumulative_share
-    FROM (SELECT (loaded_at::DATE - date)::INT AS lag_days FROM {sql.ARRIVALS} WHERE {sql.DATED})
-    GROUP BY lag_days"""

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.analytics import demand, estimates, prices, products, retailers
 from tallyhouse.analytics.price_index import fixed_mix_price_index
 from tallyhouse.queries.inputs import staged_arrivals, staged_sales, written
-from tallyhouse.queries.sql import DATED, EARNS
 from tallyhouse.sources.datasets import read_table
 from tallyhouse.tables import RAW
 
@@ -33,13 +32,6 @@ def approx_heavy_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.heavy_hitters(read_table(spark, data_dir, RAW), {"product": "productid", "retailer": "retailerid"})
 
 
-HEAVY_SELLERS_SQL = " UNION ALL ".join(
-    f"""SELECT '{name}' AS dimension, {name}id AS member_id, count(*) AS sales_estimate
-        FROM sales_raw GROUP BY {name}id HAVING count({name}id) * 100 >= (SELECT count(*) FROM sales_raw)"""
-    for name in ("product", "retailer")
-)
-
-
 def monthly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly price index that does not move with the mix of products sold."""
     return fixed_mix_price_index(staged_sales(spark, data_dir))
@@ -50,32 +42,11 @@ def demand_rate_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.smoothed_demand(staged_sales(spark, data_dir))
 
 
-SMOOTHED_DEMAND_SQL = f"""
-    SELECT product_id, count(*) AS demand_days,
-           list_reduce(list(size ORDER BY date), lambda level, x: 0.9 * level + 0.1 * x) AS smoothed_size,
-           list_reduce(list(gap ORDER BY date) FILTER (gap IS NOT NULL), lambda level, x: 0.9 * level + 0.1 * x)
-               AS smoothed_interval,
-           smoothed_size / smoothed_interval AS daily_rate
-    FROM (SELECT productid AS product_id, date, sum(quantity)::DOUBLE AS size,
-                 (date - lag(date) OVER (PARTITION BY productid ORDER BY date))::DOUBLE AS gap
-          FROM sales_raw WHERE {EARNS} AND {DATED} AND productid <> 0 GROUP BY productid, date)
-    GROUP BY product_id"""
-
-
 def category_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly the quantity sold responds to price in each category."""
     return prices.price_elasticity(staged_sales(spark, data_dir))
 
 
-ELASTICITY_SQL = f"""
-    SELECT category, count(*) AS sales_count, count(DISTINCT productid) AS product_count,
-           if(bool_or(varies), sum(x * y) / sum(x * x), NULL) AS elasticity
-    FROM (SELECT category, productid, price > min(price) OVER product AS varies,
-                 ln(price) - avg(ln(price)) OVER product AS x, ln(quantity) - avg(ln(quantity)) OVER product AS y
-          FROM sales_raw WHERE {EARNS} AND productid <> 0 WINDOW product AS (PARTITION BY category, productid))
-    GROUP BY category"""
-
-
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast of daily units per category for the last four weeks, made from the sales before them."""
     return demand.forecast_demand(staged_sales(spark, data_dir))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,8 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.session import run_together
 from tallyhouse.sources.datasets import read_table
 from tallyhouse.sources.line_archive import restore_files
-from tallyhouse.sources.scratch import scratch_path
+from tallyhouse.sources.parquet_files import BY_MONTH, Layout, layout_for_copy
+from tallyhouse.sources.scratch import runs_on_one_machine, scratch_path
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tables import (
     ARRIVALS,
@@ -33,18 +36,23 @@ from tallyhouse.tables import (
 FULL_LOAD_DATE = date(2024, 1, 1)
 INCREMENTAL_LOAD_DATE = date(2024, 3, 11)
 
+JDBC_URL_SETTING = "spark.tallyhouse.jdbc.url"
+
 _STORED = {BRANDS: STORED_BRANDS, CATEGORIES: STORED_CATEGORIES, PRODUCTS: STORED_PRODUCTS, RETAILERS: STORED_RETAILERS}
 
 
 def staged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table under warehouse names."""
     return stage_sales(read_table(spark, data_dir, RAW))
 
 
 def staged_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The arrivals under warehouse names, each with its `arrival_id`."""
     return stage_sales(read_table(spark, data_dir, ARRIVALS), "arrival_id")
 
 
 def stored_dimensions(spark: SparkSession, data_dir: str, *dimensions: Table) -> dict[Table, DataFrame]:
+    """Some of the dimensions as earlier runs left them."""
     return {table: read_table(spark, data_dir, _STORED[table]) for table in dimensions}
 
 
@@ -55,18 +63,44 @@ def export_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def scratch_warehouse(spark: SparkSession, contents: dict[Table, DataFrame] | None = None) -> Warehouse:
-    """A new warehouse in scratch space that holds the given tables."""
+def scratch_warehouse(
+    spark: SparkSession, contents: dict[Table, DataFrame] | None = None, copies: dict[Table, DataFrame] | None = None
+) -> Warehouse:
+    """A new warehouse in scratch space that holds the given tables. `copies` are sales read straight from files."""
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
     draft = warehouse.draft()
-    run_together(spark, *(partial(draft.replace, table, rows) for table, rows in (contents or {}).items()))
+
+    def copy(table: Table, sales: DataFrame) -> None:
+        draft.replace(table, sales, layout_for_copy(table, sales))
+
+    run_together(
+        spark,
+        *(partial(copy, table, sales) for table, sales in (copies or {}).items()),
+        *(partial(draft.replace, table, rows) for table, rows in (contents or {}).items()),
+    )
     draft.publish()
     return warehouse
 
 
-def written(table: Table, rows: DataFrame) -> DataFrame:
+def warehouse_with_raw(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A scratch warehouse whose raw table is a copy of the given one."""
+    return scratch_warehouse(spark, copies={RAW: read_table(spark, data_dir, RAW)})
+
+
+def written(table: Table, rows: DataFrame, layout: Layout = BY_MONTH) -> DataFrame:
     """Write `rows` as a table of a scratch warehouse, and read that."""
-    return scratch_warehouse(rows.sparkSession, {table: rows}).read(table)
+    draft = scratch_warehouse(rows.sparkSession).draft()
+    draft.replace(table, rows, layout)
+    return draft.publish().read(table)
+
+
+def embedded_database_url(spark: SparkSession) -> str:
+    """The URL of a new Derby database in scratch space, with its log beside it. Only this process can open it."""
+    if not runs_on_one_machine(spark):
+        raise ValueError(f"set {JDBC_URL_SETTING} to a database that all executors can reach")
+    folder = Path(urlparse(scratch_path(spark, "database")).path)
+    spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", str(folder.parent / "derby.log"))
+    return f"jdbc:derby:{folder};create=true"
 
 
 def by_dimension(**results: DataFrame) -> DataFrame:

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import products, revenue
 from tallyhouse.models.dimensions import PRODUCT_ATTRIBUTES
-from tallyhouse.queries import sql
 from tallyhouse.queries.inputs import staged_arrivals, staged_sales
-from tallyhouse.queries.sql import DATED, EARNS, TOTAL, YEAR_MONTH
 
 
 def monthly_sales_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,13 +14,9 @@ def monthly_sales_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monthly_sales_by_latest_names(staged_sales(spark, data_dir))
 
 
-def _latest_sale(key: str) -> str:
-    return f"(FROM sales_raw QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY date DESC, saleid DESC) = 1)"
-
-
-RESOLVED_MONTHLY_SALES_SQL = f"""
-    WITH products AS (SELECT productid AS product_id, productname AS product_name FROM {_latest_sale("productid")})
-    SELECT * FROM {sql.monthly("sales_raw", "products", sql.retailer_dimension(_latest_sale("retailerid")))}"""
+def monthly_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's monthly revenue after returns, which the monthly table leaves out."""
+    return revenue.net_revenue(staged_sales(spark, data_dir))
 
 
 def category_channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,123 +24,41 @@ def category_channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.category_channel_cube(staged_sales(spark, data_dir))
 
 
-CATEGORY_CHANNEL_CUBE_SQL = f"""
-    SELECT year, month, category, channel, grouping(category) = 1 AS all_categories,
-           grouping(channel) = 1 AS all_channels, count(*) AS sales_count, sum(quantity)::BIGINT AS total_quantity,
-           sum({TOTAL}) AS total_revenue, count(DISTINCT productid) AS product_count
-    FROM (SELECT * REPLACE (nullif(channel, 'None') AS channel), {YEAR_MONTH} FROM sales_raw WHERE {EARNS})
-    GROUP BY year, month, CUBE (category, channel)"""
-
-
 def top_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling product names of each category and month."""
     return revenue.top_products(staged_sales(spark, data_dir))
 
 
-TOP_PRODUCTS_SQL = f"""
-    SELECT year, month, category,
-           row_number() OVER (shelf ORDER BY total_revenue DESC, product_name NULLS LAST)::INT AS position,
-           product_name, total_revenue, total_revenue::DOUBLE / sum(total_revenue) OVER shelf AS revenue_share
-    FROM (SELECT {YEAR_MONTH}, category, productname AS product_name, sum({TOTAL}) AS total_revenue
-          FROM sales_raw WHERE {EARNS} AND {DATED} GROUP BY ALL)
-    WINDOW shelf AS (PARTITION BY year, month, category)
-    QUALIFY position <= 10"""
-
-
 def brand_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's monthly revenue and market share, against the month and the year before."""
     return revenue.brand_growth(staged_sales(spark, data_dir))
 
 
-BRAND_GROWTH_SQL = f"""
-    WITH monthly AS (SELECT brand, {YEAR_MONTH}, sum({TOTAL}) AS revenue
-                     FROM sales_raw WHERE {EARNS} AND {DATED} GROUP BY ALL)
-    SELECT b.*, m.revenue AS previous_month_revenue, y.revenue AS previous_year_revenue,
-           b.revenue::DOUBLE / y.revenue AS year_ratio,
-           b.revenue::DOUBLE / sum(b.revenue) OVER (PARTITION BY b.year, b.month) AS market_share
-    FROM monthly b
-    LEFT JOIN monthly m ON {sql.same("b", "m", "brand")} AND m.year * 12 + m.month + 1 = b.year * 12 + b.month
-    LEFT JOIN monthly y ON {sql.same("b", "y", "brand, month")} AND y.year + 1 = b.year"""
-
-
 def retailer_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each retailer's daily revenue with its trailing totals."""
     return revenue.rolling_revenue(staged_sales(spark, data_dir))
 
 
-ROLLING_REVENUE_SQL = f"""
-    WITH daily AS (SELECT retailerid AS retailer_id, date AS sale_date, sum({TOTAL}) AS revenue
-                   FROM sales_raw WHERE {EARNS} AND {DATED} GROUP BY ALL)
-    SELECT d.retailer_id, d.sale_date, d.revenue,
-           sum(e.revenue) FILTER (e.sale_date > d.sale_date - 7) AS revenue_7d,
-           sum(e.revenue) FILTER (e.sale_date > d.sale_date - 28) AS revenue_28d,
-           sum(e.revenue) FILTER (e.sale_date >= date_trunc('month', d.sale_date)) AS revenue_month_to_date
-    FROM daily d JOIN daily e ON e.retailer_id = d.retailer_id AND e.sale_date BETWEEN d.sale_date - 31 AND d.sale_date
-    GROUP BY ALL"""
-
-
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products ranked by revenue, in classes A, B and C."""
     return revenue.abc_classes(staged_sales(spark, data_dir))
 
 
-ABC_CLASSES_SQL = f"""
-    SELECT product_id, revenue, row_number() OVER best AS position, sum(revenue) OVER best AS cumulative_revenue,
-           CASE WHEN (cumulative_revenue - revenue) * 100 < sum(revenue) OVER () * 80 THEN 'A'
-                WHEN (cumulative_revenue - revenue) * 100 < sum(revenue) OVER () * 95 THEN 'B'
-                ELSE 'C' END AS abc_class
-    FROM (SELECT productid AS product_id, sum({TOTAL}) AS revenue
-          FROM sales_raw WHERE {EARNS} AND productid <> 0 GROUP BY ALL)
-    WINDOW best AS (ORDER BY revenue DESC, product_id)"""
-
-
 def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's yearly change in revenue, split into a volume and a price effect."""
     return revenue.revenue_bridge(staged_sales(spark, data_dir))
 
 
-REVENUE_BRIDGE_SQL = f"""
-    WITH yearly AS (SELECT productid AS product_id, year(date)::INT AS year, sum(quantity) AS units,
-                           sum({TOTAL}) AS revenue
-                    FROM sales_raw WHERE {EARNS} AND {DATED} AND productid <> 0 GROUP BY ALL),
-         paired AS (SELECT y.product_id, y.year, y.revenue, p.revenue AS previous_revenue, p.units AS divisor,
-                           (y.units - p.units) * (p.revenue * 10000)::HUGEINT AS dividend
-                    FROM yearly y JOIN yearly p ON p.product_id = y.product_id AND p.year + 1 = y.year)
-    SELECT product_id, year, revenue, previous_revenue,
-           (sign(dividend) * ((2 * abs(dividend) + divisor) // (2 * divisor)))::DECIMAL(38,0) * 0.0001 AS volume_effect,
-           revenue - previous_revenue - volume_effect AS price_effect
-    FROM paired"""
-
-
 def retailer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retailers by the month of their first sale, followed through the months after."""
     return revenue.cohort_activity(staged_sales(spark, data_dir))
 
 
-COHORTS_SQL = f"""
-    WITH sales AS (SELECT *, date_trunc('month', min(date) OVER (PARTITION BY retailerid))::DATE AS cohort_month
-                   FROM sales_raw WHERE {EARNS} AND {DATED} AND retailerid <> 0),
-         cohorts AS (SELECT cohort_month, count(DISTINCT retailerid) AS cohort_size FROM sales GROUP BY ALL)
-    SELECT cohort_month, date_diff('month', cohort_month, date)::INT AS months_since,
-           count(DISTINCT retailerid) AS active_retailers, cohort_size, sum({TOTAL}) AS revenue
-    FROM sales JOIN cohorts USING (cohort_month) GROUP BY ALL"""
-
-
 def product_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each product, with their validity periods."""
     return products.product_history(staged_sales(spark, data_dir))
 
 
-PRODUCT_HISTORY_SQL = f"""
-    WITH days AS (FROM sales_raw WHERE productid <> 0 AND {DATED}
-                  QUALIFY saleid = max(saleid) OVER (PARTITION BY productid, date)),
-         starts AS (FROM days QUALIFY [productname, brand, category] IS DISTINCT FROM
-                        lag([productname, brand, category]) OVER (PARTITION BY productid ORDER BY date))
-    SELECT productid AS product_id, row_number() OVER product::INT AS version_no, productname AS product_name, brand,
-           category, date AS start_date, lead(date) OVER product AS end_date, end_date IS NULL AS is_current
-    FROM starts WINDOW product AS (PARTITION BY productid ORDER BY date)"""
-
-
 def sales_as_of_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arrival with the version that its product had on the day of the sale."""
     own = ["arrival_id", "sale_id", "product_id", "sale_date"]
@@ -155,26 +67,6 @@ def sales_as_of_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.with_product_version(arrivals, history).select(*own, "version_no", *PRODUCT_ATTRIBUTES)
 
 
-ARRIVAL_VERSIONS_SQL = f"""
-    SELECT arrival_id, saleid AS sale_id, productid AS product_id, date AS sale_date,
-           v.version_no, v.product_name, v.brand, v.category
-    FROM {sql.ARRIVALS} a LEFT JOIN ({PRODUCT_HISTORY_SQL}) v
-      ON v.product_id = a.productid AND v.start_date <= a.date AND a.date < coalesce(v.end_date, DATE 'infinity')"""
-
-
 def product_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product ids grouped into articles."""
     return products.identity_clusters(staged_sales(spark, data_dir))
-
-
-_LOWERING = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
-IDENTITY_CLUSTERS_SQL = f"""
-    WITH RECURSIVE
-        listings AS (SELECT DISTINCT productid AS id, translate(trim(productname, ' '), {_LOWERING}) AS title,
-                            translate(trim(brand, ' '), {_LOWERING}) AS maker
-                     FROM sales_raw WHERE productid <> 0),
-        links AS (SELECT a.id, b.id AS other FROM listings a JOIN listings b USING (title, maker)
-                  WHERE title NOT IN ('', 'unknown') AND maker NOT IN ('', 'unknown')),
-        reached(id, other) AS (SELECT id, id FROM listings
-                               UNION SELECT r.id, l.other FROM reached r JOIN links l ON l.id = r.other)
-    SELECT id AS product_id, min(other) AS cluster_id, count(*) AS cluster_size FROM reached GROUP BY id"""

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models import dimensions, facts
 from tallyhouse.models.star import derive_product_dimensions
-from tallyhouse.queries import sql
 from tallyhouse.queries.inputs import FULL_LOAD_DATE, staged_arrivals, staged_sales, written
+from tallyhouse.session import run_together
 from tallyhouse.sources.datasets import read_table
+from tallyhouse.sources.parquet_files import layout_for_copy
 from tallyhouse.tables import (
     BRANDS,
     CATEGORIES,
@@ -24,10 +25,8 @@ from tallyhouse.tables import (
 
 def stg_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written staging table."""
-    return written(STAGING, staged_sales(spark, data_dir))
-
-
-STAGING_SQL = f"SELECT * FROM {sql.staged('sales_raw')}"
+    staged = staged_sales(spark, data_dir)
+    return written(STAGING, staged, layout_for_copy(STAGING, staged))
 
 
 def dim_brands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,53 +34,31 @@ def dim_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     return written(BRANDS, dimensions.named_dimension(staged_sales(spark, data_dir), "brand", FULL_LOAD_DATE))
 
 
-BRANDS_SQL = f"SELECT * FROM {sql.named_dimension('sales_raw', 'brand', FULL_LOAD_DATE)}"
-
-
 def dim_brands_from_first_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written brand dimension, with each brand valid from its first dated sale instead of the load date."""
     return written(BRANDS, dimensions.named_dimension(staged_sales(spark, data_dir), "brand", load_date=None))
 
 
-BRANDS_FROM_FIRST_SALE_SQL = f"""
-    SELECT row_number() OVER (ORDER BY brand NULLS LAST) AS brand_id, brand AS brand_name,
-           min(date) FILTER ({sql.DATED}) AS start_date, NULL::DATE AS end_date, true AS is_current
-    FROM sales_raw GROUP BY brand"""
-
-
 def dim_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written category dimension."""
     return written(CATEGORIES, dimensions.named_dimension(staged_sales(spark, data_dir), "category", FULL_LOAD_DATE))
 
 
-CATEGORIES_SQL = f"SELECT * FROM {sql.named_dimension('sales_raw', 'category', FULL_LOAD_DATE)}"
-
-
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written product dimension."""
     return written(PRODUCTS, derive_product_dimensions(staged_sales(spark, data_dir), FULL_LOAD_DATE)[PRODUCTS])
 
 
-PRODUCTS_SQL = f"SELECT * FROM {sql.product_dimension('sales_raw', FULL_LOAD_DATE)}"
-
-
 def dim_retailers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written retailer dimension."""
     return written(RETAILERS, dimensions.retailer_dimension(staged_sales(spark, data_dir)))
 
 
-RETAILERS_SQL = f"SELECT * FROM {sql.retailer_dimension('sales_raw')}"
-
-
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written fact over the raw sales and all arrivals, with no key enforced."""
     staged = staged_sales(spark, data_dir).unionByName(staged_arrivals(spark, data_dir).drop("arrival_id"))
-    return written(FACT, facts.sales_fact(staged))
-
-
-FACT_SQL = f"""
-    SELECT {sql.FACT_FIELDS} FROM {sql.staged("sales_raw")}
-    UNION SELECT {sql.FACT_FIELDS} FROM {sql.staged("sales_arrivals")}"""
+    fact, layout = run_together(spark, lambda: facts.sales_fact(staged), lambda: layout_for_copy(FACT, staged))
+    return written(FACT, fact, layout)
 
 
 def monthly_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,21 +68,11 @@ def monthly_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return written(MONTHLY, facts.monthly_sales(sales, products, retailers))
 
 
-MONTHLY_SALES_SQL = f"SELECT * FROM {sql.monthly('sales_raw', f'({PRODUCTS_SQL})', f'({RETAILERS_SQL})')}"
-
-
 def dim_channel_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel and location as a dimension of their own."""
     return dimensions.channel_location_dimension(staged_sales(spark, data_dir))
 
 
-CHANNEL_LOCATIONS_SQL = f"""
-    SELECT row_number() OVER (ORDER BY channel NULLS LAST, location NULLS LAST) AS channel_location_id, channel,
-           location, min(date) FILTER ({sql.DATED}) AS start_date, NULL::DATE AS end_date, true AS is_current
-    FROM (SELECT nullif(channel, 'None') AS channel, nullif(location, 'None') AS location, date FROM sales_raw)
-    GROUP BY channel, location"""
-
-
 def fact_product_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale with the key of its row in a written dimension of product versions."""
     sales = staged_sales(spark, data_dir)
@@ -113,21 +80,7 @@ def fact_product_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame
     return dimensions.with_product_key(sales, versions).select("sale_id", "product_id", "product_key")
 
 
-PRODUCT_KEYS_SQL = """
-    SELECT saleid AS sale_id, productid AS product_id,
-           dense_rank() OVER (ORDER BY productid NULLS LAST, productname NULLS LAST, brand NULLS LAST,
-                                       category NULLS LAST) AS product_key
-    FROM sales_raw"""
-
-
 def brand_key_remap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's stored key beside the one that a full refresh would give it."""
     rebuilt = dimensions.named_dimension(staged_sales(spark, data_dir), "brand", FULL_LOAD_DATE)
     return dimensions.remap_keys(read_table(spark, data_dir, STORED_BRANDS), rebuilt, "brand")
-
-
-BRAND_KEY_MAP_SQL = f"""
-    SELECT coalesce(o.brand_name, n.brand_name) AS brand_name, o.brand_id AS old_brand_id, n.brand_id AS new_brand_id,
-           CASE WHEN o.brand_id IS NULL THEN 'added' WHEN n.brand_id IS NULL THEN 'dropped'
-                WHEN o.brand_id = n.brand_id THEN 'kept' ELSE 'renumbered' END AS status
-    FROM stored_brands o FULL JOIN ({BRANDS_SQL}) n ON o.brand_name IS NOT DISTINCT FROM n.brand_name"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics.changes import release_diff
 from tallyhouse.models.facts import monthly_sales
 from tallyhouse.models.staging import stage_latest
 from tallyhouse.operators.incremental import latest_day, month_to_date, not_in_verdicts
@@ -12,7 +13,6 @@ from tallyhouse.plans import members
 from tallyhouse.plans.batches import audit_and_publish, run_batches
 from tallyhouse.plans.monthly import recompute_newest_month, restate
 from tallyhouse.plans.upserts import Batch, hold_batch, sales_past_mark, upsert_table, with_action
-from tallyhouse.queries import sql
 from tallyhouse.queries.inputs import (
     INCREMENTAL_LOAD_DATE,
     by_dimension,
@@ -20,67 +20,49 @@ from tallyhouse.queries.inputs import (
     staged_arrivals,
     staged_sales,
     stored_dimensions,
+    warehouse_with_raw,
 )
 from tallyhouse.session import run_together
 from tallyhouse.sources.datasets import read_table
-from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.tables import ARRIVALS, BRANDS, CATEGORIES, FACT, MONTHLY, PRODUCTS, RAW, RETAILERS, STAGING
+from tallyhouse.sources.warehouse import Release, Warehouse
+from tallyhouse.tables import ARRIVALS, BRANDS, CATEGORIES, FACT, MONTHLY, PRODUCTS, RETAILERS, STAGING
 
 
 def incr_staging_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after taking the arrivals that are dated after its latest sale."""
-    draft = scratch_warehouse(spark, {STAGING: staged_sales(spark, data_dir)}).draft()
+    draft = scratch_warehouse(spark, copies={STAGING: staged_sales(spark, data_dir)}).draft()
     upsert_table(draft, STAGING, sales_past_mark(draft, read_table(spark, data_dir, ARRIVALS)))
     return draft.publish().read(STAGING)
 
 
-STAGING_PAST_MARK_SQL = f"SELECT * FROM {sql.staged(sql.upserted(sql.past_mark()))}"
-
-
 def incr_staging_lookback(spark: SparkSession, data_dir: str, lookback_days: int = 7) -> DataFrame:
     """The rows that staging inserts or updates when it also reads the last days before its mark again."""
-    draft = scratch_warehouse(spark, {STAGING: staged_sales(spark, data_dir)}).draft()
+    draft = scratch_warehouse(spark, copies={STAGING: staged_sales(spark, data_dir)}).draft()
     taken = sales_past_mark(draft, read_table(spark, data_dir, ARRIVALS), lookback_days)
     replaced = upsert_table(draft, STAGING, taken)
     draft.publish()
     return with_action(taken, replaced)
 
 
-LOOKBACK_ROWS_SQL = f"""
-    SELECT *, if(sale_id IN (SELECT saleid FROM sales_raw), 'update', 'insert') AS action
-    FROM {sql.staged(sql.past_mark(7))}"""
-
-
 def latest_day_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales of the newest day."""
     return latest_day(staged_sales(spark, data_dir), "sale_date").select(*FACT.columns)
 
 
-LATEST_DAY_SQL = f"""
-    SELECT {sql.FACT_FIELDS} FROM {sql.staged("sales_raw")} WHERE sale_date = (SELECT max(date) FROM sales_raw)"""
-
-
 def month_to_date_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales of the newest month."""
     return month_to_date(staged_sales(spark, data_dir), "sale_date").select(*FACT.columns)
 
 
-_NEWEST_MONTH = "(FROM sales_raw WHERE date >= (SELECT date_trunc('month', max(date)) FROM sales_raw))"
-NEWEST_MONTH_SALES_SQL = f"SELECT {sql.FACT_FIELDS} FROM {sql.staged(_NEWEST_MONTH)}"
-
-
 def month_to_date_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest month of a written monthly table that held it already, after recomputing and replacing it."""
     sales, stored = staged_sales(spark, data_dir), stored_dimensions(spark, data_dir, PRODUCTS, RETAILERS)
     monthly = monthly_sales(sales, stored[PRODUCTS], stored[RETAILERS])
-    draft = scratch_warehouse(spark, {FACT: sales, MONTHLY: monthly, **stored}).draft()
-    newest = recompute_newest_month(draft)
+    draft = scratch_warehouse(spark, {MONTHLY: monthly, **stored}).draft()
+    newest = recompute_newest_month(draft, sales)
     return draft.publish().read(MONTHLY, newest)
 
 
-NEWEST_MONTH_TOTALS_SQL = f"SELECT * FROM {sql.monthly(_NEWEST_MONTH)}"
-
-
 def monthly_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the written monthly table that change when all arrivals, however late, are applied to it."""
     sales, stored = staged_sales(spark, data_dir), stored_dimensions(spark, data_dir, PRODUCTS, RETAILERS)
@@ -96,37 +78,23 @@ def monthly_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes
 
 
-RESTATED_ROWS_SQL = f"""
-    SELECT {", ".join(f"coalesce(n.{name}, o.{name}) AS {name}" for name in sql.MONTHLY_KEY.split(", "))},
-           n.total_quantity, n.total_revenue,
-           CASE WHEN o.year IS NULL THEN 'insert' WHEN n.year IS NULL THEN 'delete' ELSE 'update' END AS action,
-           coalesce(n.total_revenue, 0) - coalesce(o.total_revenue, 0) AS revenue_change
-    FROM {sql.monthly("sales_raw")} o
-    FULL JOIN {sql.monthly(sql.upserted(sql.latest("sales_arrivals")))} n ON {sql.same("o", "n", sql.MONTHLY_KEY)}
-    WHERE NOT ({sql.same("o", "n", "total_quantity, total_revenue")})"""
-
-
 def fact_upsert_by_sale_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written fact after merging the latest version of every arriving sale."""
-    warehouse, corrections = run_together(
-        spark,
-        lambda: scratch_warehouse(spark, {FACT: staged_sales(spark, data_dir)}),
-        lambda: _latest_facts(spark, data_dir),
-    )
-    draft = warehouse.draft()
-    upsert_table(draft, FACT, corrections)
-    return draft.publish().read(FACT)
+    _, merged = _merge_arrivals(spark, data_dir)
+    return merged.read(FACT)
 
 
-MERGED_FACT_SQL = f"SELECT {sql.FACT_FIELDS} FROM {sql.staged(sql.upserted(sql.latest('sales_arrivals')))}"
+def fact_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the written fact gains and loses when the arrivals are merged, found from its two releases."""
+    return release_diff(*_merge_arrivals(spark, data_dir), FACT)
 
 
 def warehouse_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after all batches have run, the last one with a stop between staging and fact and a fresh start."""
     sales, arrivals = staged_sales(spark, data_dir), read_table(spark, data_dir, ARRIVALS)
-    warehouse = scratch_warehouse(spark, {STAGING: sales, FACT: sales})
+    warehouse = scratch_warehouse(spark, copies={STAGING: sales, FACT: sales})
     last_batch = arrivals.agg(F.max("batch_no")).first()[0]
-    run_batches(warehouse, arrivals, should_stop=lambda batch, table: (batch, table) == (last_batch, STAGING))
+    run_batches(warehouse, arrivals, stop_after_staging=last_batch)
     reopened = Warehouse(spark, warehouse.root)
     run_batches(reopened, arrivals)
     return reopened.read(FACT)
@@ -134,23 +102,7 @@ def warehouse_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFram
 
 def batch_audit_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which batches pass the source checks and are published to the raw table."""
-    warehouse = scratch_warehouse(spark, {RAW: read_table(spark, data_dir, RAW)})
-    return audit_and_publish(warehouse, read_table(spark, data_dir, ARRIVALS))
-
-
-BATCH_AUDIT_SQL = f"""
-    WITH audit AS (
-        SELECT batch_no, count(*) AS row_count, count(DISTINCT saleid) FILTER (same_id > 1) AS repeated_ids,
-               count(*) FILTER (productid IS NULL OR productname IS NULL OR quantity IS NULL OR price IS NULL)
-                   AS null_rows,
-               repeated_ids + null_rows = 0 AS published
-        FROM (SELECT *, count(*) OVER (PARTITION BY batch_no, saleid) AS same_id FROM {sql.ARRIVALS})
-        GROUP BY batch_no)
-    SELECT *, (SELECT count(*) FROM sales_raw) + (
-                  SELECT count(DISTINCT saleid) FROM sales_arrivals JOIN audit earlier USING (batch_no)
-                  WHERE earlier.published AND earlier.batch_no <= audit.batch_no
-                    AND saleid NOT IN (SELECT saleid FROM sales_raw)) AS table_rows
-    FROM audit"""
+    return audit_and_publish(warehouse_with_raw(spark, data_dir), read_table(spark, data_dir, ARRIVALS))
 
 
 def incr_dim_brands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,19 +112,6 @@ def incr_dim_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     return draft.publish().read(BRANDS)
 
 
-def _unseen(arrivals: str, column: str, stored: str, key: str) -> str:
-    return f"(FROM {arrivals} a ANTI JOIN {stored} s ON a.{column} = s.{key} WHERE a.{column} IS NOT NULL)"
-
-
-def _extended_names(arrivals: str, name: str, stored: str) -> str:
-    last_id = f"(SELECT coalesce(max({name}_id), 0) FROM {stored})"
-    added = sql.named_dimension(_unseen(arrivals, name, stored, f"{name}_name"), name, INCREMENTAL_LOAD_DATE, last_id)
-    return f"(FROM {stored} UNION ALL FROM {added})"
-
-
-EXTENDED_BRANDS_SQL = f"SELECT * FROM {_extended_names('sales_arrivals', 'brand', 'stored_brands')}"
-
-
 def incr_dim_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored category dimension after appending the categories that the arrivals bring."""
     draft = scratch_warehouse(spark, stored_dimensions(spark, data_dir, CATEGORIES)).draft()
@@ -180,9 +119,6 @@ def incr_dim_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return draft.publish().read(CATEGORIES)
 
 
-EXTENDED_CATEGORIES_SQL = f"SELECT * FROM {_extended_names('sales_arrivals', 'category', 'stored_categories')}"
-
-
 def incr_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored product dimension after appending new brands and categories, and then new products."""
     draft = scratch_warehouse(spark, stored_dimensions(spark, data_dir, BRANDS, CATEGORIES, PRODUCTS)).draft()
@@ -196,20 +132,6 @@ def incr_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return draft.publish().read(PRODUCTS)
 
 
-def extended_products(arrivals: str) -> str:
-    """A DuckDB subquery: the stored products and those that `arrivals` add."""
-    added = sql.product_dimension(
-        _unseen(arrivals, "productid", "stored_products", "product_id"),
-        INCREMENTAL_LOAD_DATE,
-        _extended_names(arrivals, "brand", "stored_brands"),
-        _extended_names(arrivals, "category", "stored_categories"),
-    )
-    return f"(FROM stored_products UNION ALL FROM {added})"
-
-
-EXTENDED_PRODUCTS_SQL = f"SELECT * FROM {extended_products('sales_arrivals')}"
-
-
 def incr_dim_retailers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored retailer dimension after appending the retailers that the arrivals bring."""
     draft = scratch_warehouse(spark, stored_dimensions(spark, data_dir, RETAILERS)).draft()
@@ -217,15 +139,6 @@ def incr_dim_retailers(spark: SparkSession, data_dir: str) -> DataFrame:
     return draft.publish().read(RETAILERS)
 
 
-def extended_retailers(arrivals: str) -> str:
-    """A DuckDB subquery: the stored retailers and those that `arrivals` add."""
-    added = sql.retailer_dimension(_unseen(arrivals, "retailerid", "stored_retailers", "retailer_id"))
-    return f"(FROM stored_retailers UNION ALL FROM {added})"
-
-
-EXTENDED_RETAILERS_SQL = f"SELECT * FROM {extended_retailers('sales_arrivals')}"
-
-
 def retailer_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored retailer dimension after closing outdated rows and opening current ones."""
     draft = scratch_warehouse(spark, stored_dimensions(spark, data_dir, RETAILERS)).draft()
@@ -233,21 +146,6 @@ def retailer_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return draft.publish().read(RETAILERS)
 
 
-_SAME_STATE = sql.same("s", "i", "retailer_id, retailer_name, channel, location")
-_LATEST_REPORTS = """(
-    FROM sales_arrivals WHERE retailerid IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY retailerid ORDER BY date DESC, arrival_id DESC) = 1)"""
-MERGED_RETAILERS_SQL = f"""
-    WITH incoming AS {sql.retailer_dimension(_LATEST_REPORTS)},
-         judged AS (SELECT s.*, s.is_current AND i.retailer_id IS NOT NULL AND NOT ({_SAME_STATE}) AS closes
-                    FROM stored_retailers s LEFT JOIN incoming i ON s.retailer_id = i.retailer_id)
-    SELECT retailer_id, retailer_name, channel, location,
-           if(closes, DATE '{INCREMENTAL_LOAD_DATE}', end_date) AS end_date, is_current AND NOT closes AS is_current
-    FROM judged
-    UNION ALL
-    SELECT * FROM incoming i WHERE NOT EXISTS (FROM stored_retailers s WHERE s.is_current AND {_SAME_STATE})"""
-
-
 def new_members_null_aware(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unseen product and retailer ids, and whether SQL's `NOT IN` would admit them."""
     sales, stored = staged_arrivals(spark, data_dir), stored_dimensions(spark, data_dir, PRODUCTS, RETAILERS)
@@ -257,12 +155,16 @@ def new_members_null_aware(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-UNSEEN_IDS_SQL = " UNION ALL ".join(
-    f"""SELECT DISTINCT '{name}' AS dimension, {name}id AS member_id,
-               ({name}id NOT IN (SELECT {name}_id FROM stored_{name}s)) IS TRUE AS admitted
-        FROM sales_arrivals ANTI JOIN stored_{name}s ON {name}id = {name}_id"""
-    for name in ("product", "retailer")
-)
+def _merge_arrivals(spark: SparkSession, data_dir: str) -> tuple[Release, Release]:
+    """The releases before and after the arrivals are merged into a fact that holds the raw sales."""
+    warehouse, corrections = run_together(
+        spark,
+        lambda: scratch_warehouse(spark, copies={FACT: staged_sales(spark, data_dir)}),
+        lambda: _latest_facts(spark, data_dir),
+    )
+    draft = warehouse.draft()
+    upsert_table(draft, FACT, corrections)
+    return draft.base, draft.publish()
 
 
 def _latest_facts(spark: SparkSession, data_dir: str) -> Batch:

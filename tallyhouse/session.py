@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -31,14 +32,27 @@ def create_session(master: str | None = None, settings: dict[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def background(spark: SparkSession, threads: int) -> Iterator[Callable[..., Future]]:
+    """Gives `start(function, *arguments)`, which runs a function in another thread. The block waits for all of them.
+
+    They keep the caller's job group, so cancelling it cancels them.
+    """
+    with ThreadPoolExecutor(threads) as pool:
+
+        def start(function: Callable, *arguments: Any) -> Future:
+            return pool.submit(copy_context().run, inheritable_thread_target(spark)(function), *arguments)
+
+        yield start
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that do not depend on each other at the same time, and return their results in order.
 
-    The steps keep the caller's job group, so cancelling it cancels them. If one fails, its error is raised once
-    all have ended.
+    If one fails, its error is raised once all have ended.
     """
     if len(steps) <= 1:
         return [step() for step in steps]
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    with background(spark, len(steps)) as start:
+        running = [start(step) for step in steps]
     return [step.result() for step in running]

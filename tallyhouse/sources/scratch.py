@@ -67,11 +67,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     table only if it is small; otherwise it shuffles it afresh, which lets it split the hot keys of a join.
     """
     path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, and the values of some aggregates over the rows, which are taken as they are written."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))

@@ -17,57 +17,20 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from contextlib import suppress
-from dataclasses import dataclass, field
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.files import Folder, OwnFolder
+from tallyhouse.sources.parquet_files import BY_MONTH, NO_MONTH, Layout, write_parquet
 from tallyhouse.tables import Table
 
-YEAR_MONTH = "year_month"
-NO_MONTH = 0
-
 MonthFolders = dict[int, list[str]]
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How a write to a table with months arranges its files.
-
-    Rows are shuffled by month so that files come out few and large. Those that come from another table's month
-    folders are grouped already and need no `shuffle`.
-    """
-
-    shuffle: bool = True
-    sort_by: tuple[str, ...] = ()
-    parquet_options: dict[str, str] = field(default_factory=dict)
-
-
-BY_MONTH = Layout()
-AS_GROUPED = Layout(shuffle=False)
-
-
 class PublishConflict(RuntimeError):
     """Since a draft was begun, another job has published a change to something that it read or wrote."""
 
 
-def month_number(day: date) -> int:
-    """The month of a day as yyyymm."""
-    return day.year * 100 + day.month
-
-
-def month_of_row(table: Table) -> Column:
-    """The month folder that a row of `table` belongs in."""
-    return F.expr(f"coalesce({table.month or 'NULL'}, {NO_MONTH})")
-
-
-def group_by_month(table: Table, rows: DataFrame) -> DataFrame:
-    """Bring the rows of each month of `table` together. Adaptive execution spreads a big month over many tasks."""
-    return rows.withColumn(YEAR_MONTH, month_of_row(table)).hint("rebalance", YEAR_MONTH).drop(YEAR_MONTH)
-
-
 class Warehouse:
     """The tables under `root`, which may be on any file system that Spark can reach."""
 
@@ -151,6 +114,11 @@ class Release:
         """The table, or only some months of it; other months are not even listed. An absent table has no rows."""
         return self._read_folders(table, self._paths(table, months))
 
+    def read_unshared(self, table: Table, other: Release) -> DataFrame:
+        """The rows in those folders of the table that another release does not have."""
+        shared = set(other._paths(table))
+        return self._read_folders(table, [path for path in self._paths(table) if path not in shared])
+
     def create_views(self, tables: Iterable[Table]) -> None:
         """Let Spark SQL query those of the tables that exist, under their names."""
         for table in filter(self.has, tables):
@@ -184,7 +152,6 @@ class Draft(Release):
     def __init__(self, base: Release):
         super().__init__(base.warehouse, base.number + 1, dict(base.folders), dict(base.progress))
         self.base = base
-        self.replaced: set[Table] = set()
         self.rows_written: Counter[Table] = Counter()
         self._written: dict[Table, list[OwnFolder]] = defaultdict(list)
 
@@ -198,7 +165,6 @@ class Draft(Release):
     def replace(self, table: Table, rows: DataFrame, layout: Layout = BY_MONTH) -> None:
         """Make `rows` the whole table."""
         self.replace_months(table, rows, self.months(table), layout)
-        self.replaced.add(table)
 
     def append(self, table: Table, rows: DataFrame, layout: Layout = BY_MONTH) -> None:
         """Add `rows` without touching stored files."""
@@ -214,8 +180,7 @@ class Draft(Release):
 
     def added(self, table: Table) -> DataFrame:
         """The rows that this draft wrote to the table."""
-        known = set(self.base._paths(table))
-        return self._read_folders(table, [path for path in self._paths(table) if path not in known])
+        return self.read_unshared(table, self.base)
 
     def changed_months(self, table: Table) -> set[int]:
         """The months of the table that this draft wrote to or emptied."""
@@ -227,7 +192,6 @@ class Draft(Release):
             self.folders[table.name] = self.base.folders[table.name]
         else:
             self.folders.pop(table.name, None)
-        self.replaced.discard(table)
         del self.rows_written[table]
         for folder in self._written.pop(table, []):
             folder.remove()
@@ -262,7 +226,7 @@ class Draft(Release):
         """Write the rows to a new folder, and return the path of each month in it."""
         folder = OwnFolder(self.spark, f"{self.warehouse.root}/{table.name}", "write")
         self._written[table].append(folder)
-        row_count = _write_parquet(table, rows, layout, folder.path)
+        row_count = write_parquet(table, rows, layout, folder.path)
         self.rows_written[table] += row_count
         if not row_count:
             folder.remove()
@@ -273,25 +237,6 @@ class Draft(Release):
         return {int(name.partition("=")[2]): f"{path}/{name}" for name in folder.names()}
 
 
-def _write_parquet(table: Table, rows: DataFrame, layout: Layout, path: str) -> int:
-    """Write the columns of the table, in their declared types, and return the number of rows."""
-    typed = (f"CAST({name} AS {kind.simpleString()}) AS {name}" for name, kind in table.types.items())
-    only_for_sorting = [name for name in layout.sort_by if name not in table.types]
-    rows = rows.selectExpr(*typed, *only_for_sorting)
-    if table.month and layout.shuffle:
-        rows = group_by_month(table, rows)
-    counted = Observation()
-    rows = rows.observe(counted, F.expr("count(*) AS rows"))
-    if table.month:
-        rows = rows.withColumn(YEAR_MONTH, month_of_row(table))
-        rows = rows.sortWithinPartitions(YEAR_MONTH, *(layout.sort_by or table.sort_by))
-        writer = rows.drop(*only_for_sorting).write.partitionBy(YEAR_MONTH)
-    else:
-        writer = rows.write
-    writer.options(**layout.parquet_options).parquet(path)
-    return counted.get["rows"]
-
-
 def _release_file(number: int) -> str:
     return f"{number:010d}.json"
 

@@ -36,7 +36,6 @@ UPLOAD_SESSIONS = Table(
         "last_sale_date": DATE,
     },
     month=month_sql(utc_day_sql("last_loaded_at")),
-    sort_by=("retailer_id",),
 )
 
 # The arrivals that each of the two jobs has counted.
@@ -44,7 +43,6 @@ SEEN_BY_MONITOR = Table(
     "hourly_load_quality_seen",
     {"arrival_id": LONG, "loaded_at": TIMESTAMP},
     month=month_sql(utc_day_sql("loaded_at")),
-    sort_by=("arrival_id",),
     key="arrival_id",
 )
 SEEN_BY_SESSIONS = SEEN_BY_MONITOR.extended("upload_sessions_seen")

@@ -34,14 +34,13 @@ class Table:
     """A table definition.
 
     `month` is a SQL expression giving the month of a row as yyyymm. A table that has one is stored in a folder per
-    month, so that months are read and replaced one by one. `sort_by` orders the rows inside each file, which lets
-    Parquet skip pages on those columns. `key` is the integer column by which loads and upserts tell rows apart.
+    month, so that months are read and replaced one by one. `key` is the integer column by which loads and upserts
+    tell rows apart.
     """
 
     name: str
     types: dict[str, DataType] = field(compare=False)
     month: str | None = None
-    sort_by: tuple[str, ...] = ()
     key: str | None = None
 
     @property
@@ -76,7 +75,6 @@ RAW = Table(
         "date": DATE,
     },
     month=month_sql("date"),
-    sort_by=("date", "productid"),
     key="saleid",
 )
 SALE_FIELDS = RAW.columns
@@ -99,7 +97,6 @@ STAGING = Table(
         "total": MONEY,
     },
     month=month_sql("sale_date"),
-    sort_by=("sale_date", "product_id"),
     key="sale_id",
 )
 BRANDS = Table("dim_brands", {"brand_id": LONG, "brand_name": TEXT, **_VALIDITY})
@@ -142,7 +139,6 @@ FACT = Table(
         "total": MONEY,
     },
     month=month_sql("sale_date"),
-    sort_by=("sale_date", "product_id"),
     key="sale_id",
 )
 MONTHLY = Table(
@@ -157,7 +153,6 @@ MONTHLY = Table(
         "total_revenue": MONEY,
     },
     month="year * 100 + month",
-    sort_by=("product_name", "retailer_name"),
 )
 
 # The twelve sale fields as they are delivered, before any of them is typed.

@@ -23,7 +23,8 @@ SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = create_session("local[*]", SETTINGS)
+    """A local session in which, as on a cluster, a failed task gets another attempt."""
+    session = create_session("local[*,2]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     if not shared_folder(session):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

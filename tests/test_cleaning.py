@@ -40,7 +40,8 @@ PRICES = {
     "1" + "0" * 60 + "e-60": "1",
     "99999999999999.99994": "99999999999999.9999",
     **dict.fromkeys([None, "", ".", "e5", "1e", "NaN", "inf", "12,50", " 8", "1d", "0x10"], "0"),
-    **dict.fromkeys(["99999999999999.99995", "1e30", "1e999999999", "1e99999999999", "1e-999999999", "0e999999999"], "0"),
+    **dict.fromkeys(["99999999999999.99995", "1e30", "1e999999999", "1e99999999999"], "0"),
+    **dict.fromkeys(["1e-999999999", "0e999999999"], "0"),
 }
 DATES = {
     "2024-02-29": date(2024, 2, 29),

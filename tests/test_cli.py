@@ -8,7 +8,8 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.cli import main
-from tallyhouse.queries.loads import embedded_database_url
+from tallyhouse.plans.steps import MODELS
+from tallyhouse.queries.inputs import embedded_database_url
 from tallyhouse.streaming.csv_ingest import LANDED_SALES
 from tallyhouse.tables import FACT, MONTHLY, RAW
 from tests.support import csv_line, sale, values, write_csv, write_tables
@@ -39,6 +40,8 @@ def test_sql_reads_any_release_and_old_folders_are_only_listed(spark, run, tmp_p
     assert values(spark.read.parquet(f"{tmp_path}/first"), "saleid") == [111]
     run("sql", "SELECT saleid FROM sales_raw")
     assert "|222" in capsys.readouterr().out
+    run("diff", "sales_raw", "--since", "1", "--output", f"{tmp_path}/diff")
+    assert values(spark.read.parquet(f"{tmp_path}/diff"), "saleid", "row_change") == [(111, -1), (222, 1)]
     run("unused")
     (folder,) = capsys.readouterr().out.split()
     assert values(spark.read.parquet(folder), "saleid") == [111]
@@ -51,13 +54,22 @@ def test_a_failed_check_is_an_error_unless_it_only_warns(run, tmp_path):
     assert run("check") == 1
 
 
-def test_models_are_built_from_a_table_in_a_database(spark, run, warehouse, tmp_path):
+def test_models_are_built_from_a_database_and_published_to_it(spark, run, warehouse, tmp_path):
     database = ["--jdbc-url", embedded_database_url(spark), "--table", "delivered"]
     with pytest.raises(SystemExit, match="no table delivered"):
         run("build", "--from-database", *database)
     assert main(["ingest-database", "--csv", write_csv(tmp_path / "sales.csv", csv_line(7)), *database]) == 0
     assert run("build", "--from-database", *database) == 0
     assert values(warehouse.read(FACT), "sale_id") == [7]
+    assert run("publish-database", *database[:2]) == 0
+    for table in MODELS:
+        assert values(spark.read.jdbc(database[1], table.name)) == values(warehouse.read(table))
+
+
+def test_a_query_runs_by_its_name(spark, tmp_path, capsys):
+    tables = write_tables(tmp_path, {RAW: [sale(1), sale(2, channel="Phone")]})
+    assert main(["query", "check_allowed_channels", "--tables", tables]) == 0
+    assert "|Phone" in capsys.readouterr().out
 
 
 def test_what_a_stream_appends_can_be_compacted(run, warehouse, tmp_path):

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from random import Random
 
 import pytest
 
 from tallyhouse.operators.checks import AllowedValues, NotNull, Unique, count_failures
 from tallyhouse.operators.joins import fits_broadcast
-from tallyhouse.operators.keys import shared_keys, summarize_keys
+from tallyhouse.operators.keys import shared_keys, split_off_repeats, summarize_keys
 from tallyhouse.tables import RETAILERS
 from tests.support import columns, frame, values
 
@@ -43,6 +44,21 @@ def test_shared_keys_are_the_intersection_in_each_group(spark):
     assert values(shared, "id", "group") == sorted(expected)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10MB", -1])
+@pytest.mark.parametrize("keys", [EDGES, EDGES * 2, random_keys(4, 400)], ids=["single", "double", "mixed"])
+def test_no_repeated_or_null_key_passes_for_a_lone_one(spark, configure, keys, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    alone, rest = (values(part, "id") for part in split_off_repeats(columns(spark, id=keys), "id"))
+    assert Counter(alone + rest) == Counter(keys)
+    assert all(key is not None and keys.count(key) == 1 for key in alone)
+
+
+def test_a_doubled_key_takes_no_neighbours_with_it(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10MB"})
+    _, rest = split_off_repeats(columns(spark, id=[*range(-200, 200), -1, 63, 70, 70]), "id")
+    assert values(rest, "id") == sorted([-1, -1, 63, 63, 70, 70, *range(64, 128)])
+
+
 def test_each_check_counts_its_own_kind_of_violation(spark):
     rows = [
         (1, "Shop", "Offline", None),

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.prices import outlying_prices
 from tallyhouse.models.dimensions import keyed_product_versions, with_product_key
 from tallyhouse.plans.build import build_warehouse
-from tallyhouse.plans.upserts import hold_batch, upsert_table
+from tallyhouse.plans.upserts import hold_batch, sales_past_mark, upsert_table
 from tallyhouse.queries import audits, estimates, records, reports, star, updates
 from tallyhouse.queries.inputs import staged_sales
 from tallyhouse.sources.csv_files import read_sales_csv
+from tallyhouse.sources.parquet_files import layout_for_copy
 from tallyhouse.tables import FACT, RAW, STAGING
-from tests.support import csv_line, executed_plan, fill, frame, sale, staged, write_csv
+from tests.support import csv_line, executed_plan, fill, frame, sale, staged, values, write_csv
 
 
 @pytest.fixture
@@ -94,6 +95,21 @@ def test_sales_reach_staging_and_fact_from_the_raw_table_without_a_shuffle(spark
     assert len(copies) == 2 and not any("Exchange" in plan for plan in copies)
 
 
+@pytest.mark.parametrize(("day", "shuffled"), [("id div 10", False), ("id % 1000", True)], ids=["in order", "mixed"])
+def test_a_copy_is_shuffled_only_if_its_tasks_meet_many_months(spark, day, shuffled):
+    tasks = max(spark.sparkContext.defaultParallelism, 8)
+    rows = spark.range(10_000 * tasks, numPartitions=tasks).selectExpr(f"date_from_unix_date(int({day})) AS date")
+    assert layout_for_copy(RAW, rows).shuffle == shuffled
+
+
+def test_an_incremental_run_opens_only_the_raw_months_within_its_reach(spark, warehouse, written_plans):
+    sales = [sale(at, date=day) for at, day in enumerate(["2024-01-31", "2024-02-29", "2024-03-02", "2024-04-01"])]
+    release = fill(warehouse, {RAW: frame(spark, RAW, sales), STAGING: staged(spark, sales[2:3])})
+    assert values(sales_past_mark(release, None, lookback_days=3, version=None).rows, "sale_id") == [1, 2, 3]
+    *_, taken = written_plans.values()
+    assert re.findall(r"year_month=(\d+)", taken) == ["202402", "202403", "202404"]
+
+
 @pytest.mark.parametrize(("limit", "join"), [("10MB", "BroadcastHashJoin"), (-1, "SortMergeJoin")])
 def test_an_upsert_broadcasts_old_keys_only_within_the_limit(spark, warehouse, configure, written_plans, limit, join):
     configure({"spark.sql.autoBroadcastJoinThreshold": limit})

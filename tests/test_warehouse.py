@@ -147,9 +147,9 @@ def test_clustering_keeps_all_rows_and_narrows_every_lookup(spark, warehouse):
     draft = warehouse.draft()
     for start in range(0, len(sales), 8_000):
         draft.append(RAW, frame(spark, RAW, sales[start : start + 8_000]))
-    before = dict(values(lookup_costs(draft, RAW, rows_per_page=100), "lookup_column", "share_read"))
+    before = dict(values(lookup_costs(draft.read(RAW), RAW, rows_per_page=100), "lookup_column", "share_read"))
     cluster_table(draft, RAW, rows_per_file=25_000, rows_per_page=100)
-    after = dict(values(lookup_costs(draft, RAW, rows_per_page=100), "lookup_column", "share_read"))
+    after = dict(values(lookup_costs(draft.read(RAW), RAW, rows_per_page=100), "lookup_column", "share_read"))
 
     assert_same_rows(dicts(draft.read(RAW)), sales)
     assert before["retailerid"] > 0.9 and max(after.values()) < 0.35
