@@ -9,6 +9,7 @@ from tallyhouse.functions.money import or_zero, sum_or_zero
 from tallyhouse.functions.sales import is_dated, year_and_month
 from tallyhouse.functions.time import utc_day_sql
 from tallyhouse.operators.joins import rows_with_keys
+from tallyhouse.operators.keys import split_off_repeats
 from tallyhouse.operators.ordering import running_totals, with_previous
 from tallyhouse.sources.scratch import materialize, materialize_and_measure
 from tallyhouse.sources.warehouse import Release
@@ -18,13 +19,15 @@ from tallyhouse.tables import MONEY, SALE_FIELDS, Table
 def change_log(arrivals: DataFrame, raw: DataFrame) -> DataFrame:
     """For each arrival, whether it inserts or updates its sale or leaves it `unchanged`, and what it alters.
 
-    It is compared with the previous arrival of the sale, or else with the sale's row in `raw`.
+    It is compared with the previous arrival of the sale, or else with the sale's row in `raw`. Most sales come
+    once and have neither, so only the others are put in order.
     """
     stored = rows_with_keys(raw, arrivals, "saleid")
-    versions = arrivals.select("arrival_id", *SALE_FIELDS).distinct().unionByName(stored, allowMissingColumns=True)
-    compared = with_previous(
-        materialize(versions), "saleid", [F.asc_nulls_first("arrival_id")], F.struct(*SALE_FIELDS), "before"
-    ).withColumn("after", F.struct(*SALE_FIELDS))
+    versions = arrivals.select("arrival_id", *SALE_FIELDS).unionByName(stored, allowMissingColumns=True)
+    alone, others = split_off_repeats(versions, "saleid")
+    sale = F.struct(*SALE_FIELDS)
+    paired = with_previous(materialize(others.distinct()), "saleid", [F.asc_nulls_first("arrival_id")], sale, "before")
+    compared = paired.unionByName(alone, allowMissingColumns=True).withColumn("after", sale)
     is_new = F.col("before").isNull()
     differing = (F.expr(f"if(after.{name} <=> before.{name}, NULL, '{name}')") for name in SALE_FIELDS)
     action = F.when(is_new, "insert").when(F.col("after") == F.col("before"), "unchanged").otherwise("update")

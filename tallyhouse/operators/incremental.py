@@ -40,7 +40,7 @@ def month_to_date(rows: DataFrame, date_column: str) -> DataFrame:
 
 def new_members(candidates: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The candidates whose key is not null and not stored. A stored null blocks nothing."""
-    return candidates.where(F.col(key).isNotNull()).join(stored.select(key), key, "left_anti")
+    return candidates.where(F.col(key).isNotNull()).join(stored.select(key).distinct(), key, "left_anti")
 
 
 def not_in_verdicts(candidates: DataFrame, stored: DataFrame, key: str) -> DataFrame:

@@ -15,6 +15,16 @@ from tallyhouse.sources.scratch import materialize_and_measure
 _BITMAP_BYTES = 16
 
 
+def word_sql(key: str) -> str:
+    """A SQL expression for the number of the word that a key falls in."""
+    return f"shiftright(bigint(`{key}`), 6)"
+
+
+def bit_sql(key: str) -> str:
+    """A SQL expression for the word in which only the bit of a key is set."""
+    return f"shiftleft(1L, int(`{key}` & 63))"
+
+
 def summarize_keys(rows: DataFrame, key: str) -> DataFrame:
     """One row: `row_count`, `null_keys`, the `repeats` beyond the first row of each key, and the range of the keys.
 
@@ -61,23 +71,21 @@ def split_off_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         return rows, nothing
     if not fits_broadcast(rows.sparkSession, found["words"] * _BITMAP_BYTES):
         return nothing, rows
-    marked = rows.join(F.broadcast(crowded), F.expr(f"_word = {_word_sql(key)}"), "left")
-    is_alone = F.expr(f"`{key}` IS NOT NULL AND coalesce(_suspects, 0) & {_bit_sql(key)} = 0")
+    marked = rows.join(F.broadcast(crowded), F.expr(f"_word = {word_sql(key)}"), "left")
+    is_alone = F.expr(f"`{key}` IS NOT NULL AND coalesce(_suspects, 0) & {bit_sql(key)} = 0")
     return marked.where(is_alone).select(*rows.columns), marked.where(~is_alone).select(*rows.columns)
 
 
-def _word_sql(key: str) -> str:
-    return f"shiftright(bigint(`{key}`), 6)"
-
-
-def _bit_sql(key: str) -> str:
-    return f"shiftleft(1L, int(`{key}` & 63))"
+def distinct_rows(rows: DataFrame, key: str) -> DataFrame:
+    """`rows.distinct()` for rows of which few share their key. Only those are shuffled."""
+    alone, others = split_off_repeats(rows, key)
+    return alone.unionByName(others.distinct())
 
 
 def _bitmaps(rows: DataFrame, key: str, *by: Column | str) -> DataFrame:
     """Per `word` its number of `rows`, the `bits` of its keys, and the `odd_bits` of those with an odd count."""
-    return rows.groupBy(*by, F.expr(f"{_word_sql(key)} AS word")).agg(
-        F.expr(f"bit_or({_bit_sql(key)}) AS bits"),
-        F.expr(f"bit_xor({_bit_sql(key)}) AS odd_bits"),
+    return rows.groupBy(*by, F.expr(f"{word_sql(key)} AS word")).agg(
+        F.expr(f"bit_or({bit_sql(key)}) AS bits"),
+        F.expr(f"bit_xor({bit_sql(key)}) AS odd_bits"),
         F.expr("count(*) AS rows"),
     )

@@ -3,27 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.operators import profiling
 from tallyhouse.operators.cleaning import INTEGER_FIELDS, clean_records, filter_equal
 from tallyhouse.queries.inputs import export_folder, written
 from tallyhouse.sources.csv_files import REJECTS, read_sales_csv, records_of, rejects_of
 from tallyhouse.sources.datasets import read_table
-from tallyhouse.sources.line_archive import archived_name
-from tallyhouse.tables import FEED, SALE_FIELDS
+from tallyhouse.sources.line_archive import with_archived_names
+from tallyhouse.tables import EXPORT_LINES, FEED
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the CSV export, every field as text, with the name of their file."""
     records = records_of(read_sales_csv(spark, export_folder(spark, data_dir)))
-    return records.select(archived_name(F.col("file_path")).alias("file_name"), *SALE_FIELDS)
+    return with_archived_names(records, read_table(spark, data_dir, EXPORT_LINES))
 
 
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of the export's lines that cannot be loaded, each with its reason."""
     rejects = written(REJECTS, rejects_of(read_sales_csv(spark, export_folder(spark, data_dir))))
-    return rejects.select(archived_name(F.col("file_path")).alias("file_name"), "line", "reason")
+    return with_archived_names(rejects, read_table(spark, data_dir, EXPORT_LINES))
 
 
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,9 @@ NO_MONTH = 0
 # Late and undated sales add a few small files to those of a task. Beyond this many, a shuffle is the lesser evil.
 _STRAY_FILES_PER_TASK = 8
 
+_KEYS_PER_BLOCK = 2**18
+_GROUPS_PER_MONTH = 16
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -39,8 +42,15 @@ def month_of_row(table: Table) -> Column:
 
 
 def group_by_month(table: Table, rows: DataFrame) -> DataFrame:
-    """Bring the rows of each month of `table` together. Adaptive execution spreads a big month over many tasks."""
-    return rows.withColumn(YEAR_MONTH, month_of_row(table)).hint("rebalance", YEAR_MONTH).drop(YEAR_MONTH)
+    """Bring the rows of each month of `table` together, without giving a big month to a single task.
+
+    Blocks of consecutive keys salt the month, so a small one stays whole and a big one falls into several groups.
+    Adaptive execution splits any group that is still too large.
+    """
+    groups = {YEAR_MONTH: month_of_row(table)}
+    if table.key:
+        groups["_salt"] = F.expr(f"pmod({table.key} div {_KEYS_PER_BLOCK}, {_GROUPS_PER_MONTH})")
+    return rows.withColumns(groups).hint("rebalance", *groups).drop(*groups)
 
 
 def layout_for_copy(table: Table, rows: DataFrame) -> Layout:

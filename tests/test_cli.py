@@ -9,6 +9,7 @@ import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.plans.steps import MODELS
+from tallyhouse.queries import all_queries
 from tallyhouse.queries.inputs import embedded_database_url
 from tallyhouse.streaming.csv_ingest import LANDED_SALES
 from tallyhouse.tables import FACT, MONTHLY, RAW
@@ -82,6 +83,11 @@ def test_what_a_stream_appends_can_be_compacted(run, warehouse, tmp_path):
     assert values(warehouse.read(LANDED_SALES), "saleid") == [1, 2]
 
 
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"| `{name}` |" not in readme] == []
+
+
 @pytest.mark.parametrize("command", ["build", "check", "compact"])
 def test_a_mistyped_warehouse_is_reported_and_not_created(run, warehouse, command):
     with pytest.raises(SystemExit, match=warehouse.root):

@@ -15,7 +15,7 @@ from tallyhouse.plans.upserts import hold_batch, sales_past_mark, upsert_table
 from tallyhouse.queries import audits, estimates, records, reports, star, updates
 from tallyhouse.queries.inputs import staged_sales
 from tallyhouse.sources.csv_files import read_sales_csv
-from tallyhouse.sources.parquet_files import layout_for_copy
+from tallyhouse.sources.parquet_files import group_by_month, layout_for_copy
 from tallyhouse.tables import FACT, RAW, STAGING
 from tests.support import csv_line, executed_plan, fill, frame, sale, staged, values, write_csv
 
@@ -102,6 +102,13 @@ def test_a_copy_is_shuffled_only_if_its_tasks_meet_many_months(spark, day, shuff
     assert layout_for_copy(RAW, rows).shuffle == shuffled
 
 
+def test_a_hot_month_is_spread_over_tasks_and_a_small_one_is_not(spark, many_partitions):
+    rows = spark.range(0, 5_000_000, 100).selectExpr("id AS saleid", "make_date(2024, if(id < 9000, 1, 2), 1) AS date")
+    placed = group_by_month(RAW, rows).select("date", F.spark_partition_id().alias("task"))
+    (_, small), (_, hot) = values(placed.groupBy("date").agg(F.count_distinct("task")))
+    assert small == 1 and hot > 4
+
+
 def test_an_incremental_run_opens_only_the_raw_months_within_its_reach(spark, warehouse, written_plans):
     sales = [sale(at, date=day) for at, day in enumerate(["2024-01-31", "2024-02-29", "2024-03-02", "2024-04-01"])]
     release = fill(warehouse, {RAW: frame(spark, RAW, sales), STAGING: staged(spark, sales[2:3])})
