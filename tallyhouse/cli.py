@@ -41,6 +41,7 @@ _STREAMS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the command that the arguments name, and return its exit code."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
@@ -203,6 +204,7 @@ def _build_options(args: Namespace) -> BuildOptions:
         gate=not args.no_gate,
         warn_only=frozenset(args.warn_only),
         lookback_days=args.lookback_days,
+        since_last_build=args.since_last_build,
         all_or_nothing=args.all_or_nothing,
     )
 
@@ -228,7 +230,11 @@ def _load_arguments(parser: ArgumentParser) -> None:
 def _build_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.FULL)
     parser.add_argument("--load-date", type=date.fromisoformat, default=date.today(), help="start of new members")
+    parser.add_argument(
+        "--from-first-sale", dest="load_date", action="store_const", help="start new members on their first sale"
+    )
     parser.add_argument("--lookback-days", type=int, default=0, help="days that an incremental run reads again")
+    parser.add_argument("--since-last-build", action="store_true", help="take all new raw rows, whatever their dates")
     parser.add_argument("--no-gate", action="store_true", help="let all failed checks only warn")
     parser.add_argument("--warn-only", nargs="+", default=[], metavar="MODEL.COLUMN.CHECK")
     parser.add_argument("--all-or-nothing", action="store_true", help="publish no model if one fails")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds."""
     return reduce(operator.or_, conditions)
 
 

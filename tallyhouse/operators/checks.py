@@ -23,6 +23,7 @@ class NotNull:
     name: str = "not_null"
 
     def offends(self) -> Column:
+        """Whether a row breaks the check."""
         missing = F.col(self.column).isNull()
         return missing & F.expr(self.where) if self.where else missing
 
@@ -53,6 +54,7 @@ class AllowedValues:
     name: str = "allowed_values"
 
     def offends(self) -> Column:
+        """Whether a row breaks the check."""
         return F.col(self.column).isNull() | ~F.col(self.column).isin(*self.values)
 
     def violations(self, rows: DataFrame) -> DataFrame:

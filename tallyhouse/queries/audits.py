@@ -36,12 +36,12 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_offline_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stores that sell without a location."""
+    """The stores that sell without a location, with the number of sales affected."""
     return quality.stores_without_location(staged_sales(spark, data_dir))
 
 
 def check_allowed_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The channels in the retailer dimension that do not exist."""
+    """The channels in the retailer dimension that are neither `Online` nor `Offline`."""
     offending = KNOWN_CHANNEL.violations(retailer_dimension(staged_sales(spark, data_dir)))
     return offending.withColumnRenamed("occurrences", "dimension_rows")
 
@@ -72,7 +72,7 @@ def monthly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retailer_reporting_gaps(spark: SparkSession, data_dir: str, min_days: int = 14) -> DataFrame:
-    """Long runs of days on which a retailer reported nothing."""
+    """Long runs of days on which a retailer reported nothing, a sign of missed loads."""
     return quality.reporting_gaps(staged_sales(spark, data_dir), min_days)
 
 
@@ -87,7 +87,7 @@ def look_alike_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_outliers(spark: SparkSession, data_dir: str, factor: int = 10) -> DataFrame:
-    """The sales whose price is far from the median of their product."""
+    """The sales whose price is far from the median of their product, as after a slipped decimal point."""
     return prices.outlying_prices(staged_sales(spark, data_dir), factor)
 
 
@@ -97,7 +97,7 @@ def repair_defaulted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each arrival changes in its sale."""
+    """The audit trail of the upserts: which fields each arrival changes in its sale, and how revenue moves."""
     return changes.change_log(read_table(spark, data_dir, ARRIVALS), read_table(spark, data_dir, RAW))
 
 
@@ -107,5 +107,5 @@ def incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days after their sale the arrivals come."""
+    """How many days after their sale the arrivals come, to choose the lookback of incremental runs."""
     return changes.arrival_lags(read_table(spark, data_dir, ARRIVALS))

@@ -31,7 +31,7 @@ def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_rows_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered records that lack a value."""
+    """The delivered records that lack a value, before cleaning hides it."""
     return profiling.records_with_nulls(read_table(spark, data_dir, FEED))
 
 

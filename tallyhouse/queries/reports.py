@@ -35,12 +35,12 @@ def brand_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retailer_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each retailer's daily revenue with its trailing totals."""
+    """Each retailer's daily revenue with its totals over 7 days, 28 days and the month to date."""
     return revenue.rolling_revenue(staged_sales(spark, data_dir))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All products ranked by revenue, in classes A, B and C."""
+    """All products ranked by revenue, in classes A, B and C by their cumulative share of it."""
     return revenue.abc_classes(staged_sales(spark, data_dir))
 
 
@@ -55,7 +55,7 @@ def retailer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions of each product, with their validity periods."""
+    """The versions of each product with their validity periods, rebuilt from what its sales reported."""
     return products.product_history(staged_sales(spark, data_dir))
 
 
@@ -68,5 +68,5 @@ def sales_as_of_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product ids grouped into articles."""
+    """The product ids grouped into articles, following chains of renames and new listings."""
     return products.identity_clusters(staged_sales(spark, data_dir))

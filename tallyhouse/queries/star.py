@@ -24,13 +24,13 @@ from tallyhouse.tables import (
 
 
 def stg_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The written staging table."""
+    """The written staging table: every raw sale under warehouse names, with its total."""
     staged = staged_sales(spark, data_dir)
     return written(STAGING, staged, layout_for_copy(STAGING, staged))
 
 
 def dim_brands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The written brand dimension."""
+    """The written brand dimension: each distinct brand with a dense key in order of name."""
     return written(BRANDS, dimensions.named_dimension(staged_sales(spark, data_dir), "brand", FULL_LOAD_DATE))
 
 
@@ -40,47 +40,50 @@ def dim_brands_from_first_sale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The written category dimension."""
+    """The written category dimension: each distinct category with a dense key in order of name."""
     return written(CATEGORIES, dimensions.named_dimension(staged_sales(spark, data_dir), "category", FULL_LOAD_DATE))
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The written product dimension."""
+    """The written product dimension: each id and set of attributes, with the keys of its brand and category."""
     return written(PRODUCTS, derive_product_dimensions(staged_sales(spark, data_dir), FULL_LOAD_DATE)[PRODUCTS])
 
 
 def dim_retailers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The written retailer dimension."""
+    """The written retailer dimension: each id and set of attributes, with the word `None` as null."""
     return written(RETAILERS, dimensions.retailer_dimension(staged_sales(spark, data_dir)))
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The written fact over the raw sales and all arrivals, with no key enforced."""
+    """The written fact over the raw sales and all arrivals. Equal rows collapse; differing versions all stay."""
     staged = staged_sales(spark, data_dir).unionByName(staged_arrivals(spark, data_dir).drop("arrival_id"))
     fact, layout = run_together(spark, lambda: facts.sales_fact(staged), lambda: layout_for_copy(FACT, staged))
     return written(FACT, fact, layout)
 
 
 def monthly_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The written monthly table. It shows no surrogate key, so the product rows go without them."""
+    """The written monthly table: quantity and revenue by product name, retailer name and channel.
+
+    It shows no surrogate key, so the product rows go without them.
+    """
     sales = staged_sales(spark, data_dir)
     products, retailers = dimensions.product_versions(sales), dimensions.retailer_dimension(sales)
     return written(MONTHLY, facts.monthly_sales(sales, products, retailers))
 
 
 def dim_channel_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Channel and location as a dimension of their own."""
+    """Channel and location as a dimension of their own, each pair valid from its first sale."""
     return dimensions.channel_location_dimension(staged_sales(spark, data_dir))
 
 
 def fact_product_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sale with the key of its row in a written dimension of product versions."""
+    """Each sale with the key of its one row in a written dimension of product versions, so no join doubles it."""
     sales = staged_sales(spark, data_dir)
     versions = written(PRODUCT_VERSIONS, dimensions.keyed_product_versions(sales))
     return dimensions.with_product_key(sales, versions).select("sale_id", "product_id", "product_key")
 
 
 def brand_key_remap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each brand's stored key beside the one that a full refresh would give it."""
+    """Each brand's stored key beside the one that a full refresh would give it, so that references can follow."""
     rebuilt = dimensions.named_dimension(staged_sales(spark, data_dir), "brand", FULL_LOAD_DATE)
     return dimensions.remap_keys(read_table(spark, data_dir, STORED_BRANDS), rebuilt, "brand")

@@ -45,12 +45,12 @@ def incr_staging_lookback(spark: SparkSession, data_dir: str, lookback_days: int
 
 
 def latest_day_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales of the newest day."""
+    """The sales of the newest day, which a daily run hands on. The day comes from the data, not from the clock."""
     return latest_day(staged_sales(spark, data_dir), "sale_date").select(*FACT.columns)
 
 
 def month_to_date_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales of the newest month."""
+    """The sales of the newest month, which a month-to-date refresh reads."""
     return month_to_date(staged_sales(spark, data_dir), "sale_date").select(*FACT.columns)
 
 

@@ -92,6 +92,24 @@ def test_late_rows_need_a_lookback_and_a_moved_sale_leaves_its_month(warehouse):
     assert values(release.read(MONTHLY), "year", "month", "total_quantity") == [(2023, 2, 2), (2024, 2, 6)]
 
 
+def test_a_run_since_the_last_build_takes_the_late_rows_that_the_mark_passed_over(spark, warehouse):
+    def load_and_update(sales: list[dict], options: BuildOptions) -> int:
+        draft = warehouse.draft()
+        draft.append(RAW, frame(spark, RAW, sales))
+        draft.publish()
+        return build_warehouse(warehouse, None, LOAD_DATE, options).results[RAW].row_count
+
+    catching_up = BuildOptions(Mode.INCREMENTAL, since_last_build=True)
+    assert load_and_update(EARLY, INCREMENTAL) == 3
+    assert load_and_update([sale(4, date="2023-02-01")], INCREMENTAL) == 0
+    assert load_and_update([sale(5, date="2022-01-01")], catching_up) == 2
+    assert load_and_update([], catching_up) == 0
+    totals = values(warehouse.read(MONTHLY), "year", "month", "total_quantity")
+    assert totals == [(2022, 1, 2), (2023, 2, 4), (2024, 1, 2), (2024, 2, 2)]
+    with pytest.raises(ValueError, match="own raw table"):
+        build(warehouse, LATER, catching_up)
+
+
 def test_a_failed_model_is_not_written_and_stops_only_what_depends_on_it(warehouse):
     report = build(warehouse, [sale(1), sale(2, brand=None)])
     assert statuses(report) == {"dim_brands": "failed", "dim_products": "skipped", "monthly_product_sales": "skipped"}

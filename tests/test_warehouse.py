@@ -25,6 +25,12 @@ def local_files(rows) -> list[Path]:
     return sorted(Path(urlparse(uri).path) for uri in rows.inputFiles())
 
 
+def rows_scanned(lookup) -> int:
+    lookup.collect()
+    scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def test_a_draft_is_invisible_until_it_is_published(spark, warehouse):
     first = fill(warehouse, {RAW: frame(spark, RAW, [sale(1)])})
     draft = warehouse.draft()
@@ -155,6 +161,7 @@ def test_clustering_keeps_all_rows_and_narrows_every_lookup(spark, warehouse):
     assert before["retailerid"] > 0.9 and max(after.values()) < 0.35
     files = local_files(draft.read(RAW))
     assert len(files) == 2 and all(pq.read_metadata(file).row_group(0).column(1).has_column_index for file in files)
+    assert rows_scanned(draft.read(RAW).where("retailerid = 500")) < 0.35 * len(sales)
 
 
 def test_scratch_data_goes_to_the_shared_folder_and_a_scope_frees_only_its_own(spark):
