@@ -21,14 +21,22 @@ RECOMMENDED_SETTINGS = {
     # A build generates several hundred classes. With room for only 100, each run would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On a local disk, files are cheap to open and folders cheap to list.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+}
+
 
 def create_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """The running session or a new one. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    defaults = RECOMMENDED_SETTINGS | (LOCAL_SETTINGS if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName("tallyhouse").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
