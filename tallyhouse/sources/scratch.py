@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -66,9 +66,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result survives lost executors and has no lineage. Spark also knows its true size, so it broadcasts the
     table only if it is small; otherwise it shuffles it afresh, which lets it split the hot keys of a join.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `compute` returns, and free the scratch space that it used on the way."""
+    path = scratch_path(spark, "rows")
+    with scratch_scope(spark):
+        return _write_and_read(compute(), path)
 
 
 def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -76,3 +81,8 @@ def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[Dat
     observation = Observation()
     stored = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
     return stored, observation.get
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
