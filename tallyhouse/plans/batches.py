@@ -31,7 +31,7 @@ BATCH_AUDIT = Table(
 
 # Progress marks: the last batch that reached staging, and the months in which the fact has yet to follow it.
 LAST_STAGED_BATCH = "last_staged_batch"
-FACT_MONTHS_DUE = "fact_months_due after batch {}"
+FACT_MONTHS_DUE = "fact_months_due"
 
 
 def audit_and_publish(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
@@ -63,32 +63,28 @@ def run_batches(warehouse: Warehouse, arrivals: DataFrame, stop_after_staging: i
     Every table write is published together with the progress it makes, so after a stop or a crash at any point the
     job goes on from the warehouse alone. `stop_after_staging` names a batch at which to halt before the fact gets it.
     """
+    _let_fact_follow(warehouse)
     done = warehouse.release().progress.get(LAST_STAGED_BATCH)
     due = arrivals if done is None else arrivals.where(F.col("batch_no") > done)
     for batch in sorted(number for (number,) in due.select("batch_no").distinct().collect()):
         _stage_batch(warehouse, batch, arrivals.where(F.col("batch_no") == batch))
         if batch == stop_after_staging:
             return
-    _let_fact_follow(warehouse)
+        _let_fact_follow(warehouse)
 
 
 def _stage_batch(warehouse: Warehouse, batch: int, rows: DataFrame) -> None:
-    """The fact takes the batch before while this one is written, and is published first."""
     with warehouse.draft() as draft, scratch_scope(warehouse.spark):
-        run_together(
-            warehouse.spark,
-            lambda: _let_fact_follow(warehouse),
-            lambda: upsert_table(draft, STAGING, sales_past_mark(draft, rows)),
-        )
+        upsert_table(draft, STAGING, sales_past_mark(draft, rows))
         draft.progress[LAST_STAGED_BATCH] = batch
-        draft.progress[FACT_MONTHS_DUE.format(batch)] = sorted(draft.changed_months(STAGING))
+        draft.progress[FACT_MONTHS_DUE] = sorted(draft.changed_months(STAGING))
         draft.publish()
 
 
 def _let_fact_follow(warehouse: Warehouse) -> None:
     """Copy the changed months from staging. Taking the batch again would lose it, since the mark has moved on."""
     with warehouse.draft() as draft:
-        if months := draft.progress.pop(FACT_MONTHS_DUE.format(draft.progress.get(LAST_STAGED_BATCH)), None):
+        if months := draft.progress.pop(FACT_MONTHS_DUE, None):
             draft.replace_months(FACT, draft.read(STAGING, months), months, AS_GROUPED)
         draft.publish()
 

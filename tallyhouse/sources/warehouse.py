@@ -8,6 +8,7 @@ and a small numbered release file names the folders that make up each table:
 
 Creating the next release file is the only step that readers can notice. A job can therefore write several tables,
 check what it wrote, and then publish all of it or none. Folders of earlier releases stay where they are.
+One job writes to a warehouse at a time; any number may read.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ import json
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterable
-from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +28,7 @@ MonthFolders = dict[int, list[str]]
 
 
 class PublishConflict(RuntimeError):
-    """Since a draft was begun, another job has published a change to something that it read or wrote."""
+    """Another job has published a release since a draft was begun."""
 
 
 class Warehouse:
@@ -96,7 +96,6 @@ class Release:
         self.number = number
         self.folders = folders
         self.progress = progress
-        self._consulted: set[str] = set()
         self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def has(self, table: Table) -> bool:
@@ -125,7 +124,6 @@ class Release:
             self.read(table).createOrReplaceTempView(table.name)
 
     def _folders_of(self, table: Table) -> MonthFolders:
-        self._consulted.add(table.name)
         return self.folders.get(table.name, {})
 
     def _paths(self, table: Table, months: Iterable[int] | None = None) -> list[str]:
@@ -197,30 +195,19 @@ class Draft(Release):
             folder.remove()
 
     def publish(self) -> Release:
-        """Make all changes visible at once, on top of whatever other jobs have done to other tables meanwhile.
-
-        A draft without changes publishes nothing.
-        """
-        tables, marks = _changed(self.base.folders, self.folders), _changed(self.base.progress, self.progress)
-        if not tables and not marks:
+        """Make all changes visible at once. A draft without changes publishes nothing."""
+        if (self.folders, self.progress) == (self.base.folders, self.base.progress):
             return self.base
+        release = Release(self.warehouse, self.number, self.folders, self.progress)
+        release._scans = self._scans
         # Should the file system fail midway, the release may exist after all, so its folders must never be removed.
         written, self._written = self._written, defaultdict(list)
-        latest = self.base
-        while True:
-            folders = _overlay(latest.folders, self.folders, tables)
-            progress = _overlay(latest.progress, self.progress, marks)
-            release = Release(self.warehouse, latest.number + 1, folders, progress)
-            with suppress(FileExistsError):
-                self.warehouse._record(release)
-                release._scans = self._scans
-                return release
-            latest = self.warehouse.release(release.number)
-            contested = _changed(self.base.folders, latest.folders) & (self._consulted | self.base._consulted)
-            contested |= _changed(self.base.progress, latest.progress) & marks
-            if contested:
-                self._written = written
-                raise PublishConflict(f"release {latest.number} has changed {', '.join(sorted(contested))}")
+        try:
+            self.warehouse._record(release)
+        except FileExistsError as error:
+            self._written = written
+            raise PublishConflict(f"another job has published release {self.number}") from error
+        return release
 
     def _write(self, table: Table, rows: DataFrame, layout: Layout) -> dict[int, str]:
         """Write the rows to a new folder, and return the path of each month in it."""
@@ -243,7 +230,3 @@ def _release_file(number: int) -> str:
 
 def _changed(before: dict, after: dict) -> set:
     return {key for key in before.keys() | after.keys() if before.get(key) != after.get(key)}
-
-
-def _overlay(theirs: dict, ours: dict, keys: set[str]) -> dict:
-    return {key: theirs[key] for key in theirs.keys() - keys} | {key: ours[key] for key in ours.keys() & keys}

@@ -10,7 +10,6 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.models.staging import stage_sales
 from tallyhouse.plans.layout import cluster_table, lookup_costs, read_days
 from tallyhouse.plans.upserts import high_water_mark, hold_batch, upsert_table
 from tallyhouse.session import run_together
@@ -55,28 +54,13 @@ def test_the_latest_release_is_found_among_many(warehouse):
     assert warehouse.draft().publish().number == 19
 
 
-def test_of_two_jobs_that_change_one_table_only_the_first_publishes(spark, warehouse):
-    drafts = [warehouse.draft(), warehouse.draft()]
-    for saleid, draft in enumerate(drafts):
-        draft.append(RAW, frame(spark, RAW, [sale(saleid)]))
-    drafts[0].publish()
-    with pytest.raises(PublishConflict):
-        drafts[1].publish()
-    assert values(warehouse.read(RAW), "saleid") == [0]
-
-
-def test_jobs_on_different_tables_publish_side_by_side_unless_one_read_the_other(spark, warehouse):
-    loading, unrelated, deriving = (warehouse.draft() for _ in range(3))
-    loading.append(RAW, frame(spark, RAW, [sale(1)]))
-    unrelated.append(FACT, staged(spark, [sale(2)]))
-    deriving.replace(STAGING, stage_sales(deriving.read(RAW)))
-    loading.progress["loading"], unrelated.progress["unrelated"] = 1, 2
-    run_together(spark, loading.publish, unrelated.publish)
-    with pytest.raises(PublishConflict):
-        deriving.publish()
-    release = warehouse.release()
-    assert release.progress == {"loading": 1, "unrelated": 2}
-    assert [release.read(table).count() for table in (RAW, FACT, STAGING)] == [1, 1, 0]
+def test_a_draft_whose_base_has_moved_is_refused_and_leaves_no_files(spark, warehouse):
+    with pytest.raises(PublishConflict), warehouse.draft() as late:
+        late.append(FACT, staged(spark, [sale(2)]))
+        fill(warehouse, {RAW: frame(spark, RAW, [sale(1)])})
+        late.publish()
+    assert values(warehouse.read(RAW), "saleid") == [1] and not warehouse.release().has(FACT)
+    assert not any(Path(warehouse.root, FACT.name).iterdir())
 
 
 def test_a_publish_that_fails_after_it_took_effect_keeps_its_files(spark, warehouse, monkeypatch):
