@@ -29,9 +29,9 @@ BATCH_AUDIT = Table(
     },
 )
 
-# Progress marks: the last batch that reached staging, and the months in which the fact has yet to follow it.
+# Progress marks: the last batch that reached staging, and the parts in which the fact has yet to follow it.
 LAST_STAGED_BATCH = "last_staged_batch"
-FACT_MONTHS_DUE = "fact_months_due"
+FACT_PARTS_DUE = "fact_parts_due"
 
 
 def audit_and_publish(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
@@ -77,15 +77,15 @@ def _stage_batch(warehouse: Warehouse, batch: int, rows: DataFrame) -> None:
     with warehouse.draft() as draft, scratch_scope(warehouse.spark):
         upsert_table(draft, STAGING, sales_past_mark(draft, rows))
         draft.progress[LAST_STAGED_BATCH] = batch
-        draft.progress[FACT_MONTHS_DUE] = sorted(draft.changed_months(STAGING))
+        draft.progress[FACT_PARTS_DUE] = sorted(draft.parts_changed_since(STAGING, draft.base))
         draft.publish()
 
 
 def _let_fact_follow(warehouse: Warehouse) -> None:
-    """Copy the changed months from staging. Taking the batch again would lose it, since the mark has moved on."""
+    """Copy the changed parts from staging. Taking the batch again would lose it, since the mark has moved on."""
     with warehouse.draft() as draft:
-        if months := draft.progress.pop(FACT_MONTHS_DUE, None):
-            draft.replace_months(FACT, draft.read(STAGING, months), months, AS_GROUPED)
+        if parts := set(map(tuple, draft.progress.pop(FACT_PARTS_DUE, []))):
+            draft.replace_parts(FACT, draft.read_parts(STAGING, parts), parts, AS_GROUPED)
         draft.publish()
 
 

@@ -1,18 +1,20 @@
-"""File layout in place of indexes: month folders for date ranges, and clustering for lookups by value."""
+"""File layout in place of indexes: month folders for date ranges, and sorted pages for lookups by value.
+
+Every write sorts its own rows. Compaction merges the writes of a month and clusters them by all lookup columns.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import constant_array
 from tallyhouse.functions.sales import day
 from tallyhouse.functions.time import month_number
-from tallyhouse.operators.z_order import sample_values, with_z_order
-from tallyhouse.sources.parquet_files import Layout, month_of_row
+from tallyhouse.operators.z_order import with_z_order
+from tallyhouse.sources.parquet_files import ROWS_PER_PAGE, Layout, block_of_row, month_of_row
 from tallyhouse.sources.warehouse import Draft, Release
 from tallyhouse.tables import DATE, FACT, MONTHLY, RAW, Table
 
@@ -20,10 +22,9 @@ from tallyhouse.tables import DATE, FACT, MONTHLY, RAW, Table
 LOOKUP_COLUMNS = {
     RAW: ("productid", "retailerid", "date"),
     FACT: ("product_id", "retailer_id", "sale_date"),
-    MONTHLY: ("channel", "product_name", "retailer_name"),
+    MONTHLY: ("month", "channel", "product_name", "retailer_name"),
 }
 ROWS_PER_FILE = 4_000_000
-ROWS_PER_PAGE = 1_000
 
 _MOST_BITS_PER_COLUMN = 9
 
@@ -34,6 +35,16 @@ def read_days(release: Release, table: Table, date_column: str, first: date, las
     return release.read(table, months).where(F.col(date_column).between(day(first), day(last)))
 
 
+def look_up(release: Release, table: Table, column: str, value: int | str | date) -> DataFrame:
+    """The rows whose `column` equals `value`. Dates and months choose folders; other values let Parquet skip pages."""
+    if column not in LOOKUP_COLUMNS.get(table, ()):
+        raise ValueError(f"{table.name} is not laid out for lookups by {column}")
+    if isinstance(value, date):
+        return read_days(release, table, column, value, value)
+    months = [month for month in release.months(table) if column != "month" or month % 100 == value]
+    return release.read(table, months).where(F.col(column) == value)
+
+
 def merge_writes(draft: Draft, table: Table, months: Iterable[int] | None = None) -> None:
     """Rewrite into few files those months of a table that several writes have added to."""
     scattered = [month for month in months or draft.months(table) if draft.write_count(table, month) > 1]
@@ -60,48 +71,36 @@ def cluster_table(
     rows = draft.read(table, months) if source is None else source.select(*table.columns)
     row_count, month_count = rows.agg(F.count("*"), F.size(F.collect_set(month_of_row(table)))).first()
     # The folder fixes the month, so all that a date has left to cluster is its day.
-    columns = [F.dayofmonth(name) if table.types[name] == DATE else F.col(name) for name in LOOKUP_COLUMNS[table]]
+    names = [name for name in LOOKUP_COLUMNS[table] if name != "month"]
+    columns = [F.dayofmonth(name) if table.types[name] == DATE else F.col(name) for name in names]
     tasks = max(row_count // rows_per_file + 1, min(month_count, draft.spark.sparkContext.defaultParallelism))
     # The curve need only be somewhat finer than the pages that it is cut into.
     bits = min((row_count // rows_per_page).bit_length() // len(columns) + 2, _MOST_BITS_PER_COLUMN)
     # The last column lets a boundary fall inside a run of rows that share a position.
     ranged = with_z_order(rows, columns, "_z", row_count, bits).repartitionByRange(
-        tasks, month_of_row(table), "_z", table.key or F.xxhash64(*table.columns)
-    )
-    small_pages = {"parquet.page.row.count.limit": str(rows_per_page)}
-    draft.replace_months(table, ranged, months, Layout(shuffle=False, sort_by=("_z",), parquet_options=small_pages))
-
-
-def typical_lookups(rows: DataFrame, table: Table, count: int = 200) -> dict[str, list]:
-    """Values to search each lookup column of a table for: those of about `count` of its rows, at random."""
-    names = LOOKUP_COLUMNS[table]
-    return dict(zip(names, sample_values(rows, names, count, rows.count())))
-
-
-def lookup_costs(
-    rows: DataFrame, table: Table, sought: dict[str, list] | None = None, rows_per_page: int = ROWS_PER_PAGE
-) -> DataFrame:
-    """How well the files behind `rows` serve lookups: per `lookup_column` its `files`, `row_count` and `share_read`.
-
-    `share_read` is the share of all rows that lie in pages whose range includes a value, averaged over the values
-    `sought`, by default `typical_lookups`. It is null for a column without values.
-    """
-    sought = sought or typical_lookups(rows, table)
-    names = list(sought)
-    file = F.xxhash64("_metadata.file_path").alias("file")
-    pages = rows.groupBy(file, F.expr(f"_metadata.row_index div {rows_per_page}")).agg(
-        F.count("*").alias("rows"), *(F.array(F.min(name), F.max(name)).alias(name) for name in names)
+        tasks, month_of_row(table), block_of_row(table), "_z", table.key or F.xxhash64(*table.columns)
     )
-
-    def cost(name: str) -> Column:
-        values = constant_array(sought[name], table.types[name].simpleString())
-        hits = F.size(F.filter(values, lambda value: value.between(F.col(name)[0], F.col(name)[1])))
-        share = F.try_divide(F.sum(hits * F.col("rows")), F.sum("rows") * len(sought[name]))
-        return F.struct(F.lit(name).alias("lookup_column"), share.alias("share_read"))
-
-    summary = pages.agg(
-        F.count_distinct("file").alias("files"),
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
-        F.array(*map(cost, names)).alias("costs"),
+    draft.replace_months(table, ranged, months, Layout(shuffle=False, sort_by=("_z",), rows_per_page=rows_per_page))
+
+
+def file_ranges(release: Release, table: Table) -> DataFrame:
+    """For each file and lookup column of a table, exactly: its rows, its nulls, and its lowest and highest value."""
+    ranges = [
+        F.struct(
+            F.lit(name).alias("lookup_column"),
+            F.count_if(F.col(name).isNull()).alias("null_count"),
+            F.min(name).cast("string").alias("lowest"),
+            F.max(name).cast("string").alias("highest"),
+        )
+        for name in LOOKUP_COLUMNS[table]
+    ]
+    part = month_of_row(table).alias("year_month"), block_of_row(table).alias("id_block")
+    files = release.read(table).select("*", "_metadata.file_path").groupBy(*part, "file_path")
+    return files.agg(F.count("*").alias("row_count"), F.array(*ranges).alias("ranges")).select(
+        F.lit(table.name).alias("table_name"),
+        "year_month",
+        "id_block",
+        F.regexp_extract("file_path", r"/part-(\d+)[^/]*$", 1).cast("int").alias("file_no"),
+        "row_count",
+        F.inline("ranges"),
     )
-    return summary.select(F.lit(table.name).alias("table_name"), "files", "row_count", F.inline("costs"))

@@ -1,4 +1,4 @@
-"""Changing rows of a stored table while leaving alone the months that hold none of them."""
+"""Changing rows of a stored table while leaving alone the months and blocks of ids that hold none of them."""
 
 from __future__ import annotations
 
@@ -13,7 +13,17 @@ from tallyhouse.models.staging import stage_latest
 from tallyhouse.operators.incremental import after_mark
 from tallyhouse.operators.joins import fits_broadcast
 from tallyhouse.operators.keys import shared_keys
-from tallyhouse.sources.parquet_files import AS_GROUPED, NO_MONTH, YEAR_MONTH, group_by_month, month_of_row
+from tallyhouse.sources.parquet_files import (
+    AS_GROUPED,
+    NO_MONTH,
+    YEAR_MONTH,
+    Part,
+    as_parts,
+    block_of_row,
+    group_by_month,
+    month_of_row,
+    parts_of_rows,
+)
 from tallyhouse.sources.scratch import materialize_and_measure
 from tallyhouse.sources.warehouse import Draft, Release
 from tallyhouse.tables import RAW, STAGING, Table
@@ -31,21 +41,29 @@ class Batch:
 
     rows: DataFrame
     count: int
-    months: frozenset[int]
+    parts: frozenset[Part]
     in_key_range: Column
 
+    @property
+    def months(self) -> frozenset[int]:
+        return frozenset(month for month, _ in self.parts)
+
+    def possible_matches(self, release: Release, table: Table) -> DataFrame:
+        """The stored rows that may have one of the keys. Only the blocks that the keys fall in are opened."""
+        return release.read_blocks(table, {block for _, block in self.parts}).where(self.in_key_range)
+
 
 def hold_batch(table: Table, rows: DataFrame, month: Column | None = None) -> Batch:
     """Compute rows for `table` once. `month` gives the month of each if they lack the column that it comes from."""
     held, found = materialize_and_measure(
         rows,
         count=F.count("*"),
-        months=F.collect_set(month_of_row(table) if month is None else month),
+        parts=parts_of_rows(month_of_row(table) if month is None else month, block_of_row(table)),
         lowest=F.min(table.key),
         highest=F.max(table.key),
     )
     in_key_range = F.col(table.key).between(found["lowest"], found["highest"])
-    return Batch(held, found["count"], frozenset(found["months"]), in_key_range)
+    return Batch(held, found["count"], as_parts(found["parts"]), in_key_range)
 
 
 def high_water_mark(release: Release, table: Table = STAGING, date_column: str = "sale_date") -> date | None:
@@ -79,28 +97,28 @@ def upsert_table(draft: Draft, table: Table, batch: Batch) -> Batch:
 
 
 def stored_keys(release: Release, table: Table, batch: Batch) -> Batch:
-    """The keys of a batch that the table holds, with the months that it holds them in."""
-    stored = release.read(table).where(batch.in_key_range)
+    """The keys of a batch that the table holds, with the parts that it holds them in."""
+    stored = batch.possible_matches(release, table)
     keys = shared_keys(stored, batch.rows, table.key, month_of_row(table).alias(YEAR_MONTH))
     return hold_batch(table, keys, F.col(YEAR_MONTH))
 
 
 def swap_rows(draft: Draft, table: Table, old: Batch, new: DataFrame) -> None:
-    """Take out the rows with the keys of `old`, which lie in its months, and add the `new` rows.
+    """Take out the rows with the keys of `old`, which lie in its parts, and add the `new` rows.
 
-    Months that lose a row are rewritten, and vanish if nothing is left; months that only gain rows get a new file.
+    Parts that lose a row are rewritten, and vanish if nothing is left; parts that only gain rows get a new file.
     If the old keys are few enough to broadcast, the rows that stay go from file to file without any shuffle.
     """
     new = new.select(*table.columns)
-    if not old.months:
+    if not old.parts:
         draft.append(table, new)
         return
-    stored, keys = draft.read(table, old.months), old.rows.select(table.key)
+    stored, keys = draft.read_parts(table, old.parts), old.rows.select(table.key)
     if fits_broadcast(draft.spark, old.count * _KEY_BYTES):
         kept = stored.join(F.broadcast(keys), table.key, "left_anti")
-        draft.replace_months(table, kept.unionByName(group_by_month(table, new)), old.months, AS_GROUPED)
+        draft.replace_parts(table, kept.unionByName(group_by_month(table, new)), old.parts, AS_GROUPED)
     else:
-        draft.replace_months(table, stored.join(keys, table.key, "left_anti").unionByName(new), old.months)
+        draft.replace_parts(table, stored.join(keys, table.key, "left_anti").unionByName(new), old.parts)
 
 
 def with_action(batch: Batch, replaced: Batch, key: str = "sale_id") -> DataFrame:

@@ -21,11 +21,6 @@ class Folder:
         self._location = self._hadoop_path(self.path)
         self._fs = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The sorted names of the entries, without hidden ones."""
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._location))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
-
     def has(self, name: str) -> bool:
         return self._fs.exists(self._hadoop_path(self._location, name))
 

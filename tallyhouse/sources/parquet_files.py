@@ -1,8 +1,8 @@
-"""Writing the rows of a table as Parquet, in a folder per month and in few files."""
+"""Writing the rows of a table as Parquet, in a folder per month and block of ids, sorted for lookups."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 from tallyhouse.tables import Table
 
 YEAR_MONTH = "year_month"
+ID_BLOCK = "id_block"
 NO_MONTH = 0
+ROWS_PER_PAGE = 1_000
+
+# A month and a block of ids: the least that an update rewrites.
+Part = tuple[int, int]
 
 # Late and undated sales add a few small files to those of a task. Beyond this many, a shuffle is the lesser evil.
 _STRAY_FILES_PER_TASK = 8
 
-_KEYS_PER_BLOCK = 2**18
-_GROUPS_PER_MONTH = 16
+# Runs of ids take turns among these, so that scattered ids cannot make a folder each.
+_BLOCKS_PER_MONTH = 256
+_PAGES_PER_STRIPE = 8
 
 
 @dataclass(frozen=True)
@@ -24,12 +30,12 @@ class Layout:
     """How a write to a table with months arranges its files.
 
     Rows are shuffled by month so that files come out few and large. Those that come from another table's month
-    folders are grouped already and need no `shuffle`. Unless `sort_by` names columns, rows keep their order.
+    folders are grouped already and need no `shuffle`. `sort_by` names columns that replace the table's own order.
     """
 
     shuffle: bool = True
     sort_by: tuple[str, ...] = ()
-    parquet_options: dict[str, str] = field(default_factory=dict)
+    rows_per_page: int = ROWS_PER_PAGE
 
 
 BY_MONTH = Layout()
@@ -41,15 +47,23 @@ def month_of_row(table: Table) -> Column:
     return F.expr(f"coalesce({table.month or 'NULL'}, {NO_MONTH})")
 
 
-def group_by_month(table: Table, rows: DataFrame) -> DataFrame:
-    """Bring the rows of each month of `table` together, without giving a big month to a single task.
+def block_of_row(table: Table) -> Column:
+    """The block of ids that a row of `table` belongs in; 0 without a key."""
+    return F.expr(f"int(pmod(coalesce({table.key or 'NULL'}, 0) div {table.ids_per_block}, {_BLOCKS_PER_MONTH}))")
 
-    Blocks of consecutive keys salt the month, so a small one stays whole and a big one falls into several groups.
-    Adaptive execution splits any group that is still too large.
-    """
-    groups = {YEAR_MONTH: month_of_row(table)}
-    if table.key:
-        groups["_salt"] = F.expr(f"pmod({table.key} div {_KEYS_PER_BLOCK}, {_GROUPS_PER_MONTH})")
+
+def parts_of_rows(month: Column, block: Column) -> Column:
+    """An aggregate that `as_parts` turns into the parts in which rows lie. Rows with a null month are left out."""
+    return F.collect_set(month.cast("bigint") * _BLOCKS_PER_MONTH + block)
+
+
+def as_parts(aggregated: list[int]) -> frozenset[Part]:
+    return frozenset(divmod(number, _BLOCKS_PER_MONTH) for number in aggregated)
+
+
+def group_by_month(table: Table, rows: DataFrame) -> DataFrame:
+    """Bring the rows of each month and block of `table` together. Adaptive execution splits a group that is large."""
+    groups = {YEAR_MONTH: month_of_row(table), ID_BLOCK: block_of_row(table)}
     return rows.withColumns(groups).hint("rebalance", *groups).drop(*groups)
 
 
@@ -70,19 +84,37 @@ def layout_for_copy(table: Table, rows: DataFrame) -> Layout:
     return AS_GROUPED if is_parallel and files <= months + _STRAY_FILES_PER_TASK * tasks else BY_MONTH
 
 
-def write_parquet(table: Table, rows: DataFrame, layout: Layout, path: str) -> int:
-    """Write the columns of the table, in their declared types, to a new folder, and return the number of rows."""
+def write_parquet(table: Table, rows: DataFrame, layout: Layout, path: str) -> tuple[int, dict[Part, str]]:
+    """Write the columns of the table, in their declared types, to a new folder.
+
+    Returns the number of rows, and for each part that got any what to append to `path` to reach it.
+    """
     typed = (f"CAST({name} AS {kind.simpleString()}) AS {name}" for name, kind in table.types.items())
-    only_for_sorting = [name for name in layout.sort_by if name not in table.types]
-    rows = rows.selectExpr(*typed, *only_for_sorting)
+    rows = rows.selectExpr(*typed, *(name for name in layout.sort_by if name not in table.types))
     if table.month and layout.shuffle:
         rows = group_by_month(table, rows)
-    counted = Observation()
-    rows = rows.observe(counted, F.expr("count(*) AS rows"))
-    if table.month:
-        rows = rows.withColumn(YEAR_MONTH, month_of_row(table)).sortWithinPartitions(YEAR_MONTH, *layout.sort_by)
-        writer = rows.drop(*only_for_sorting).write.partitionBy(YEAR_MONTH)
-    else:
-        writer = rows.write
-    writer.options(**layout.parquet_options).parquet(path)
-    return counted.get["rows"]
+    folders = {YEAR_MONTH: month_of_row(table), ID_BLOCK: block_of_row(table)}
+    noted = Observation()
+    rows = rows.observe(noted, F.expr("count(*) AS rows"), parts_of_rows(*folders.values()).alias("parts"))
+
+    levels = [] if not table.month else [YEAR_MONTH, ID_BLOCK] if table.key else [YEAR_MONTH]
+    if levels:
+        rows = _sorted(table, rows.withColumns(folders), levels, layout).select(*table.columns, *levels)
+    small_pages = {"parquet.page.row.count.limit": layout.rows_per_page} if table.sort_by else {}
+    rows.write.partitionBy(levels).options(**small_pages).parquet(path)
+    parts = sorted(as_parts(noted.get["parts"]))
+    return noted.get["rows"], {part: "".join(map("/{}={}".format, levels, part)) for part in parts}
+
+
+def _sorted(table: Table, rows: DataFrame, levels: list[str], layout: Layout) -> DataFrame:
+    """Sort each task's rows by all lookup columns but the last, and then each stripe of a few pages by the last.
+
+    Parquet records the range of each column per page and Spark skips the pages that cannot match. A lookup thus
+    reads a few stripes, or about one page of each. This needs neither a shuffle nor statistics.
+    """
+    if layout.sort_by or not table.sort_by:
+        return rows.sortWithinPartitions(*levels, *layout.sort_by)
+    *outer, inner = table.sort_by
+    stripe = F.expr(f"monotonically_increasing_id() % {2**33} div {_PAGES_PER_STRIPE * layout.rows_per_page}")
+    striped = rows.sortWithinPartitions(*levels, *outer).withColumn("_stripe", stripe)
+    return striped.sortWithinPartitions(*levels, "_stripe", inner)

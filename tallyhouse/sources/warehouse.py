@@ -3,7 +3,7 @@
 Parquet folders cannot be replaced in one step, so nothing is ever overwritten. Each write goes to a new folder,
 and a small numbered release file names the folders that make up each table:
 
-    <root>/fact_sales/write-<id>/year_month=202401/*.parquet
+    <root>/fact_sales/write-<id>/year_month=202401/id_block=3/*.parquet
     <root>/releases/0000000007.json
 
 Creating the next release file is the only step that readers can notice. A job can therefore write several tables,
@@ -21,7 +21,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.files import Folder, OwnFolder
-from tallyhouse.sources.parquet_files import BY_MONTH, NO_MONTH, Layout, write_parquet
+from tallyhouse.sources.parquet_files import BY_MONTH, ID_BLOCK, NO_MONTH, Layout, Part, write_parquet
 from tallyhouse.tables import Table
 
 MonthFolders = dict[int, list[str]]
@@ -105,40 +105,52 @@ class Release:
         """The months in which the table has rows, ascending, known without reading it."""
         return sorted(self._folders_of(table))
 
+    def paths(self, table: Table, months: Iterable[int] | None = None) -> dict[str, Part]:
+        """The folders of the table or of some months, below the root, each with its month and block."""
+        folders = self.folders.get(table.name, {})
+        wanted = folders.keys() if months is None else folders.keys() & set(months)
+        return {path: (month, _block_of(path)) for month in sorted(wanted) for path in folders[month]}
+
     def write_count(self, table: Table, month: int = NO_MONTH) -> int:
-        """How many separate writes the rows of a month come from."""
-        return len(self._paths(table, [month]))
+        """From how many separate writes the rows of a block of the month come, at most."""
+        return max(Counter(self.paths(table, [month]).values()).values(), default=0)
 
     def read(self, table: Table, months: Iterable[int] | None = None) -> DataFrame:
         """The table, or only some months of it; other months are not even listed. An absent table has no rows."""
-        return self._read_folders(table, self._paths(table, months))
-
-    def read_unshared(self, table: Table, other: Release) -> DataFrame:
-        """The rows in those folders of the table that another release does not have."""
-        shared = set(other._paths(table))
-        return self._read_folders(table, [path for path in self._paths(table) if path not in shared])
+        return self.read_folders(table, self.paths(table, months))
 
-    def create_views(self, tables: Iterable[Table]) -> None:
-        """Let Spark SQL query those of the tables that exist, under their names."""
-        for table in filter(self.has, tables):
-            self.read(table).createOrReplaceTempView(table.name)
+    def read_parts(self, table: Table, parts: Collection[Part]) -> DataFrame:
+        """Some blocks of some months."""
+        return self.read_folders(table, (path for path, part in self.paths(table).items() if part in parts))
 
-    def _folders_of(self, table: Table) -> MonthFolders:
-        return self.folders.get(table.name, {})
+    def read_blocks(self, table: Table, blocks: Collection[int]) -> DataFrame:
+        """Some blocks of all months, which is where certain ids can be."""
+        # A folder that is not divided into blocks, as those of version 0.1 are, may hold any id.
+        paths = self.paths(table).items()
+        return self.read_folders(table, (path for path, (_, block) in paths if block in blocks or ID_BLOCK not in path))
 
-    def _paths(self, table: Table, months: Iterable[int] | None = None) -> list[str]:
-        folders = self._folders_of(table)
-        wanted = folders.keys() if months is None else folders.keys() & set(months)
-        return [path for month in sorted(wanted) for path in folders[month]]
+    def read_unshared(self, table: Table, other: Release) -> DataFrame:
+        """The rows in those folders of the table that another release does not have."""
+        return self.read_folders(table, self.paths(table).keys() - other.paths(table).keys())
 
-    def _read_folders(self, table: Table, paths: list[str]) -> DataFrame:
-        """Folders never change, so their files are listed only once."""
+    def read_folders(self, table: Table, paths: Iterable[str]) -> DataFrame:
+        """The rows in some of the table's `paths`. Folders never change, so their files are listed only once."""
+        paths = sorted(paths)
         scan = (table.name, *paths)
         if scan not in self._scans:
             folders = (f"{self.warehouse.root}/{path}" for path in paths)
             self._scans[scan] = self.spark.read.schema(table.schema).parquet(*folders)
         return self._scans[scan]
 
+    def parts_changed_since(self, table: Table, earlier: Release) -> set[Part]:
+        """The parts of the table that were written to or emptied after another release."""
+        return {part for _, part in self.paths(table).items() ^ earlier.paths(table).items()}
+
+    def create_views(self, tables: Iterable[Table]) -> None:
+        """Let Spark SQL query those of the tables that exist, under their names."""
+        for table in filter(self.has, tables):
+            self.read(table).createOrReplaceTempView(table.name)
+
 
 class Draft(Release):
     """The next release while it is being written. It reads its own changes; nobody else sees them until `publish`.
@@ -170,19 +182,27 @@ class Draft(Release):
 
     def replace_months(self, table: Table, rows: DataFrame, months: Iterable[int], layout: Layout = BY_MONTH) -> None:
         """Drop the stored rows of `months`, then add `rows` to whichever months they fall in."""
-        dropped = set(months)
-        folders = {month: paths for month, paths in self._folders_of(table).items() if month not in dropped}
-        for month, path in self._write(table, rows, layout).items():
-            folders[month] = [*folders.get(month, []), path]
+        self.replace_parts(table, rows, set(self.paths(table, months).values()), layout)
+
+    def replace_parts(self, table: Table, rows: DataFrame, parts: Collection[Part], layout: Layout = BY_MONTH) -> None:
+        """Drop the stored rows of some blocks of some months, then add `rows` to wherever they belong."""
+        kept = {path: part for path, part in self.paths(table).items() if part not in parts}
+        folders: MonthFolders = {}
+        for path, (month, _) in (kept | self._write(table, rows, layout)).items():
+            folders.setdefault(month, []).append(path)
         self.folders[table.name] = folders
 
+    def clear(self, table: Table) -> None:
+        """Leave the table without rows."""
+        self.folders[table.name] = {}
+
     def added(self, table: Table) -> DataFrame:
         """The rows that this draft wrote to the table."""
         return self.read_unshared(table, self.base)
 
     def changed_months(self, table: Table) -> set[int]:
         """The months of the table that this draft wrote to or emptied."""
-        return _changed(self.base._folders_of(table), self._folders_of(table))
+        return {month for month, _ in self.parts_changed_since(table, self.base)}
 
     def revert(self, table: Table) -> None:
         """Take back this draft's changes to the table, and remove the files it wrote for them."""
@@ -209,24 +229,20 @@ class Draft(Release):
             raise PublishConflict(f"another job has published release {self.number}") from error
         return release
 
-    def _write(self, table: Table, rows: DataFrame, layout: Layout) -> dict[int, str]:
-        """Write the rows to a new folder, and return the path of each month in it."""
+    def _write(self, table: Table, rows: DataFrame, layout: Layout) -> dict[str, Part]:
+        """Write the rows to a new folder, and return the paths of the parts in it."""
         folder = OwnFolder(self.spark, f"{self.warehouse.root}/{table.name}", "write")
         self._written[table].append(folder)
-        row_count = write_parquet(table, rows, layout, folder.path)
+        row_count, parts = write_parquet(table, rows, layout, folder.path)
         self.rows_written[table] += row_count
         if not row_count:
             folder.remove()
-            return {}
-        path = f"{table.name}/{folder.name}"
-        if table.month is None:
-            return {NO_MONTH: path}
-        return {int(name.partition("=")[2]): f"{path}/{name}" for name in folder.names()}
+        return {f"{table.name}/{folder.name}{below}": part for part, below in parts.items()}
 
 
 def _release_file(number: int) -> str:
     return f"{number:010d}.json"
 
 
-def _changed(before: dict, after: dict) -> set:
-    return {key for key in before.keys() | after.keys() if before.get(key) != after.get(key)}
+def _block_of(path: str) -> int:
+    return int(path.partition(f"/{ID_BLOCK}=")[2] or 0)

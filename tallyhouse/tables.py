@@ -35,13 +35,16 @@ class Table:
 
     `month` is a SQL expression giving the month of a row as yyyymm. A table that has one is stored in a folder per
     month, so that months are read and replaced one by one. `key` is the integer column by which loads and upserts
-    tell rows apart.
+    tell rows apart. Each month of a table with a key is divided further, by runs of `ids_per_block` ids, a number
+    that must not change once the table is stored. `sort_by` names the columns, besides the date, that are looked up.
     """
 
     name: str
     types: dict[str, DataType] = field(compare=False)
     month: str | None = None
     key: str | None = None
+    ids_per_block: int = 2**18
+    sort_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -76,6 +79,7 @@ RAW = Table(
     },
     month=month_sql("date"),
     key="saleid",
+    sort_by=("retailerid", "productid"),
 )
 SALE_FIELDS = RAW.columns
 
@@ -140,6 +144,7 @@ FACT = Table(
     },
     month=month_sql("sale_date"),
     key="sale_id",
+    sort_by=("retailer_id", "product_id"),
 )
 MONTHLY = Table(
     "monthly_product_sales",
@@ -153,6 +158,7 @@ MONTHLY = Table(
         "total_revenue": MONEY,
     },
     month="year * 100 + month",
+    sort_by=("channel", "retailer_name", "product_name"),
 )
 
 # The twelve sale fields as they are delivered, before any of them is typed.

@@ -55,14 +55,14 @@ def model_folders(warehouse: Warehouse) -> dict:
 
 
 def crash_on_write(monkeypatch, table) -> None:
-    write = Draft.replace_months
+    write = Draft.replace_parts
 
     def failing(draft, target, *arguments):
         if target == table:
             raise OSError("the job is killed here")
         write(draft, target, *arguments)
 
-    monkeypatch.setattr(Draft, "replace_months", failing)
+    monkeypatch.setattr(Draft, "replace_parts", failing)
 
 
 def test_thirty_seven_checks_are_declared():

@@ -9,15 +9,18 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.plans.layout import cluster_table, lookup_costs, read_days
+from tallyhouse.plans.build import build_warehouse
+from tallyhouse.plans.ingest import ingest_records
+from tallyhouse.plans.layout import cluster_table, file_ranges, look_up, read_days
 from tallyhouse.plans.upserts import high_water_mark, hold_batch, upsert_table
 from tallyhouse.session import run_together
 from tallyhouse.sources import scratch
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.warehouse import PublishConflict, Warehouse
-from tallyhouse.tables import BRANDS, FACT, RAW, STAGING
-from tests.support import assert_same_rows, dicts, fill, frame, sale, staged, values
+from tallyhouse.tables import BRANDS, FACT, MONTHLY, RAW, STAGING
+from tests.support import assert_same_rows, dicts, fill, frame, record, sale, staged, values
 
 
 def local_files(rows) -> list[Path]:
@@ -109,6 +112,18 @@ def test_an_upsert_rewrites_only_the_months_that_lose_a_row(spark, warehouse, co
     assert set(local_files(before.read(FACT, [202403]))) < set(local_files(warehouse.release(2).read(FACT, [202403])))
 
 
+def test_one_old_correction_reads_and_rewrites_one_block_of_ids(spark, warehouse):
+    ids = [block * FACT.ids_per_block + place for block in range(4) for place in range(5)]
+    before = fill(warehouse, {FACT: staged(spark, map(sale, ids))})
+    correction = hold_batch(FACT, staged(spark, [sale(ids[6], quantity=9)]))
+    assert [file.parent.name for file in local_files(correction.possible_matches(before, FACT))] == ["id_block=1"]
+
+    draft = warehouse.draft()
+    upsert_table(draft, FACT, correction)
+    assert draft.rows_written[FACT] == 5 and draft.parts_changed_since(FACT, before) == {(202402, 1)}
+    assert values(draft.read(FACT), "sale_id", "quantity") == [(key, 9 if key == ids[6] else 2) for key in ids]
+
+
 def test_the_high_water_mark_comes_from_the_table(spark, warehouse):
     assert high_water_mark(warehouse.release()) is None
     sales = [sale(1, date="1969-12-31"), sale(2, date="2023-12-20"), sale(3, date="2023-12-02"), sale(4, date=None)]
@@ -120,7 +135,7 @@ def test_a_span_of_days_opens_only_its_months(spark, warehouse):
     release = fill(warehouse, {RAW: frame(spark, RAW, [sale(at, date=day) for at, day in enumerate(days)])})
     span = read_days(release, RAW, "date", date(2023, 2, 24), date(2023, 4, 10))
     assert values(span, "saleid") == [3, 4]
-    assert {file.parent.name for file in local_files(span)} == {"year_month=202302", "year_month=202304"}
+    assert {file.parents[1].name for file in local_files(span)} == {"year_month=202302", "year_month=202304"}
 
 
 def test_clustering_keeps_all_rows_and_narrows_every_lookup(spark, warehouse):
@@ -137,15 +152,44 @@ def test_clustering_keeps_all_rows_and_narrows_every_lookup(spark, warehouse):
     draft = warehouse.draft()
     for start in range(0, len(sales), 8_000):
         draft.append(RAW, frame(spark, RAW, sales[start : start + 8_000]))
-    before = dict(values(lookup_costs(draft.read(RAW), RAW, rows_per_page=100), "lookup_column", "share_read"))
     cluster_table(draft, RAW, rows_per_file=25_000, rows_per_page=100)
-    after = dict(values(lookup_costs(draft.read(RAW), RAW, rows_per_page=100), "lookup_column", "share_read"))
 
     assert_same_rows(dicts(draft.read(RAW)), sales)
-    assert before["retailerid"] > 0.9 and max(after.values()) < 0.35
     files = local_files(draft.read(RAW))
     assert len(files) == 2 and all(pq.read_metadata(file).row_group(0).column(1).has_column_index for file in files)
-    assert rows_scanned(draft.read(RAW).where("retailerid = 500")) < 0.35 * len(sales)
+    for column, value in {"productid": 500**5, "retailerid": 500, "date": date(2024, 1, 15)}.items():
+        assert rows_scanned(look_up(draft, RAW, column, value)) < 0.35 * len(sales)
+
+
+def test_lookups_skip_most_rows_straight_after_a_load_and_a_build(spark, warehouse):
+    fields = {name: F.lit(value) for name, value in record(1).items()} | {
+        "saleid": F.expr("string(id)"),
+        "productid": F.expr("string(pmod(hash(id), 997))"),
+        "retailerid": F.expr("string(id % 500)"),
+        "date": F.expr("if(id < 60000, '2024-02-01', '2024-03-01')"),
+    }
+    names = {
+        "productname": F.expr("'P' || productid"),
+        "retailername": F.expr("'R' || retailerid"),
+        "channel": F.expr("if(id % 10 = 0, 'Online', 'Offline')"),
+    }
+    ingest_records(warehouse, spark.range(64_000).withColumns(fields).withColumns(names))
+    release = build_warehouse(warehouse, source=None, load_date=None).release
+    lookups = {
+        RAW: {"productid": 300, "retailerid": 127, "date": date(2024, 3, 1)},
+        FACT: {"product_id": 300, "retailer_id": 127, "sale_date": date(2024, 3, 1)},
+        MONTHLY: {"month": 3, "product_name": "P300", "retailer_name": "R127", "channel": "Online"},
+    }
+    for table, sought in lookups.items():
+        for column, value in sought.items():
+            assert 0 < rows_scanned(look_up(release, table, column, value)) < 64_000 / 3
+
+
+def test_the_ranges_of_files_cover_all_rows(spark, warehouse):
+    sales = [sale(1, productid=9), sale(2, productid=10), sale(3, productid=None), sale(4, date="2024-03-01")]
+    ranges = file_ranges(fill(warehouse, {RAW: frame(spark, RAW, sales)}), RAW).where("lookup_column = 'productid'")
+    found = values(ranges, "year_month", "row_count", "null_count", "lowest", "highest")
+    assert found == [(202402, 3, 1, "9", "10"), (202403, 1, 0, "10", "10")]
 
 
 def test_scratch_data_goes_to_the_shared_folder_and_a_scope_frees_only_its_own(spark):
