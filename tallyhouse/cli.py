@@ -14,8 +14,8 @@ from tallyhouse.analytics.changes import release_diff
 from tallyhouse.catalog import ALL_TABLES
 from tallyhouse.models.suite import CHECKS, run_suite
 from tallyhouse.plans.build import BuildOptions, BuildReport, Mode, build_warehouse
+from tallyhouse.plans.compaction import compact
 from tallyhouse.plans.ingest import LoadOptions, LoadReport, LoadStatus, ingest_csv, ingest_csv_to_database
-from tallyhouse.plans.layout import LOOKUP_COLUMNS, cluster_table, merge_writes
 from tallyhouse.plans.nightly import load_and_build
 from tallyhouse.plans.steps import MODELS
 from tallyhouse.queries import all_queries
@@ -114,10 +114,7 @@ def _compact(spark: SparkSession, args: Namespace) -> bool:
     """Merge the small files that appends leave, and cluster the raw, fact and monthly tables for lookups."""
     warehouse = _existing_warehouse(spark, args)
     for table in filter(warehouse.release().has, ALL_TABLES):
-        with warehouse.draft() as draft:
-            rewrite = cluster_table if table in LOOKUP_COLUMNS else merge_writes
-            rewrite(draft, table, args.months)
-            draft.publish()
+        compact(warehouse, table, args.months)
     return True
 
 

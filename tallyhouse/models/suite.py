@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.columns import constant_rows
 from tallyhouse.functions.sales import CHANNELS, OFFLINE
-from tallyhouse.operators.checks import AllowedValues, Check, NotNull, Unique, count_failures
+from tallyhouse.operators.checks import AllowedValues, Check, NotNull, Unique, count_failures, offending_rows
 from tallyhouse.session import run_together
-from tallyhouse.tables import BRANDS, CATEGORIES, FACT, MONTHLY, PRODUCTS, RAW, RETAILERS, STAGING, Table
+from tallyhouse.tables import BRANDS, CATEGORIES, FACT, LONG, MONTHLY, PRODUCTS, RAW, RETAILERS, STAGING, TEXT, Table
 
 REQUIRED_SALE_FIELDS = ("saleid", "productid", "productname", "quantity", "price", "date")
 
@@ -33,6 +34,48 @@ CHECKS: dict[Table, tuple[Check, ...]] = {
     MONTHLY: (NotNull("year"), NotNull("month")),
 }
 
+CHECK_EVIDENCE = Table(
+    "check_evidence",
+    {
+        "model": TEXT,
+        "column_name": TEXT,
+        "check_name": TEXT,
+        "row_id": LONG,
+        "member_name": TEXT,
+        "brand_id": LONG,
+        "category_id": LONG,
+        "channel": TEXT,
+        "location": TEXT,
+    },
+)
+
+# Where each table has the columns of the evidence that apply to it.
+_EVIDENCE_SOURCES = {
+    RAW: {"row_id": "saleid"},
+    STAGING: {"row_id": "sale_id"},
+    FACT: {"row_id": "sale_id"},
+    BRANDS: {"row_id": "brand_id", "member_name": "brand_name"},
+    CATEGORIES: {"row_id": "category_id", "member_name": "category_name"},
+    PRODUCTS: {
+        "row_id": "product_id",
+        "member_name": "product_name",
+        "brand_id": "brand_id",
+        "category_id": "category_id",
+    },
+    RETAILERS: {"row_id": "retailer_id", "member_name": "retailer_name", "channel": "channel", "location": "location"},
+    MONTHLY: {},
+}
+
+
+def evidence_of(table: Table, rows: DataFrame, failed: Sequence[Check]) -> DataFrame:
+    """The rows of `check_evidence` for some checks that the rows of a table have failed."""
+    sources = {"model": f"'{table.name}'", "column_name": "column_name", "check_name": "check_name"}
+    sources |= _EVIDENCE_SOURCES[table]
+    kinds = CHECK_EVIDENCE.types.items()
+    return offending_rows(rows, failed).selectExpr(
+        *(f"CAST({sources.get(name, 'NULL')} AS {kind.simpleString()}) AS {name}" for name, kind in kinds)
+    )
+
 
 def check_label(table: Table, check: Check) -> str:
     """The name of a check in reports and options: `model.column.check`."""

@@ -96,6 +96,26 @@ def count_failures(rows: DataFrame, checks: Sequence[Check]) -> dict[Check, int]
     return failures | {check: check.violations(rows).count() for check in integer_keys if failures[check]}
 
 
+def offending_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Each row once for every check that it offends, which `column_name` and `check_name` name.
+
+    All rows with a repeated value offend, the first included. The other checks share one scan.
+    """
+
+    def label(check: Check) -> Column:
+        return F.struct(F.lit(check.column).alias("column_name"), F.lit(check.name).alias("check_name"))
+
+    found = [
+        rows.join(check.violations(rows), check.column, "left_semi").select("*", F.inline(F.array(label(check))))
+        for check in checks
+        if isinstance(check, Unique)
+    ]
+    if offences := {check: check.offends() for check in checks if not isinstance(check, Unique)}:
+        labels = F.array_compact(F.array(*(F.when(offends, label(check)) for check, offends in offences.items())))
+        found.append(rows.where(any_of(offences.values())).select("*", F.inline(labels)))
+    return union_all(found)
+
+
 def missing_values(rows: DataFrame, required: Sequence[str], identity: Sequence[str]) -> DataFrame:
     """One row per distinct `identity` and required column that is null in it, named in `column_name`."""
     null_columns = F.array_compact(F.array(*(F.when(F.col(name).isNull(), name) for name in required)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models.staging import stage_sales
 from tallyhouse.operators.joins import union_all
+from tallyhouse.plans.build import BuildOptions, Mode, build_warehouse
 from tallyhouse.session import run_together
 from tallyhouse.sources.datasets import read_table
 from tallyhouse.sources.line_archive import restore_files
@@ -87,6 +88,14 @@ def warehouse_with_raw(spark: SparkSession, data_dir: str) -> Warehouse:
     return scratch_warehouse(spark, copies={RAW: read_table(spark, data_dir, RAW)})
 
 
+def built_warehouse(spark: SparkSession, data_dir: str, sales: DataFrame | None = None) -> Warehouse:
+    """A scratch warehouse with the stored dimensions, and the other models built from `sales` or the raw table."""
+    warehouse = scratch_warehouse(spark, stored_dimensions(spark, data_dir, *_STORED))
+    source = read_table(spark, data_dir, RAW) if sales is None else sales
+    build_warehouse(warehouse, source, FULL_LOAD_DATE, BuildOptions(Mode.MISSING_ONLY, gate=False))
+    return warehouse
+
+
 def written(table: Table, rows: DataFrame, layout: Layout = BY_MONTH) -> DataFrame:
     """Write `rows` as a table of a scratch warehouse, and read that."""
     draft = scratch_warehouse(rows.sparkSession).draft()
@@ -96,9 +105,10 @@ def written(table: Table, rows: DataFrame, layout: Layout = BY_MONTH) -> DataFra
 
 def embedded_database_url(spark: SparkSession) -> str:
     """The URL of a new Derby database in scratch space, with its log beside it. Only this process can open it."""
-    if not runs_on_one_machine(spark):
+    location = urlparse(scratch_path(spark, "database"))
+    if not runs_on_one_machine(spark) or location.scheme not in ("", "file"):
         raise ValueError(f"set {JDBC_URL_SETTING} to a database that all executors can reach")
-    folder = Path(urlparse(scratch_path(spark, "database")).path)
+    folder = Path(location.path)
     spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", str(folder.parent / "derby.log"))
     return f"jdbc:derby:{folder};create=true"
 

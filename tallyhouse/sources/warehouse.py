@@ -187,14 +187,15 @@ class Draft(Release):
     def replace_parts(self, table: Table, rows: DataFrame, parts: Collection[Part], layout: Layout = BY_MONTH) -> None:
         """Drop the stored rows of some blocks of some months, then add `rows` to wherever they belong."""
         kept = {path: part for path, part in self.paths(table).items() if part not in parts}
-        folders: MonthFolders = {}
-        for path, (month, _) in (kept | self._write(table, rows, layout)).items():
-            folders.setdefault(month, []).append(path)
-        self.folders[table.name] = folders
+        self._set_paths(table, kept | self._write(table, rows, layout))
+
+    def drop_folders(self, table: Table, paths: Collection[str]) -> None:
+        """Take some folders out of the table. Their files stay, for the releases that name them."""
+        self._set_paths(table, {path: part for path, part in self.paths(table).items() if path not in paths})
 
     def clear(self, table: Table) -> None:
         """Leave the table without rows."""
-        self.folders[table.name] = {}
+        self._set_paths(table, {})
 
     def added(self, table: Table) -> DataFrame:
         """The rows that this draft wrote to the table."""
@@ -229,6 +230,12 @@ class Draft(Release):
             raise PublishConflict(f"another job has published release {self.number}") from error
         return release
 
+    def _set_paths(self, table: Table, paths: dict[str, Part]) -> None:
+        folders: MonthFolders = {}
+        for path, (month, _) in paths.items():
+            folders.setdefault(month, []).append(path)
+        self.folders[table.name] = folders
+
     def _write(self, table: Table, rows: DataFrame, layout: Layout) -> dict[str, Part]:
         """Write the rows to a new folder, and return the paths of the parts in it."""
         folder = OwnFolder(self.spark, f"{self.warehouse.root}/{table.name}", "write")

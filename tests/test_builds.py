@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -10,11 +10,13 @@ import pytest
 
 from tallyhouse.models.facts import monthly_sales
 from tallyhouse.models.staging import stage_sales
-from tallyhouse.models.suite import CHECKS
+from tallyhouse.models.suite import CHECK_EVIDENCE, CHECKS
 from tallyhouse.plans.batches import HELD_BATCHES, audit_and_publish, run_batches
 from tallyhouse.plans.build import BuildOptions, Mode, build_warehouse
+from tallyhouse.plans.compaction import compact
 from tallyhouse.plans.members import merge_retailer_changes
 from tallyhouse.plans.monthly import recompute_newest_month, restate
+from tallyhouse.plans.nightly import load_and_build_monthly
 from tallyhouse.plans.steps import MODELS
 from tallyhouse.queries.updates import warehouse_restart_after_stop
 from tallyhouse.sources.datasets import read_table
@@ -23,7 +25,9 @@ from tallyhouse.tables import (
     ARRIVALS,
     BRANDS,
     CATEGORIES,
+    DELIVERIES,
     FACT,
+    FEED,
     MONTHLY,
     PRODUCTS,
     RAW,
@@ -31,7 +35,7 @@ from tallyhouse.tables import (
     STAGING,
     STORED_RETAILERS,
 )
-from tests.support import arrival, fill, frame, in_order, sale, staged, stored_rows, values
+from tests.support import arrival, fill, frame, in_order, record, sale, staged, stored_rows, values
 
 LOAD_DATE = date(2024, 4, 1)
 INCREMENTAL = BuildOptions(Mode.INCREMENTAL)
@@ -110,6 +114,56 @@ def test_a_run_since_the_last_build_takes_the_late_rows_that_the_mark_passed_ove
         build(warehouse, LATER, catching_up)
 
 
+def test_a_compaction_brings_no_new_rows_and_a_replacement_rebuilds_everything(spark, warehouse):
+    catching_up = BuildOptions(Mode.INCREMENTAL, since_last_build=True)
+    fill(warehouse, {RAW: frame(spark, RAW, EARLY)})
+    build_warehouse(warehouse, None, LOAD_DATE)
+    with warehouse.draft() as draft:
+        draft.append(RAW, frame(spark, RAW, LATER[:1]))
+        draft.publish()
+    compact(warehouse, RAW)
+    report = build_warehouse(warehouse, None, LOAD_DATE, catching_up)
+    assert (report.mode, report.results[RAW].row_count) == (Mode.INCREMENTAL, 1)
+    assert values(warehouse.read(FACT), "sale_id") == values(warehouse.read(RAW), "saleid") == [1, 2, 3, 4]
+
+    fill(warehouse, {RAW: frame(spark, RAW, EARLY[2:])})
+    assert build_warehouse(warehouse, None, LOAD_DATE, catching_up).mode == Mode.FULL
+    assert values(warehouse.read(FACT), "sale_id") == [3]
+
+
+def test_models_follow_each_month_of_appended_refused_and_replacing_deliveries(spark, warehouse):
+    fill(warehouse, {RAW: frame(spark, RAW, [sale(1)])})
+    build_warehouse(warehouse, None, LOAD_DATE)
+    contents = {"2024-01-05": [2, 3], "2024-01-31 23:59": [3, 4], "2024-02-01": [5], "2024-02-02": [1]}
+    deliveries = [
+        {"delivery_id": at, "received_at": datetime.fromisoformat(time), "replace_table": at == 2}
+        for at, time in enumerate(contents)
+    ]
+    feed = [
+        {"delivery_id": at, "line_no": saleid, **record(saleid, date="soon")}
+        for at, ids in enumerate(contents.values())
+        for saleid in ids
+    ]
+    totals = load_and_build_monthly(warehouse, frame(spark, DELIVERIES, deliveries), frame(spark, FEED, feed), None)
+    assert totals.count() == 14
+    assert values(totals.where("model = 'monthly_product_sales'").drop("model")) == [
+        (date(2024, 1, 1), "incremental", 2, 6, Decimal("59.94")),
+        (date(2024, 2, 1), "full", 1, 4, Decimal("39.96")),
+    ]
+
+
+def test_products_that_stay_behind_keep_their_brands_and_the_evidence_is_stored(warehouse):
+    build(warehouse, EARLY)
+    report = build(warehouse, [*EARLY, *LATER, sale(9, productname="Light")])
+    held = {"dim_brands": "held", "dim_categories": "held"}
+    assert statuses(report) == held | {"dim_products": "failed", "monthly_product_sales": "skipped"}
+    products = warehouse.read(PRODUCTS).drop("category_name")
+    named = products.join(warehouse.read(BRANDS), "brand_id").join(warehouse.read(CATEGORIES), "category_id")
+    assert values(named, "product_id", "brand_name", "category_name") == [(10, "Acme", "Home")]
+    evidence = values(warehouse.read(CHECK_EVIDENCE), "model", "check_name", "row_id", "member_name")
+    assert evidence == [("dim_products", "unique", 10, name) for name in ("Lamp", "Light")]
+
+
 def test_a_failed_model_is_not_written_and_stops_only_what_depends_on_it(warehouse):
     report = build(warehouse, [sale(1), sale(2, brand=None)])
     assert statuses(report) == {"dim_brands": "failed", "dim_products": "skipped", "monthly_product_sales": "skipped"}

@@ -95,6 +95,12 @@ def test_sales_reach_staging_and_fact_from_the_raw_table_without_a_shuffle(spark
     assert len(copies) == 2 and not any("Exchange" in plan for plan in copies)
 
 
+def test_the_three_product_dimensions_share_one_scan_of_staging(spark, warehouse, written_plans):
+    build_warehouse(warehouse, frame(spark, RAW, [sale(1), sale(2)]), load_date=None)
+    scans = re.findall(rf"FileScan .*/{STAGING.name}/.*ReadSchema: (.*)", "".join(written_plans.values()))
+    assert sum("brand" in schema or "category" in schema for schema in scans) == 1
+
+
 @pytest.mark.parametrize(("day", "shuffled"), [("id div 10", False), ("id % 1000", True)], ids=["in order", "mixed"])
 def test_a_copy_is_shuffled_only_if_its_tasks_meet_many_months(spark, day, shuffled):
     tasks = max(spark.sparkContext.defaultParallelism, 8)
