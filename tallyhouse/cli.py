@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import os
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.analytics.changes import release_diff
 from tallyhouse.catalog import ALL_TABLES
 from tallyhouse.models.suite import CHECKS, run_suite
+from tallyhouse.operators.cleaning import InvalidFilter
 from tallyhouse.plans.build import BuildOptions, BuildReport, Mode, build_warehouse
 from tallyhouse.plans.compaction import compact
 from tallyhouse.plans.ingest import LoadOptions, LoadReport, LoadStatus, ingest_csv, ingest_csv_to_database
@@ -45,8 +47,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    succeeded = args.command(create_session(), args)
-    return 0 if succeeded else 1
+    try:
+        return 0 if args.command(create_session(), args) else 1
+    except InvalidFilter as error:
+        print(f"load: {error}", file=sys.stderr)
+        return 1
 
 
 def _run(spark: SparkSession, args: Namespace) -> bool:

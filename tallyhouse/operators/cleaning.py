@@ -26,6 +26,10 @@ DEFAULTS = {
 INTEGER_FIELDS = ("productid", "retailerid", "quantity")
 
 
+class InvalidFilter(ValueError):
+    """A load's filter names no field, or its value cannot be read in the type of that field."""
+
+
 def parse_as(text: Column, kind: DataType) -> Column:
     """Read text as a value of `kind`; null if it is missing or unreadable."""
     if isinstance(kind, IntegralType):
@@ -61,8 +65,11 @@ def filter_equal(sales: DataFrame, column: str | None = None, value: str | None
         return sales
     field = column.lower()
     if field not in SALE_FIELDS:
-        raise ValueError(f"cannot filter on {column!r}; the fields are {', '.join(SALE_FIELDS)}")
-    return sales.where(F.col(field) == parse_as(F.lit(value), sales.schema[field].dataType))
+        raise InvalidFilter(f"cannot filter on {column!r}; the fields are {', '.join(SALE_FIELDS)}")
+    wanted = parse_as(F.lit(value), sales.schema[field].dataType)
+    if sales.sparkSession.sql("VALUES (1)").select(wanted.isNull()).first()[0]:
+        raise InvalidFilter(f"cannot read {value!r} as a value of {column}")
+    return sales.where(F.col(field) == wanted)
 
 
 def clean_and_filter(records: DataFrame, filters: DataFrame, on: str) -> DataFrame:

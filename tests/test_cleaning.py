@@ -104,7 +104,6 @@ def test_float_prices_of_the_feed_are_those_of_numpy(spark, data_dirs):
         ("Date", "1970-01-01", [2]),
         ("BRAND", "Unknown", [3]),
         ("Price", "9.990", [1, 2, 3]),
-        ("Quantity", "two", []),
         ("Date", "", [1, 2, 3]),
         (None, "7", [1, 2, 3]),
     ],
@@ -114,9 +113,10 @@ def test_the_filter_sees_cleaned_values(spark, column, value, kept):
     assert values(filter_equal(sales, column, value), "saleid") == kept
 
 
-def test_a_filter_on_an_unknown_column_is_an_error(spark):
-    with pytest.raises(ValueError, match="Colour"):
-        filter_equal(clean_records(frame(spark, RECORDS, [])), "Colour", "red")
+@pytest.mark.parametrize(("column", "value"), [("Colour", "red"), ("Quantity", "two"), ("Date", "24/02/2024")])
+def test_a_filter_on_an_unknown_column_or_an_unreadable_value_is_an_error(spark, column, value):
+    with pytest.raises(ValueError, match=column):
+        filter_equal(clean_records(frame(spark, RECORDS, [])), column, value)
 
 
 def test_the_profile_compares_uncleaned_text(spark):

@@ -11,6 +11,7 @@ from tallyhouse.cli import main
 from tallyhouse.plans.steps import MODELS
 from tallyhouse.queries import all_queries
 from tallyhouse.queries.inputs import embedded_database_url
+from tallyhouse.sources.csv_files import HEADER
 from tallyhouse.streaming.csv_ingest import LANDED_SALES
 from tallyhouse.tables import FACT, MONTHLY, RAW
 from tests.support import csv_line, sale, values, write_csv, write_tables
@@ -34,6 +35,15 @@ def test_a_full_load_and_then_one_day(run, warehouse, tmp_path, capsys):
     assert values(warehouse.read(MONTHLY)) == [(2024, 2, "Lamp", "Shop", "Offline", 4, Decimal("39.96"))]
 
 
+def test_an_unreadable_export_or_filter_is_an_error_but_an_empty_export_is_not(run, warehouse, tmp_path):
+    foreign = write_csv(tmp_path / "foreign.csv", csv_line(1), header=HEADER.lower())
+    assert run("run", "--csv", foreign, "--replace") == 1
+    export = write_csv(tmp_path / "export.csv", csv_line(1))
+    assert run("run", "--csv", export, "--filter-column", "Date", "--filter-value", "24/02/2024") == 1
+    assert run("run", "--csv", write_csv(tmp_path / "empty.csv")) == 0
+    assert not warehouse.release().has(RAW)
+
+
 def test_sql_reads_any_release_and_old_folders_are_only_listed(spark, run, tmp_path, capsys):
     for saleid in (111, 222):
         run("ingest", "--csv", write_csv(tmp_path / f"{saleid}.csv", csv_line(saleid)), "--replace")
