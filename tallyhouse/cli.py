@@ -28,12 +28,13 @@ from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.csv_ingest import ingest_csv_stream
 from tallyhouse.streaming.inbox import arrival_stream, line_stream
 from tallyhouse.streaming.monitoring import monitor_loads, track_upload_sessions
-from tallyhouse.streaming.sales import maintain_brands, maintain_fact, maintain_monthly_sales
+from tallyhouse.streaming.sales import maintain_brands, maintain_fact, maintain_monthly_sales, maintain_warehouse
 from tallyhouse.tables import RAW
 
 # Each streaming job with the source that feeds it.
 _STREAMS = {
     "csv": (line_stream, ingest_csv_stream),
+    "warehouse": (arrival_stream, maintain_warehouse),
     "fact": (arrival_stream, maintain_fact),
     "monthly": (arrival_stream, maintain_monthly_sales),
     "brands": (arrival_stream, maintain_brands),
