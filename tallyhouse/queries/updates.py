@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.changes import release_diff
 from tallyhouse.models.facts import monthly_sales
 from tallyhouse.models.staging import stage_latest
-from tallyhouse.operators.incremental import latest_day, month_to_date, not_in_verdicts
+from tallyhouse.operators.incremental import latest_day, latest_per_key, month_to_date, not_in_verdicts, upsert
 from tallyhouse.plans import members
 from tallyhouse.plans.batches import audit_and_publish, run_batches
 from tallyhouse.plans.monthly import recompute_newest_month, restate
 from tallyhouse.plans.upserts import Batch, hold_batch, sales_past_mark, upsert_table, with_action
+from tallyhouse.plans.withdrawal import withdraw_batch
 from tallyhouse.queries.inputs import (
     INCREMENTAL_LOAD_DATE,
+    built_warehouse,
     by_dimension,
     scratch_warehouse,
     staged_arrivals,
@@ -24,8 +26,9 @@ from tallyhouse.queries.inputs import (
 )
 from tallyhouse.session import run_together
 from tallyhouse.sources.datasets import read_table
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Release, Warehouse
-from tallyhouse.tables import ARRIVALS, BRANDS, CATEGORIES, FACT, MONTHLY, PRODUCTS, RETAILERS, STAGING
+from tallyhouse.tables import ARRIVALS, BRANDS, CATEGORIES, FACT, MONTHLY, PRODUCTS, RAW, RETAILERS, STAGING
 
 
 def incr_staging_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +103,13 @@ def warehouse_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFram
     return reopened.read(FACT)
 
 
+def warehouse_batch_withdrawal(spark: SparkSession, data_dir: str, batch_no: int = 7) -> DataFrame:
+    """The sales that are restored or deleted when one batch is taken back out of a warehouse that has them all."""
+    raw, arrivals = read_table(spark, data_dir, RAW), read_table(spark, data_dir, ARRIVALS)
+    corrections = materialize(latest_per_key(arrivals, ["saleid"], ["arrival_id"]))
+    return withdraw_batch(built_warehouse(spark, data_dir, upsert(raw, corrections, "saleid")), batch_no, raw, arrivals)
+
+
 def batch_audit_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which batches pass the source checks and are published to the raw table."""
     return audit_and_publish(warehouse_with_raw(spark, data_dir), read_table(spark, data_dir, ARRIVALS))

@@ -18,6 +18,7 @@ from tallyhouse.plans.members import merge_retailer_changes
 from tallyhouse.plans.monthly import recompute_newest_month, restate
 from tallyhouse.plans.nightly import load_and_build_monthly
 from tallyhouse.plans.steps import MODELS
+from tallyhouse.plans.withdrawal import withdraw_batch
 from tallyhouse.queries.updates import warehouse_restart_after_stop
 from tallyhouse.sources.datasets import read_table
 from tallyhouse.sources.warehouse import Draft, Warehouse
@@ -245,6 +246,21 @@ def test_months_are_replaced_and_restated_in_place(spark, warehouse):
     assert values(draft.read(MONTHLY)) == values(expected) and draft.months(MONTHLY) == [202302, 202312, 202402]
 
 
+def test_withdrawn_batches_leave_no_trace_and_none_comes_back(spark, warehouse):
+    moved, new = {"date": "2024-03-01", "quantity": 5}, {"date": "2024-04-01"}
+    rows = [arrival(1, 1, quantity=9), arrival(2, 1, batch_no=2, **moved), arrival(3, 4, batch_no=2, **new)]
+    before = build(warehouse, [sale(1, **moved), *EARLY[1:], sale(4, **new)]).release
+    history = frame(spark, RAW, EARLY), frame(spark, ARRIVALS, rows * 2)
+    assert withdraw_batch(warehouse, 1, *history).isEmpty()
+    for _ in range(2):
+        outcomes = values(withdraw_batch(warehouse, 2, *history), "sale_id", "action", "quantity", "revenue_change")
+        assert outcomes == [(1, "restored", 2, Decimal("-29.97")), (4, "deleted", None, Decimal("-19.98"))]
+    after = warehouse.release()
+    assert after.number == before.number + 2 and after.months(MONTHLY) == [202302, 202401, 202402]
+    assert values(after.read(STAGING)) == values(staged(spark, EARLY))
+    assert after.paths(MONTHLY, [202401, 202402]) == before.paths(MONTHLY, [202401, 202402])
+
+
 def test_merging_retailer_changes_again_changes_nothing(spark, warehouse, data_dirs):
     sales = stage_sales(read_table(spark, data_dirs["odd"], ARRIVALS), "arrival_id")
     fill(warehouse, {RETAILERS: read_table(spark, data_dirs["odd"], STORED_RETAILERS)})
