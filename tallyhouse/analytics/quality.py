@@ -8,11 +8,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import sum_or_zero
-from tallyhouse.functions.sales import earns_revenue, is_dated, is_identified, without_placeholder, year_and_month
+from tallyhouse.functions.sales import (
+    earns_revenue,
+    is_dated,
+    is_identified,
+    sale_total,
+    without_placeholder,
+    year_and_month,
+)
 from tallyhouse.models.suite import STORE_HAS_LOCATION
 from tallyhouse.session import run_together
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.tables import MONEY
+from tallyhouse.sources.scratch import materialize, materialize_and_measure
+from tallyhouse.tables import MONEY, STAGING
 
 
 def stores_without_location(sales: DataFrame) -> DataFrame:
@@ -108,39 +115,48 @@ def reporting_gaps(sales: DataFrame, min_days: int = 14) -> DataFrame:
 def daily_volumes(sales: DataFrame, weeks: int = 4, factor: int = 2) -> DataFrame:
     """Each day's number of sales beside the usual one, to find days that were loaded in part, twice or not at all.
 
-    Usual is the lower median of the same weekday in the `weeks` before and after, a day without sales counting 0.
-    `volume` is `low` or `high` if the day is off by more than `factor`, and else `usual`. A day without sales is
-    listed if some would be usual.
+    Usual is the median of the same weekday in the `weeks` before and after, as far as they lie between the first and
+    the last dated sale; a day without sales counts 0. Of two middle values, a day with sales gets the upper and one
+    without the lower, so that a mistyped year far outside the real span raises no alarms along its edges.
+
+    `volume` is `low` or `high` if the day is off by `factor` or more, else `usual`, and null without any neighbours.
+    A day without sales is listed if some would be usual.
     """
-    daily = sales.where(is_dated()).groupBy("sale_date").count()
+    daily, span = materialize_and_measure(
+        sales.where(is_dated()).groupBy(F.unix_date("sale_date").alias("day")).count(),
+        first=F.min("day"),
+        last=F.max("day"),
+    )
     # Each day lends its count to its neighbours, which needs neither a calendar nor a window over all days.
     lent = daily.withColumn("shift", F.explode(F.sequence(F.lit(-weeks), F.lit(weeks))))
     is_own = F.col("shift") == 0
-    busiest_first = F.sort_array(F.collect_list(F.when(~is_own, F.col("count"))), asc=False)
-    days = lent.groupBy(F.date_add("sale_date", F.col("shift") * 7).alias("sale_date")).agg(
+    days = lent.groupBy((F.col("day") + F.col("shift") * 7).alias("day")).agg(
         F.sum(F.when(is_own, F.col("count")).otherwise(0)).alias("sales_count"),
-        F.coalesce(F.get(busiest_first, weeks), F.lit(0)).alias("usual_count"),
+        F.sort_array(F.collect_list(F.when(~is_own, F.col("count"))), asc=False).alias("busiest_first"),
+    )
+
+    day, count = F.col("day"), F.col("sales_count")
+    first, last = (F.lit(span[end]).cast("int") for end in ("first", "last"))
+    neighbours = sum(F.least(F.floor(distance / 7), F.lit(weeks)) for distance in (day - first, last - day))
+    middle = ((neighbours - F.sign(count)) / 2).cast("int")
+    usual = F.when(neighbours > 0, F.coalesce(F.get("busiest_first", middle), F.lit(0)))
+    volume = F.when(count * factor <= usual, "low").when(count >= usual * factor, "high").when(neighbours > 0, "usual")
+    return days.where(day.between(first, last) & ((count > 0) | (usual > 0))).select(
+        F.date_from_unix_date(day).alias("sale_date"), count, usual.alias("usual_count"), volume.alias("volume")
     )
-    count, usual = F.col("sales_count"), F.col("usual_count")
-    volume = F.when(count * factor < usual, "low").when(count > usual * factor, "high").otherwise("usual")
-    return days.where(count + usual > 0).withColumn("volume", volume)
 
 
 def look_alike_sales(sales: DataFrame) -> DataFrame:
-    """Sales whose facts differ in nothing but their id, as when a file is numbered anew and delivered again.
+    """Sales and returns that differ in nothing but their id, as when a file is numbered anew and delivered again.
 
-    The key cannot catch these. Each row is a set of them, and `excess_revenue` is that of all but one. Sales with a
-    defaulted id, date or amount are left out, since defaults make different sales look alike.
+    The key cannot catch these. Each row is a set of them, nulls being equal, and `excess_revenue` is that of all
+    but one.
     """
-    real = sales.where(earns_revenue() & is_dated() & is_identified("product_id") & is_identified("retailer_id"))
-    excess = F.col("price") * F.col("quantity") * (F.col("sales_count") - 1)
-    return (
-        real.groupBy("sale_date", "product_id", "retailer_id", "price", "quantity")
-        .agg(
-            F.count("*").alias("sales_count"),
-            F.min("sale_id").alias("first_sale_id"),
-            F.max("sale_id").alias("last_sale_id"),
-        )
-        .where(F.col("sales_count") > 1)
-        .withColumn("excess_revenue", excess.cast(MONEY))
+    fields = [name for name in STAGING.columns if name not in ("sale_id", "total")]
+    sets = sales.groupBy(*fields).agg(
+        F.count("*").alias("sales_count"),
+        F.min("sale_id").alias("first_sale_id"),
+        F.max("sale_id").alias("last_sale_id"),
     )
+    excess = sale_total() * (F.col("sales_count") - 1)
+    return sets.where(F.col("sales_count") > 1).withColumn("excess_revenue", excess.cast(MONEY))

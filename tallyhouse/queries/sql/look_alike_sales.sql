@@ -1,6 +1,5 @@
-SELECT date AS sale_date, productid AS product_id, retailerid AS retailer_id, price, quantity, count(*) AS sales_count,
-       min(saleid) AS first_sale_id, max(saleid) AS last_sale_id, sum(total) - min(total) AS excess_revenue
-FROM $valued_sales
-WHERE earns AND dated AND productid <> 0 AND retailerid <> 0
+SELECT * EXCLUDE (sale_id, total), count(*) AS sales_count, min(sale_id) AS first_sale_id,
+       max(sale_id) AS last_sale_id, sum(total) - min(total) AS excess_revenue
+FROM $stg_sales
 GROUP BY ALL
 HAVING count(*) > 1
