@@ -31,17 +31,24 @@ def spark(tmp_path_factory):
     return session
 
 
+class DataDirs(dict):
+    """Folders of tables by name. Only a test that asks for generated ones needs TEST_DATA_DIR."""
+
+    GENERATED = {"small": "sf0.001", "medium": "sf0.01", "large": "sf0.1"}
+
+    def __missing__(self, name: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds {', '.join(self.GENERATED.values())}")
+        return str(Path(os.environ["TEST_DATA_DIR"], self.GENERATED[name]))
+
+
 @pytest.fixture(scope="session")
-def data_dirs(tmp_path_factory) -> dict[str, str]:
+def data_dirs(tmp_path_factory) -> DataDirs:
     """The generated tables at three sizes, tables full of odd rows, and tables without rows."""
-    given = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "small": str(given / "sf0.001"),
-        "medium": str(given / "sf0.01"),
-        "large": str(given / "sf0.1"),
-        "odd": write_tables(tmp_path_factory.mktemp("odd"), odd_tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(INPUT_TABLES, [])),
-    }
+    return DataDirs(
+        odd=write_tables(tmp_path_factory.mktemp("odd"), odd_tables()),
+        empty=write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(INPUT_TABLES, [])),
+    )
 
 
 @pytest.fixture
