@@ -4,8 +4,8 @@ One tree over a whole corpus would prune nothing, because the bitmaps of its upp
 sets into neighbourhoods that together hold every similar pair, and the trees work inside those:
 
 1. Documents with equal sets become one node.
-2. Two similar sets must share one of their rarest shingles (the prefix principle of Chaudhuri et al., 2006). All
-   nodes with such a shingle join the neighbourhood of the first of them.
+2. Two similar sets must share several of their rarest shingles (the prefix schemes of Wang et al., 2012). The nodes
+   with such a shingle join the neighbourhood of the first of them.
 3. Trees of hashed bitmaps, about a byte per shingle, find the candidates in each neighbourhood.
 4. Only the texts of candidates are fetched again. Trees of exact bitmaps find the links in each connected cluster.
 
@@ -43,7 +43,7 @@ _ROW_KEY = ["fingerprint_0", "fingerprint_1"]
 _TILE = ["group", "width_log", "low_block", "high_block"]
 _SUMMARIES = (
     "doc_id bigint, fingerprint_0 bigint, fingerprint_1 bigint, n_shingles bigint, digest binary, "
-    "rarest array<bigint>, signature binary, width_logs array<int>"
+    "rarest array<bigint>, spare bigint, signature binary, width_logs array<int>"
 )
 
 
@@ -119,7 +119,8 @@ def _classes(documents: DataFrame, options: JoinOptions) -> DataFrame:
         sets = rows.join(_broadcast_if_few(firsts, nodes.count()), "row")
         candidates = _search(_neighbourhoods(sets), _leaves_of_signatures, options)
         links = _search(_clusters(candidates, sets, texts), leaves_of_texts, options)
-        return assign_classes(rows.drop("rarest", "signature", "width_logs"), nodes, links, ["digest"], "doc_id")
+        slim = rows.drop("rarest", "spare", "signature", "width_logs")
+        return assign_classes(slim, nodes, links, ["digest"], "doc_id")
 
     return materialize_result(documents.sparkSession, compute)
 
@@ -135,7 +136,7 @@ def _summarise(texts: DataFrame, options: JoinOptions) -> DataFrame:
     frequencies = texts.sparkSession.sparkContext.broadcast(np.minimum(counts, 2**32 - 1).astype(np.uint32))
 
     def rarest(shingles: np.ndarray) -> np.ndarray:
-        needed = len(shingles) - options.least_overlap(len(shingles)) + 1
+        needed = len(shingles) - options.least_overlap(len(shingles)) + 1 + _spare(len(shingles))
         return shingles[np.argsort(frequencies.value[shingles >> shift], kind="stable")[:needed]]
 
     def width_logs(size: int) -> list[int]:
@@ -150,6 +151,7 @@ def _summarise(texts: DataFrame, options: JoinOptions) -> DataFrame:
                 "n_shingles": sizes,
                 "digest": pa.array((xxhash.xxh3_128_digest(each) if len(each) else None for each in sets), pa.binary()),
                 "rarest": as_lists(np.concatenate(prefixes).view(np.int64), offsets_of(list(map(len, prefixes)))),
+                "spare": [_spare(options.least_overlap(size)) for size in sizes],
                 "signature": list(map(_signature, sets)),
                 "width_logs": pa.array(map(width_logs, sizes), pa.list_(pa.int32())),
             }
@@ -161,11 +163,17 @@ def _summarise(texts: DataFrame, options: JoinOptions) -> DataFrame:
 
 
 def _neighbourhoods(sets: DataFrame) -> DataFrame:
-    """The signature of each node, once for each neighbourhood (`group`) and bitmap width in which it takes part."""
-    postings = sets.select("node", F.explode("rarest").alias("shingle"))
+    """The signature of each node, once for each neighbourhood (`group`) and bitmap width in which it takes part.
+
+    A node shares at least `spare` + 1 of its rarest shingles with any partner, and the two need to meet only at the
+    first. So it passes over the last `spare` that it shares with anyone, which for most nodes are all there are.
+    """
+    postings = sets.select("node", F.posexplode("rarest").alias("place", "shingle"))
     shared = postings.groupBy("shingle").agg(F.min("node").alias("group"), F.count("*").alias("holders"))
-    shared = materialize(shared.where("holders > 1").drop("holders"))
-    members = postings.join(shared, "shingle").select("group", "node").distinct().join(sets, "node")
+    hits = postings.join(materialize(shared.where("holders > 1").drop("holders")), "shingle")
+    in_order = hits.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("place", "group"))).alias("hits"))
+    needed = F.slice("hits.group", 1, F.greatest(F.size("hits") - F.col("spare"), F.lit(0)).cast("int"))
+    members = in_order.join(sets, "node").withColumn("group", F.explode(F.array_distinct(needed)))
     width_log = F.explode("width_logs").alias("width_log")
     return members.select("group", width_log, "node", "copies", "n_shingles", "signature")
 
@@ -217,6 +225,11 @@ def _broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
+def _spare(size: int) -> int:
+    """How many more of its rarest shingles a set offers than it would need to meet each partner once."""
+    return min(size // 32 + 2, size - 1)
+
+
 def _width_log(size: int) -> int:
     return max((_BITS_PER_SHINGLE * size).bit_length(), _MIN_WIDTH_LOG)
 
