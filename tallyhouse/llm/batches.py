@@ -8,16 +8,25 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays take some tens of times the bytes of their texts.
-PORTION_BYTES = 2 << 20
+PORTION_BYTES = 1 << 20
 TOKEN_ID = np.dtype("<u4")
 
 Batches = Iterator[pa.RecordBatch]
 
 
+def limit_arrow_batches(spark: SparkSession, size: str = "8m") -> None:
+    """Have Spark hand texts to Python in small batches, unless the session has chosen their size.
+
+    A running task holds several copies of a batch outside the heap, which by default has up to 64 MB.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, spark.conf.get(setting, size))
+
+
 def clean_text(column: Column | str = "text") -> Column:
     """A column as text that Python can read: null is empty, and invalid UTF-8 becomes U+FFFD."""
     value = F.col(column) if isinstance(column, str) else column

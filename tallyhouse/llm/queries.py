@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.batches import limit_arrow_batches
 from tallyhouse.llm.bpe import encode_documents
 from tallyhouse.llm.embedding_dedup import GridOptions, link_embeddings
 from tallyhouse.llm.jaccard_join import JoinOptions, link_documents
@@ -31,6 +32,8 @@ CONTEXT_TOKENS = 4096
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a table, and set the session up for passing its long rows to Python."""
+    limit_arrow_batches(spark)
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
