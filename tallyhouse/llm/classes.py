@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_and_measure
 
 FINDINGS = "node bigint, root bigint, links bigint"
 
@@ -37,17 +37,30 @@ def findings(nodes: np.ndarray, copies: np.ndarray, one: np.ndarray, other: np.n
     )
 
 
-def collapse_copies(rows: DataFrame, content: Sequence[str], *kept: Column) -> DataFrame:
-    """One row for each non-null value of `content`, with its first `row` as `node` and the number of its `copies`."""
+def collapse_copies(rows: DataFrame, content: Sequence[str], key: str) -> DataFrame:
+    """One row for each non-null value of `content`, with its first `row` as `node` and the number of its `copies`.
+
+    `first` is the place of the copy with the smallest id in the column `key`.
+    """
     grouped = rows.dropna(subset=list(content)).groupBy(*content)
-    return materialize(grouped.agg(F.min("row").alias("node"), F.count("*").alias("copies"), *kept))
+    first = F.min(_place(key)).alias("first")
+    return materialize(grouped.agg(F.min("row").alias("node"), F.count("*").alias("copies"), first))
 
 
 def components_of(found: DataFrame) -> DataFrame:
-    """For each `node` in the stored findings, its `links` over all tiles and the smallest node of its `component`."""
-    followers = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    linked = found.groupBy("node").agg(F.sum("links").alias("links"))
-    return linked.join(followers, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    """For each `node` in the stored findings, its `links` over all tiles and the smallest node of its `component`.
+
+    Each node goes under its smallest root. That leaves a much smaller graph: the roots that some node ties together.
+    """
+    per_node = found.groupBy("node").agg(
+        F.sum("links").alias("links"), F.min("root").alias("leader"), (F.min("root") < F.max("root")).alias("ties")
+    )
+    linked, counts = materialize_and_measure(per_node, ties=F.count_if("ties"))
+    if not counts["ties"]:
+        return linked.select("node", "links", F.col("leader").alias("component"))
+    tied = found.join(linked.where("ties"), "node").select(F.col("root").alias("a"), F.col("leader").alias("b"))
+    merged = linked.join(connected_components(tied).withColumnRenamed("node", "leader"), "leader", "left")
+    return merged.select("node", "links", F.coalesce("component", "leader").alias("component"))
 
 
 def assign_classes(rows: DataFrame, nodes: DataFrame, found: DataFrame, content: Sequence[str], key: str) -> DataFrame:
@@ -56,20 +69,23 @@ def assign_classes(rows: DataFrame, nodes: DataFrame, found: DataFrame, content:
     Of each component, the one row with the smallest id is kept, null ids coming last. Rows without content stand
     alone. Aggregates are stored before they are joined back, which lets Spark split a huge class over many tasks.
     """
-    place = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("id"), "row")
     linked = materialize(
         nodes.join(components_of(found), "node", "left")
         .withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
         .where("n_links > 0")
-        .select(*content, "n_links", F.coalesce("component", "node").alias("component"))
+        .select(*content, "n_links", "component", "first")
     )
-    members = materialize(rows.join(linked, list(content)).select(key, "row", "n_links", "component"))
-    firsts = materialize(members.groupBy("component").agg(F.min(place).alias("first")))
-    classes = members.join(firsts, "component").select("row", "n_links", "first")
-    first = F.coalesce("first", place)
+    firsts = materialize(linked.dropna(subset="component").groupBy("component").agg(F.min("first").alias("overall")))
+    classes = linked.join(firsts, "component", "left").select(*content, "n_links", "overall", "first")
+    first = F.coalesce("overall", "first", _place(key))
     columns = {
         "n_links": F.coalesce("n_links", F.lit(0)),
         "component_id": first["id"],
         "kept": first["row"] == F.col("row"),
     }
-    return rows.join(classes, "row", "left").withColumns(columns).drop("first")
+    return rows.join(classes, list(content), "left").withColumns(columns).drop("overall", "first")
+
+
+def _place(key: str) -> Column:
+    """Orders rows by their ids, nulls last, and those with equal ids by their numbers."""
+    return F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("id"), "row")

@@ -67,7 +67,7 @@ def link_embeddings(embeddings: DataFrame, options: GridOptions = GridOptions())
 
     def compute() -> DataFrame:
         rows, found = materialize_and_measure(_usable(embeddings), width=F.max(F.size("vector")))
-        nodes = collapse_copies(rows, _CONTENT)
+        nodes = collapse_copies(rows, _CONTENT, "vec_id")
         vectors = rows.join(nodes, rows["row"] == nodes["node"]).select("node", "copies", "space", "vector")
         axes = _principal_axes(vectors, int(np.clip(found["width"] or 1, 1, _MAX_PROJECTED)), options.dimensions)
         ordered = _in_grid_order(vectors, axes, options)

@@ -114,7 +114,7 @@ def _classes(documents: DataFrame, options: JoinOptions) -> DataFrame:
 
     def compute() -> DataFrame:
         rows = _summarise(texts, options)
-        nodes = collapse_copies(rows, ["digest"])
+        nodes = collapse_copies(rows, ["digest"], "doc_id")
         firsts = nodes.select(F.col("node").alias("row"), "node", "copies")
         sets = rows.join(_broadcast_if_few(firsts, nodes.count()), "row")
         candidates = _search(_neighbourhoods(sets), _leaves_of_signatures, options)
@@ -192,6 +192,8 @@ def _search(members: DataFrame, leaves_of: Callable[[pa.RecordBatch], Level], op
 
     def search(batches: Batches) -> Batches:
         for tile in runs(batches, _TILE):
+            if len(tile) == 1:
+                continue
             low, high = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
             on_right = None if low == high else tile["block"].to_numpy() == high
             one, other = similar_pairs(leaves_of(tile), on_right, options.exact_threshold)
@@ -206,13 +208,14 @@ def _tiles(members: DataFrame, options: JoinOptions) -> DataFrame:
     """Give each member a block in its group, and repeat it for each block that this one is compared with."""
     rows, shingles = F.count("*"), F.sum("n_shingles")
     blocks = F.least(rows, F.ceil(F.greatest(rows / options.block_rows, shingles / options.block_shingles)))
-    groups = members.groupBy("group", "width_log").agg(rows.alias("rows"), blocks.alias("blocks"))
+    groups = members.groupBy("group", "width_log").agg(blocks.alias("blocks"))
     return (
-        members.join(materialize(groups.where("rows > 1")), ["group", "width_log"])
+        members.join(materialize(groups.where("blocks > 1")), ["group", "width_log"], "left")
+        .fillna(1, "blocks")
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-        .drop("rows", "blocks", "partner")
+        .drop("blocks", "partner")
     )
 
 
