@@ -1,8 +1,9 @@
 """A toxicity classifier that is learned from confirmed toxic texts and unlabelled ones, without clean examples.
 
 It minimises the non-negative risk of Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator"
-(2017). The features are hashed words and word beginnings. Only their presence counts and no weight is negative, so
-a text cannot hide an insult behind any amount of harmless words.
+(2017). The features are hashed words and word beginnings, and whether one comes again within a few lines, which
+tells abuse from a harmless word that happens to begin alike. Only their presence counts and no weight is negative,
+so a text cannot hide an abusive passage behind any amount of harmless words.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ MAX_TOXICITY = 0.3
 
 _SLOT_BITS = 22
 _STEM_BYTES = (4, 5, 6, 7)
+_REPEAT_WITHIN_WORDS = 50
 _ASCII_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _OTHER_SEPARATORS = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 
@@ -132,21 +134,32 @@ def minimise_risk(
 def _presence(texts: pa.Array, slots: np.ndarray | None = None) -> SparseRows:
     """Which features each text has. With `slots`, only those count, and a column is a place in `slots`."""
     words = Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "), _ASCII_SEPARATORS)
-    owners = owners_of(words.offsets)
-    hashes, rows = [mix(words.hashes())], [owners]
+    hashes, positions = [mix(words.hashes())], [np.arange(len(words.starts))]
     for size in _STEM_BYTES:
-        longer = words.lengths >= size
+        longer = np.flatnonzero(words.lengths >= size)
         hashes.append(words.hashes(size)[longer])
-        rows.append(owners[longer])
-    rows, columns = np.concatenate(rows), (np.concatenate(hashes) >> 64 - _SLOT_BITS).astype(np.int64)
-    if slots is not None:
+        positions.append(longer)
+    positions, columns = np.concatenate(positions), (np.concatenate(hashes) >> 64 - _SLOT_BITS).astype(np.int64)
+    if slots is None:
+        rows, columns = _with_repeats(words, positions, columns)
+    else:
         places = np.full(1 << _SLOT_BITS, -1, np.int32)
         places[slots] = np.arange(len(slots))
+        known = (places[columns] >= 0) | (places[columns ^ 1] >= 0)
+        rows, columns = _with_repeats(words, positions[known], columns[known])
         columns = places[columns]
         rows, columns = rows[columns >= 0], columns[columns >= 0]
     return SparseRows(len(texts), *np.divmod(distinct(rows << _SLOT_BITS | columns), 1 << _SLOT_BITS))
 
 
+def _with_repeats(words: Words, positions: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts and slots of the features at these word positions. One that comes again soon also sets slot XOR 1."""
+    slots, positions = np.divmod(np.sort(slots << 32 | positions), 1 << 32)
+    rows = owners_of(words.offsets)[positions]
+    again = np.flatnonzero((np.diff(slots) == 0) & (np.diff(rows) == 0) & (np.diff(positions) <= _REPEAT_WITHIN_WORDS))
+    return np.append(rows, rows[again]), np.append(slots, slots[again] ^ 1)
+
+
 def _telling_slots(in_toxic: np.ndarray, in_all: np.ndarray, toxic: int, unlabelled: int, prior: float) -> np.ndarray:
     """The features that mostly toxic texts have, by falling significance of that."""
     slots = np.flatnonzero(in_toxic >= 2)

@@ -40,6 +40,19 @@ def test_unseen_insults_go_even_at_the_end_of_a_long_text(spark, model):
     assert kept.columns == given.columns and bag(kept, "doc_id", "text") == Counter(clean)
 
 
+def test_a_stem_that_clean_texts_use_too_counts_only_when_it_comes_again_soon(spark):
+    # The words are made up for the test.
+    def text(seed: int, gap: int) -> str:
+        return f"{prose(seed)} blarghed {prose(seed + 5000, gap)} blarghing"
+
+    confirmed = [(number, text(number, 10)) for number in range(60)]
+    unlabelled = [(number, text(number, 10 if number % 5 == 0 else 200)) for number in range(100, 500)]
+    model = fit_toxicity_model(documents(spark, confirmed), documents(spark, unlabelled), prior=0.2)
+    given = [(1, f"{prose(1, 5000)} {text(1001, 49)}"), (2, text(1002, 50)), (3, "blarghed"), (4, "blarghing")]
+    scored = score_toxicity(documents(spark, given).coalesce(1), model)
+    assert bag(scored, "doc_id", "predicted") == Counter([(1, 1), (2, 0), (3, 0), (4, 0)])
+
+
 def test_every_odd_row_gets_a_low_score(spark, model):
     scored = score_toxicity(documents(spark, odd_rows()), model).where("score BETWEEN 0 AND 1")
     assert bag(scored, "doc_id", "predicted") == Counter((doc_id, 0) for doc_id, _ in odd_rows())
