@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.chat_layouts import ASSISTANT
 
+PART_POSITIONS = 256
+
 
 @dataclass(frozen=True)
 class Template:
@@ -56,7 +58,9 @@ class Template:
         return F.transform(loss_spans, lambda span: self.unescape(formatted.substr(span["start"] + 1, span["length"])))
 
 
-def format_conversations(turns: DataFrame, template: Template = Template(), part_positions: int = 256) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, template: Template = Template(), part_positions: int = PART_POSITIONS
+) -> DataFrame:
     """`conv_id`, `part`, the formatted `text` and its `loss_spans`, from the rows of `canonical_turns`.
 
     A span gives the `start`, from 0, and the `length`, in code points, of what one assistant turn says. Each run of
@@ -67,11 +71,10 @@ def format_conversations(turns: DataFrame, template: Template = Template(), part
     is empty, rows with a null id form one conversation, and other columns are ignored. Texts of any length are kept
     whole. An empty table gives an empty result.
     """
-    position = F.coalesce(F.col("position").cast("bigint"), F.lit(2**63 - 1)).alias("position")
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    written = turns.select("conv_id", position, "index", role, text).select(
+    written = _in_parts(turns.select("conv_id", "position", "index", role, text), part_positions).select(
         "conv_id",
-        F.expr(f"position div {part_positions}").alias("part"),
+        "part",
         "position",
         "index",
         (F.col("role") == ASSISTANT).alias("in_loss"),
@@ -92,3 +95,19 @@ def format_conversations(turns: DataFrame, template: Template = Template(), part
             F.sort_array(F.collect_list(F.when(F.col("in_loss"), span))).alias("loss_spans"),
         )
     )
+
+
+def divided_conversations(rows: DataFrame, part_positions: int = PART_POSITIONS) -> DataFrame:
+    """The `conv_id` of each conversation, null included, whose records or turns lie in more than one part.
+
+    Only these have to be put together again after formatting. Nothing but `conv_id` and `position` is read.
+    """
+    parts = _in_parts(rows.select("conv_id", "position"), part_positions).groupBy("conv_id")
+    return parts.agg((F.min("part") < F.max("part")).alias("divided")).where("divided").select("conv_id")
+
+
+def _in_parts(rows: DataFrame, part_positions: int) -> DataFrame:
+    if part_positions < 1:
+        raise ValueError("a part must hold at least one position")
+    position = F.coalesce(F.col("position").cast("bigint"), F.lit(2**63 - 1))
+    return rows.withColumn("position", position).withColumn("part", F.expr(f"position div {part_positions}"))
