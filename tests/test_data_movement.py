@@ -50,6 +50,7 @@ def sales_written(monkeypatch) -> list[tuple[int, bool]]:
     "query",
     [
         "warehouse_atomic_publish",
+        "warehouse_batch_withdrawal",
     ],
 )
 def test_sales_in_order_of_id_are_stored_without_a_shuffle(spark, late_sales, sales_written, query):
