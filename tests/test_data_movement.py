@@ -6,11 +6,12 @@ import pytest
 
 from tallyhouse.operators.incremental import upsert
 from tallyhouse.operators.joins import rows_with_keys, rows_without_keys
+from tallyhouse.plans.upserts import hold_batch, upsert_table
 from tallyhouse.queries import all_queries
 from tallyhouse.session import small_tasks
 from tallyhouse.sources.parquet_files import AS_GROUPED, layout_for_copy, write_parquet
 from tallyhouse.tables import ARRIVALS, FACT, RAW, STAGING
-from tests.support import INPUT_TABLES, arrival, columns, executed_plan, frame, sale, values, write_tables
+from tests.support import INPUT_TABLES, arrival, columns, executed_plan, frame, sale, staged, values, write_tables
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -51,6 +52,7 @@ def sales_written(monkeypatch) -> list[tuple[int, bool]]:
     [
         "warehouse_atomic_publish",
         "warehouse_batch_withdrawal",
+        "stream_live_warehouse",
     ],
 )
 def test_sales_in_order_of_id_are_stored_without_a_shuffle(spark, late_sales, sales_written, query):
@@ -102,3 +104,12 @@ def test_merging_more_keys_than_a_broadcast_holds_does_not_shuffle_the_target(sp
     merged = upsert(target, batch, "id")
     assert "SortMergeJoin" not in executed_plan(merged)
     assert values(merged) == [(key, int(key >= 500)) for key in range(1000)]
+
+
+def test_many_corrections_do_not_shuffle_the_stored_rows_that_stay(spark, warehouse, configure, sales_written):
+    configure({BROADCAST_LIMIT: "1k"})
+    draft = warehouse.draft()
+    draft.replace(FACT, staged(spark, map(sale, range(1000))))
+    upsert_table(draft, FACT, hold_batch(FACT, staged(spark, (sale(key, quantity=9) for key in range(0, 1000, 2)))))
+    assert sales_written[-1] == (1000, False)
+    assert values(draft.read(FACT), "sale_id", "quantity") == [(key, 2 if key % 2 else 9) for key in range(1000)]
