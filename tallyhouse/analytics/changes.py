@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import or_zero, sum_or_zero
 from tallyhouse.functions.sales import is_dated, year_and_month
 from tallyhouse.functions.time import utc_day_sql
-from tallyhouse.operators.joins import rows_with_keys
+from tallyhouse.operators.joins import rows_with_keys, rows_without_keys
 from tallyhouse.operators.keys import split_off_repeats
 from tallyhouse.operators.ordering import running_totals, with_previous
 from tallyhouse.sources.scratch import materialize, materialize_and_measure
@@ -64,7 +64,7 @@ def high_water_mark_drift(arrivals: DataFrame, raw: DataFrame) -> DataFrame:
         (F.col("incremental") != F.col("complete")).alias("stale"),
         (_amount("complete") - _amount("incremental")).alias("gap"),
     )
-    untouched = raw.join(arrivals.select("saleid").distinct(), "saleid", "left_anti").select("date")
+    untouched = rows_without_keys(raw, arrivals, "saleid").select("date")
     return (
         touched.unionByName(untouched, allowMissingColumns=True)
         .groupBy(*year_and_month("date"))

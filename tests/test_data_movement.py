@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from decimal import Decimal
+
 import pytest
 
+from tallyhouse.analytics import changes
 from tallyhouse.operators.incremental import upsert
 from tallyhouse.operators.joins import rows_with_keys, rows_without_keys
 from tallyhouse.plans.upserts import hold_batch, upsert_table
@@ -113,3 +117,16 @@ def test_many_corrections_do_not_shuffle_the_stored_rows_that_stay(spark, wareho
     upsert_table(draft, FACT, hold_batch(FACT, staged(spark, (sale(key, quantity=9) for key in range(0, 1000, 2)))))
     assert sales_written[-1] == (1000, False)
     assert values(draft.read(FACT), "sale_id", "quantity") == [(key, 2 if key % 2 else 9) for key in range(1000)]
+
+
+def probing_joins(rows) -> set[str]:
+    """The kinds of the semi and anti joins that are planned for the rows."""
+    return set(re.findall(r"(\w+Join) .*Left(?:Semi|Anti)", rows._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_the_drift_of_many_arrivals_is_found_without_sorting_the_raw_table(spark, configure):
+    configure({BROADCAST_LIMIT: "1k"})
+    arrivals = frame(spark, ARRIVALS, (arrival(key, key, quantity=3) for key in range(500, 1000)))
+    drift = changes.high_water_mark_drift(arrivals, frame(spark, RAW, map(sale, range(900))))
+    assert probing_joins(drift) == {"BroadcastHashJoin"}
+    assert values(drift) == [(2024, 2, 1000, 100, 400, Decimal("9.99") * (400 + 3 * 100))]
