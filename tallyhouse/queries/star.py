@@ -9,7 +9,7 @@ from tallyhouse.models.star import derive_product_dimensions
 from tallyhouse.queries.inputs import FULL_LOAD_DATE, staged_arrivals, staged_sales, written
 from tallyhouse.session import run_together
 from tallyhouse.sources.datasets import read_table
-from tallyhouse.sources.parquet_files import layout_for_copy
+from tallyhouse.sources.parquet_files import AS_GROUPED, layout_for_copy
 from tallyhouse.tables import (
     BRANDS,
     CATEGORIES,
@@ -68,7 +68,7 @@ def monthly_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sales = staged_sales(spark, data_dir)
     products, retailers = dimensions.product_versions(sales), dimensions.retailer_dimension(sales)
-    return written(MONTHLY, facts.monthly_sales(sales, products, retailers))
+    return written(MONTHLY, facts.monthly_sales(sales, products, retailers, grouped=True), AS_GROUPED)
 
 
 def dim_channel_locations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.analytics import changes
+from tallyhouse.models.facts import monthly_sales
 from tallyhouse.operators.incremental import upsert
 from tallyhouse.operators.joins import rows_with_keys, rows_without_keys
 from tallyhouse.plans.upserts import hold_batch, upsert_table
@@ -130,3 +131,17 @@ def test_the_drift_of_many_arrivals_is_found_without_sorting_the_raw_table(spark
     drift = changes.high_water_mark_drift(arrivals, frame(spark, RAW, map(sale, range(900))))
     assert probing_joins(drift) == {"BroadcastHashJoin"}
     assert values(drift) == [(2024, 2, 1000, 100, 400, Decimal("9.99") * (400 + 3 * 100))]
+
+
+@pytest.mark.parametrize(("limit", "names_shuffled"), [("10MB", False), (-1, True)])
+def test_monthly_totals_are_shuffled_without_names_where_those_fit(spark, configure, limit, names_shuffled):
+    configure({BROADCAST_LIMIT: limit})
+    products = columns(spark, product_id=[1, 1, 2, 2, 3, None], product_name=["Lamp"] * 3 + [None, None, "Rug"])
+    retailers = columns(spark, retailer_id=[5, 6, 7], retailer_name=["Shop"] * 3, channel=[None, None, "Online"])
+    pairs = [(1, 5), (2, 6), (3, 5), (1, 7), (4, 5), (None, 5)]
+    sales = staged(spark, (sale(at, productid=one, retailerid=two, price="3") for at, (one, two) in enumerate(pairs)))
+    totals = monthly_sales(sales, products, retailers)
+    assert bool(re.search(r"Exchange hashpartitioning\(year.*_name", executed_plan(totals))) == names_shuffled
+    expected = [("Lamp", "Shop", "Online", 4, 12), ("Lamp", "Shop", None, 6, 18), (None, "Shop", None, 4, 12)]
+    assert values(totals) == [(2024, 2, *row) for row in expected]
+    assert values(monthly_sales(sales, products, retailers, grouped=True)) == values(totals)
