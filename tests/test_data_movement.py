@@ -148,3 +148,13 @@ def test_monthly_totals_are_shuffled_without_names_where_those_fit(spark, config
     expected = [("Lamp", "Shop", "Online", 4, 12), ("Lamp", "Shop", None, 6, 18), (None, "Shop", None, 4, 12)]
     assert values(totals) == [(2024, 2, *row) for row in expected]
     assert values(monthly_sales(sales, products, retailers, grouped=True)) == values(totals)
+
+
+def test_the_changes_of_many_arrivals_are_found_without_shuffling_the_raw_table(spark, configure, monkeypatch):
+    stored, materialize = [], changes.materialize
+    monkeypatch.setattr(changes, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    configure({BROADCAST_LIMIT: "1k"})
+    arrivals = frame(spark, ARRIVALS, (arrival(key, key, quantity=3) for key in range(500, 1000)))
+    log = changes.change_log(arrivals, frame(spark, RAW, map(sale, range(900))))
+    assert list(map(probing_joins, stored)) == [{"BroadcastHashJoin"}]
+    assert values(log, "sale_id", "action") == [(key, "update" if key < 900 else "insert") for key in range(500, 1000)]
