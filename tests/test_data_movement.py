@@ -61,6 +61,7 @@ def sales_written(monkeypatch) -> list[tuple[int, bool]]:
         "warehouse_restart_after_stop",
         "warehouse_incremental_run",
         "warehouse_live_rebuild",
+        "stg_sales",
     ],
 )
 def test_sales_in_order_of_id_are_stored_without_a_shuffle(spark, late_sales, sales_written, query):
