@@ -62,6 +62,7 @@ def sales_written(monkeypatch) -> list[tuple[int, bool]]:
         "warehouse_incremental_run",
         "warehouse_live_rebuild",
         "stg_sales",
+        "warehouse_check_evidence",
     ],
 )
 def test_sales_in_order_of_id_are_stored_without_a_shuffle(spark, late_sales, sales_written, query):
