@@ -64,6 +64,7 @@ def sales_written(monkeypatch) -> list[tuple[int, bool]]:
         "stg_sales",
         "warehouse_check_evidence",
         "warehouse_full_refresh",
+        "warehouse_lookups",
     ],
 )
 def test_sales_in_order_of_id_are_stored_without_a_shuffle(spark, late_sales, sales_written, query):
