@@ -65,6 +65,7 @@ def sales_written(monkeypatch) -> list[tuple[int, bool]]:
         "warehouse_check_evidence",
         "warehouse_full_refresh",
         "warehouse_lookups",
+        "raw_date_range_read",
     ],
 )
 def test_sales_in_order_of_id_are_stored_without_a_shuffle(spark, late_sales, sales_written, query):
