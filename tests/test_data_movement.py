@@ -60,6 +60,7 @@ def sales_written(monkeypatch) -> list[tuple[int, bool]]:
         "stream_live_warehouse",
         "warehouse_restart_after_stop",
         "warehouse_incremental_run",
+        "deliveries_to_warehouse",
         "warehouse_live_rebuild",
         "stg_sales",
         "warehouse_check_evidence",
