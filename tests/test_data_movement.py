@@ -63,6 +63,7 @@ def sales_written(monkeypatch) -> list[tuple[int, bool]]:
         "deliveries_to_warehouse",
         "warehouse_live_rebuild",
         "stg_sales",
+        "incr_staging_high_water_mark",
         "warehouse_check_evidence",
         "warehouse_full_refresh",
         "warehouse_lookups",
