@@ -67,6 +67,7 @@ def sales_written(monkeypatch) -> list[tuple[int, bool]]:
         "warehouse_check_evidence",
         "warehouse_full_refresh",
         "warehouse_lookups",
+        "warehouse_gated_build",
         "raw_date_range_read",
         "ingest_delivery_replay",
     ],
