@@ -11,9 +11,10 @@ from tallyhouse.analytics import changes
 from tallyhouse.models.facts import monthly_sales
 from tallyhouse.operators.incremental import upsert
 from tallyhouse.operators.joins import rows_with_keys, rows_without_keys
+from tallyhouse.plans import steps
 from tallyhouse.plans.upserts import hold_batch, upsert_table
 from tallyhouse.queries import all_queries
-from tallyhouse.session import small_tasks
+from tallyhouse.session import in_long_tasks, small_tasks
 from tallyhouse.sources.parquet_files import AS_GROUPED, layout_for_copy, write_parquet
 from tallyhouse.tables import ARRIVALS, FACT, RAW, STAGING
 from tests.support import INPUT_TABLES, arrival, columns, executed_plan, frame, sale, staged, values, write_tables
@@ -79,6 +80,34 @@ def test_sales_in_order_of_id_are_stored_without_a_shuffle(spark, late_sales, sa
     assert {shuffled for row_count, shuffled in sales_written if row_count >= sales} == {False}
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        "warehouse_full_refresh",
+    ],
+)
+def test_a_member_is_shuffled_once_per_core_not_once_per_file(spark, late_sales, configure, monkeypatch, query):
+    tasks = {"product_sightings": [], "retailer_dimension": []}
+
+    def noting(name):
+        aggregate = getattr(steps, name)
+        return lambda sales: tasks[name].append(sales.rdd.getNumPartitions()) or aggregate(sales)
+
+    for name in tasks:
+        monkeypatch.setattr(steps, name, noting(name))
+    configure({SPLIT_SIZE: "1m", "spark.sql.files.openCostInBytes": "256k"})
+    all_queries()[query](spark, late_sales[0])
+    assert {max(counts) for counts in tasks.values()} == {spark.sparkContext.defaultParallelism}
+
+
+def test_very_many_rows_get_more_long_tasks_than_there_are_cores(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.session._ROWS_PER_LONG_TASK", 50)
+    cores = spark.sparkContext.defaultParallelism
+    with in_long_tasks(spark.range(100 * cores, numPartitions=4 * cores)) as rows:
+        assert rows.rdd.getNumPartitions() == 2 * cores + 1
+        assert values(rows, "id") == list(range(100 * cores))
+
+
 def test_sales_of_one_month_are_shuffled_if_every_task_meets_every_block(spark):
     ids = spark.range(8_000, numPartitions=8).selectExpr(f"id % 200 * {RAW.ids_per_block} + id AS saleid")
     assert layout_for_copy(RAW, ids.selectExpr("saleid", "date'2024-01-01' AS date")).shuffle
