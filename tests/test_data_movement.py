@@ -12,12 +12,13 @@ from tallyhouse.models.facts import monthly_sales
 from tallyhouse.operators.incremental import upsert
 from tallyhouse.operators.joins import rows_with_keys, rows_without_keys
 from tallyhouse.plans import steps
+from tallyhouse.plans.build import BuildOptions, Mode, build_warehouse
 from tallyhouse.plans.upserts import hold_batch, upsert_table
 from tallyhouse.queries import all_queries
 from tallyhouse.session import in_long_tasks, small_tasks
 from tallyhouse.sources.parquet_files import AS_GROUPED, layout_for_copy, write_parquet
 from tallyhouse.tables import ARRIVALS, FACT, RAW, STAGING
-from tests.support import INPUT_TABLES, arrival, columns, executed_plan, frame, sale, staged, values, write_tables
+from tests.support import INPUT_TABLES, arrival, columns, executed_plan, fill, frame, sale, staged, values, write_tables
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -202,3 +203,17 @@ def test_the_changes_of_many_arrivals_are_found_without_shuffling_the_raw_table(
     log = changes.change_log(arrivals, frame(spark, RAW, map(sale, range(900))))
     assert list(map(probing_joins, stored)) == [{"BroadcastHashJoin"}]
     assert values(log, "sale_id", "action") == [(key, "update" if key < 900 else "insert") for key in range(500, 1000)]
+
+
+def test_sales_loaded_since_the_last_build_reach_the_models_without_a_shuffle(spark, warehouse, sales_written):
+    sales = [sale(1), sale(2, date="2024-03-01"), sale(3, date="1970-01-01")]
+    fill(warehouse, {RAW: frame(spark, RAW, sales[:1])})
+    build_warehouse(warehouse, None, None)
+    with warehouse.draft() as draft:
+        draft.append(RAW, frame(spark, RAW, sales[1:]))
+        draft.publish()
+    sales_written.clear()
+    build_warehouse(warehouse, None, None, BuildOptions(Mode.INCREMENTAL, since_last_build=True))
+    assert sales_written == [(2, False), (2, False)]
+    for table in (STAGING, FACT):
+        assert values(warehouse.read(table)) == values(staged(spark, sales), *table.columns)
