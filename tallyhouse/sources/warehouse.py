@@ -17,11 +17,12 @@ import json
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.files import Folder, OwnFolder
-from tallyhouse.sources.parquet_files import BY_MONTH, ID_BLOCK, NO_MONTH, Layout, Part, write_parquet
+from tallyhouse.sources.parquet_files import AS_GROUPED, BY_MONTH, ID_BLOCK, NO_MONTH, Layout, Part, write_parquet
 from tallyhouse.tables import Table
 
 MonthFolders = dict[int, list[str]]
@@ -38,6 +39,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._releases = Folder(spark, f"{self.root}/releases")
+        self._origins: WeakKeyDictionary[DataFrame, tuple[Table, dict[str, Part]]] = WeakKeyDictionary()
 
     def release_numbers(self) -> range:
         """Releases are numbered from 1 without gaps, so a binary search finds the last without listing them all."""
@@ -68,7 +70,11 @@ class Warehouse:
 
     def read(self, table: Table, months: Iterable[int] | None = None) -> DataFrame:
         """Read one table of the latest release. To read several consistently, hold on to a `release()`."""
-        return self.release().read(table, months)
+        release = self.release()
+        paths = release.paths(table, months)
+        rows = release.read_folders(table, paths)
+        self._origins[rows] = table, paths
+        return rows
 
     def unused_folders(self, keep_releases: int = 1) -> list[str]:
         """Folders that only releases older than the last `keep_releases` name, for a retention job to remove."""
@@ -173,8 +179,17 @@ class Draft(Release):
             self.revert(table)
 
     def replace(self, table: Table, rows: DataFrame, layout: Layout = BY_MONTH) -> None:
-        """Make `rows` the whole table."""
-        self.replace_months(table, rows, self.months(table), layout)
+        """Make `rows` the whole table.
+
+        If they are just what `Warehouse.read` gave for this table and are to stay grouped as they are, their files
+        exist already. The table then shares those folders with the release that they were read from.
+        """
+        origin, paths = self.warehouse._origins.get(rows, (None, {}))
+        if origin is table and layout == AS_GROUPED:
+            self.rows_written[table] += rows.count()
+            self._set_paths(table, paths)
+        else:
+            self.replace_months(table, rows, self.months(table), layout)
 
     def append(self, table: Table, rows: DataFrame, layout: Layout = BY_MONTH) -> None:
         """Add `rows` without touching stored files."""

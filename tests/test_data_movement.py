@@ -217,3 +217,22 @@ def test_sales_loaded_since_the_last_build_reach_the_models_without_a_shuffle(sp
     assert sales_written == [(2, False), (2, False)]
     for table in (STAGING, FACT):
         assert values(warehouse.read(table)) == values(staged(spark, sales), *table.columns)
+
+
+def test_a_table_that_is_put_back_unchanged_is_not_written_again(spark, warehouse, sales_written):
+    fill(warehouse, {RAW: frame(spark, RAW, [sale(1), sale(2, date="2024-03-01")])})
+    earlier = warehouse.read(RAW)
+    fill(warehouse, {RAW: frame(spark, RAW, [sale(3, date="2024-04-01")])})
+    sales_written.clear()
+    with warehouse.draft() as abandoned:
+        abandoned.replace(RAW, earlier, AS_GROUPED)
+    with warehouse.draft() as draft:
+        draft.replace(RAW, earlier, AS_GROUPED)
+        assert draft.rows_written[RAW] == 2
+        draft.publish()
+    assert not sales_written and values(warehouse.read(RAW), "saleid") == [1, 2]
+    assert re.findall(r"year_month=(\d+)", str(warehouse.unused_folders())) == ["202404"]
+
+    with warehouse.draft() as draft:
+        draft.replace(RAW, earlier.where("saleid = 2"), AS_GROUPED)
+        assert sales_written == [(1, False)] and values(draft.read(RAW), "saleid") == [2]
