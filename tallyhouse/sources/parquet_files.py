@@ -128,7 +128,7 @@ def _sorted(table: Table, rows: DataFrame, levels: list[str], layout: Layout) ->
     reads a few stripes, or about one page of each. This needs neither a shuffle nor statistics.
     """
     if layout.sort_by or not table.sort_by:
-        return rows.sortWithinPartitions(*levels, *layout.sort_by)
+        return rows.sortWithinPartitions(*levels, *(layout.sort_by or table.packed_by))
     *outer, inner = table.sort_by
     stripe = F.expr(f"monotonically_increasing_id() % {2**33} div {_PAGES_PER_STRIPE * layout.rows_per_page}")
     striped = rows.sortWithinPartitions(*levels, *outer).withColumn("_stripe", stripe)

@@ -37,6 +37,7 @@ class Table:
     month, so that months are read and replaced one by one. `key` is the integer column by which loads and upserts
     tell rows apart. Each month of a table with a key is divided further, by runs of `ids_per_block` ids, a number
     that must not change once the table is stored. `sort_by` names the columns, besides the date, that are looked up.
+    A table without any is sorted by `packed_by`, columns that many others depend on, so that its files are small.
     """
 
     name: str
@@ -45,6 +46,7 @@ class Table:
     key: str | None = None
     ids_per_block: int = 2**18
     sort_by: tuple[str, ...] = ()
+    packed_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -102,6 +104,7 @@ STAGING = Table(
     },
     month=month_sql("sale_date"),
     key="sale_id",
+    packed_by=("product_id", "retailer_id"),
 )
 BRANDS = Table("dim_brands", {"brand_id": LONG, "brand_name": TEXT, **_VALIDITY})
 CATEGORIES = Table("dim_categories", {"category_id": LONG, "category_name": TEXT, **_VALIDITY})

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from decimal import Decimal
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.analytics import changes
@@ -236,3 +238,11 @@ def test_a_table_that_is_put_back_unchanged_is_not_written_again(spark, warehous
     with warehouse.draft() as draft:
         draft.replace(RAW, earlier.where("saleid = 2"), AS_GROUPED)
         assert sales_written == [(1, False)] and values(draft.read(RAW), "saleid") == [2]
+
+
+def test_staging_stores_the_sales_of_a_product_and_retailer_side_by_side(spark, warehouse):
+    sales = [sale(key, productid=key % 7, retailerid=key % 3) for key in range(100)]
+    (file,) = fill(warehouse, {STAGING: staged(spark, sales)}).read(STAGING).inputFiles()
+    stored = pq.ParquetFile(urlparse(file).path).read().to_pylist()
+    pairs = [(row["product_id"], row["retailer_id"]) for row in stored]
+    assert pairs == sorted((row["productid"], row["retailerid"]) for row in sales)
