@@ -28,6 +28,9 @@ _ROWS_PER_STRAY_FILE = 10_000
 _BLOCKS_PER_MONTH = 256
 _PAGES_PER_STRIPE = 8
 
+# Once a dictionary is full, all further values are spelled out. The default of 1 MB holds only some 40,000 names.
+_ENCODING = {"compression": "zstd", "parquet.dictionary.page.size": 8 * 2**20}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -116,7 +119,7 @@ def write_parquet(table: Table, rows: DataFrame, layout: Layout, path: str) -> t
         rows = _sorted(table, rows.withColumns(folders), levels, layout).select(*table.columns, *levels)
     small_pages = {"parquet.page.row.count.limit": layout.rows_per_page} if table.sort_by else {}
     with small_tasks(rows.sparkSession) if levels else nullcontext():
-        rows.write.partitionBy(levels).options(compression="zstd", **small_pages).parquet(path)
+        rows.write.partitionBy(levels).options(**_ENCODING, **small_pages).parquet(path)
     parts = sorted(as_parts(noted.get["parts"]))
     return noted.get["rows"], {part: "".join(map("/{}={}".format, levels, part)) for part in parts}
 

@@ -246,3 +246,17 @@ def test_staging_stores_the_sales_of_a_product_and_retailer_side_by_side(spark,
     stored = pq.ParquetFile(urlparse(file).path).read().to_pylist()
     pairs = [(row["product_id"], row["retailer_id"]) for row in stored]
     assert pairs == sorted((row["productid"], row["retailerid"]) for row in sales)
+
+
+def test_the_names_of_a_large_catalogue_are_stored_once_per_file(spark, warehouse):
+    products, name_bytes = 12_000, 128
+    ids = spark.range(4 * products, numPartitions=1).selectExpr(
+        "id AS saleid", "id div 4 AS productid", "sha2(string(id div 4), 512) AS productname"
+    )
+    fields = frame(spark, RAW, [sale(0)]).drop(*ids.columns)
+    draft = warehouse.draft()
+    draft.replace(RAW, ids.crossJoin(fields.hint("broadcast")), AS_GROUPED)
+    (file,) = draft.read(RAW).inputFiles()
+    names = pq.read_metadata(urlparse(file).path).row_group(0).column(RAW.columns.index("productname"))
+    assert names.total_uncompressed_size < 1.2 * products * name_bytes
+    assert values(draft.read(RAW).where("productname = sha2('11999', 512)"), "saleid") == list(range(47_996, 48_000))
