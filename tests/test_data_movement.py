@@ -11,10 +11,11 @@ import pytest
 
 from tallyhouse.analytics import changes
 from tallyhouse.models.facts import monthly_sales
+from tallyhouse.models.suite import CHECK_EVIDENCE
 from tallyhouse.operators.incremental import upsert
 from tallyhouse.operators.joins import rows_with_keys, rows_without_keys
 from tallyhouse.plans import steps
-from tallyhouse.plans.build import BuildOptions, Mode, build_warehouse
+from tallyhouse.plans.build import BuildOptions, Mode, ModelResult, Status, build_warehouse
 from tallyhouse.plans.upserts import hold_batch, upsert_table
 from tallyhouse.queries import all_queries
 from tallyhouse.session import in_long_tasks, small_tasks
@@ -260,3 +261,15 @@ def test_the_names_of_a_large_catalogue_are_stored_once_per_file(spark, warehous
     names = pq.read_metadata(urlparse(file).path).row_group(0).column(RAW.columns.index("productname"))
     assert names.total_uncompressed_size < 1.2 * products * name_bytes
     assert values(draft.read(RAW).where("productname = sha2('11999', 512)"), "saleid") == list(range(47_996, 48_000))
+
+
+@pytest.mark.parametrize(
+    ("warn_only", "status", "stored"),
+    [((), Status.FAILED, [STAGING]), (("fact_sales.retailer_id.not_null",), Status.WARNED, [STAGING, FACT])],
+)
+def test_a_fact_is_written_only_if_the_gate_lets_it_through(spark, warehouse, sales_written, warn_only, status, stored):
+    sales = frame(spark, RAW, [sale(1), sale(2, retailerid=None), sale(3, retailerid=None)])
+    report = build_warehouse(warehouse, sales, None, BuildOptions(warn_only=frozenset(warn_only)))
+    assert report.results[FACT] == ModelResult(status, 3, {"fact_sales.retailer_id.not_null": 2})
+    assert values(warehouse.read(CHECK_EVIDENCE).where("model = 'fact_sales'"), "row_id") == [2, 3]
+    assert len(sales_written) == len(stored) and list(filter(report.release.has, (STAGING, FACT))) == stored
