warehouse_restart_after_stop: rewrite stored sales once per backlog

Symptom: Working off twelve batches over 4M stored sales read 47.3M rows and took 172 CPU seconds.
Evidence: Each batch replaced 114 to 831 sales, yet searched 0.5M to 0.8M stored keys, rewrote about 0.6M rows in staging and again in the fact, and scanned staging for its high-water mark.
Fix: The first run moves the sales that any due batch may correct to small folders. Later runs reuse that split and the previous run's mark, and leave all other stored folders alone. Every run still writes and publishes both tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2606 -> 1442 s, shuffle 0.87 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 6.85 -> 3.82 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 13176 -> 8920 s, shuffle 7.07 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 47.53 -> 23.61 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 2485 -> 2196 s, shuffle 0.86 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 6.80 -> 3.77 GB, longest task 10 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import any_null
+from tallyhouse.models.staging import stage_sales
 from tallyhouse.models.suite import REQUIRED_SALE_FIELDS
-from tallyhouse.operators.incremental import latest_per_key
+from tallyhouse.operators.incremental import after_mark, latest_per_key
+from tallyhouse.operators.joins import rows_with_keys
 from tallyhouse.operators.ordering import running_totals
-from tallyhouse.plans.upserts import hold_batch, sales_past_mark, stored_keys, swap_rows, upsert_table
+from tallyhouse.plans.upserts import high_water_mark, hold_batch, sales_past_mark, stored_keys, swap_rows, upsert_table
 from tallyhouse.session import run_together
-from tallyhouse.sources.parquet_files import AS_GROUPED
+from tallyhouse.sources.parquet_files import AS_GROUPED, Part
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tables import ARRIVALS, BOOLEAN, FACT, INT, LONG, RAW, STAGING, Table
@@ -62,31 +66,73 @@ def run_batches(warehouse: Warehouse, arrivals: DataFrame, stop_after_staging: i
 
     Every table write is published together with the progress it makes, so after a stop or a crash at any point the
     job goes on from the warehouse alone. `stop_after_staging` names a batch at which to halt before the fact gets it.
+
+    Batch after batch tends to correct a few sales in the same large parts. If several are due, the first run therefore
+    moves the sales that any of them may replace to folders of their own. All other stored folders are then settled:
+    the runs neither search nor rewrite them.
     """
-    _let_fact_follow(warehouse)
+    _let_fact_follow(warehouse, set())
     done = warehouse.release().progress.get(LAST_STAGED_BATCH)
     due = arrivals if done is None else arrivals.where(F.col("batch_no") > done)
-    for batch in sorted(number for (number,) in due.select("batch_no").distinct().collect()):
-        _stage_batch(warehouse, batch, arrivals.where(F.col("batch_no") == batch))
+    batches = sorted(number for (number,) in due.select("batch_no").distinct().collect())
+    mark, settled = None, set()
+    for batch in batches:
+        with warehouse.draft() as draft, scratch_scope(warehouse.spark):
+            if batch == batches[0] and len(batches) > 1:
+                mark = high_water_mark(draft)
+                # The mark never falls, so no run takes a row that is not past it now.
+                settled = _set_apart(draft, after_mark(due, "date", mark))
+            mark = _stage_batch(draft, batch, arrivals.where(F.col("batch_no") == batch), mark, settled)
+            draft.publish()
         if batch == stop_after_staging:
             return
-        _let_fact_follow(warehouse)
+        settled = _let_fact_follow(warehouse, settled)
 
 
-def _stage_batch(warehouse: Warehouse, batch: int, rows: DataFrame) -> None:
-    with warehouse.draft() as draft, scratch_scope(warehouse.spark):
-        upsert_table(draft, STAGING, sales_past_mark(draft, rows))
-        draft.progress[LAST_STAGED_BATCH] = batch
-        draft.progress[FACT_PARTS_DUE] = sorted(draft.parts_changed_since(STAGING, draft.base))
-        draft.publish()
+def _set_apart(draft: Draft, arrivals: DataFrame) -> set[str]:
+    """Give the staged sales that occur in the arrivals folders of their own, and return the other folders."""
+    arriving = hold_batch(STAGING, stage_sales(arrivals).select("sale_id", "sale_date"))
+    corrected = stored_keys(draft, STAGING, arriving)
+    if not corrected.count:
+        return set(draft.paths(STAGING))
+    sales = rows_with_keys(draft.read_parts(STAGING, corrected.parts), corrected.rows, "sale_id")
+    swap_rows(draft, STAGING, corrected, sales.limit(0), AS_GROUPED)
+    settled = set(draft.paths(STAGING))
+    draft.append(STAGING, sales)
+    return settled
+
 
+def _stage_batch(draft: Draft, batch: int, rows: DataFrame, mark: date | None, settled: set[str]) -> date | None:
+    """Upsert the rows past the mark and note the progress. Returns the mark for the next batch."""
+    sales = sales_past_mark(draft, rows, mark=mark)
+    with draft.sparing(STAGING, settled):
+        upsert_table(draft, STAGING, sales)
+    draft.progress[LAST_STAGED_BATCH] = batch
+    draft.progress[FACT_PARTS_DUE] = sorted(draft.parts_changed_since(STAGING, draft.base))
+    return sales.next_mark
 
-def _let_fact_follow(warehouse: Warehouse) -> None:
-    """Copy the changed parts from staging. Taking the batch again would lose it, since the mark has moved on."""
+
+def _let_fact_follow(warehouse: Warehouse, settled: set[str]) -> set[str]:
+    """Copy the changed parts from staging. Taking the batch again would lose it, since the mark has moved on.
+
+    A `settled` folder is copied only the first time that its part changes. Returns those folders and their copies.
+    """
     with warehouse.draft() as draft:
         if parts := set(map(tuple, draft.progress.pop(FACT_PARTS_DUE, []))):
-            draft.replace_parts(FACT, draft.read_parts(STAGING, parts), parts, AS_GROUPED)
+            settled = settled | _copy_settled(draft, parts, settled)
+            with draft.sparing(STAGING, settled), draft.sparing(FACT, settled):
+                draft.replace_parts(FACT, draft.read_parts(STAGING, parts), parts, AS_GROUPED)
         draft.publish()
+    return settled
+
+
+def _copy_settled(draft: Draft, parts: set[Part], settled: set[str]) -> set[str]:
+    """Start the fact's parts anew from the settled folders of staging unless that was done, and return the copies."""
+    lacking = parts - {part for path, part in draft.paths(FACT).items() if path in settled}
+    folders = {path: part for path, part in draft.paths(STAGING).items() if path in settled and part in lacking}
+    if folders:
+        draft.replace_parts(FACT, draft.read_folders(STAGING, folders), set(folders.values()), AS_GROUPED)
+    return draft.paths(FACT).keys() - draft.base.paths(FACT).keys()
 
 
 def _audit(rows: DataFrame) -> DataFrame:

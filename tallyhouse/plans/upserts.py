@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.time import month_number
@@ -38,13 +38,15 @@ class Batch:
     """Rows in scratch space or in folders of a table, with what was noted about them.
 
     `in_key_range` holds for all their keys. As a filter on a stored table, it lets Parquet skip the row groups that
-    cannot hold any of them, which for fresh ids is nearly all.
+    cannot hold any of them, which for fresh ids is nearly all. Sales that were taken past the high-water mark have
+    as `next_mark` the one that staging has once it holds them.
     """
 
     rows: DataFrame
     count: int
     parts: frozenset[Part]
     in_key_range: Column
+    next_mark: date | None = None
 
     @property
     def months(self) -> frozenset[int]:
@@ -87,20 +89,27 @@ def high_water_mark(release: Release, table: Table = STAGING, date_column: str =
 
 
 def sales_past_mark(
-    release: Release, source: DataFrame | None, lookback_days: int = 0, version: str | None = "arrival_id"
+    release: Release,
+    source: DataFrame | None,
+    lookback_days: int = 0,
+    version: str | None = "arrival_id",
+    mark: date | None = None,
 ) -> Batch:
     """The staged rows that an incremental run takes from `source`: those dated after the latest staged sale.
 
     Rows for earlier days are ignored unless `lookback_days` reaches them. Of several rows of one sale the greatest
     by `version` counts; pass None for a source that has one row per sale. A source of None stands for the stored
-    raw table, whose earlier months are then not opened.
+    raw table, whose earlier months are then not opened. A known `mark` spares looking it up in staging.
     """
-    mark = high_water_mark(release)
+    mark = mark or high_water_mark(release)
     if source is None:
         first_month = month_number(mark - min(timedelta(lookback_days), mark - date.min)) if mark else NO_MONTH
         source = release.read(RAW, [month for month in release.months(RAW) if month >= first_month])
     recent = after_mark(source, "date", mark, lookback_days)
-    return hold_batch(STAGING, stage_latest(recent, version).select(*STAGING.columns))
+    sales, noted = stage_latest(recent, version).select(*STAGING.columns), Observation()
+    batch = hold_batch(STAGING, sales.observe(noted, F.max("sale_date").alias("latest")))
+    # With a lookback a correction can move the latest sale to an earlier day, so only staging can tell the next mark.
+    return batch if lookback_days else replace(batch, next_mark=noted.get["latest"] or mark)
 
 
 def upsert_table(draft: Draft, table: Table, batch: Batch) -> Batch:

@@ -16,7 +16,8 @@ from __future__ import annotations
 import json
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -208,6 +209,16 @@ class Draft(Release):
         """Take some folders out of the table. Their files stay, for the releases that name them."""
         self._set_paths(table, {path: part for path, part in self.paths(table).items() if path not in paths})
 
+    @contextmanager
+    def sparing(self, table: Table, paths: Collection[str]) -> Iterator[None]:
+        """Inside the block the table lacks some of its folders, which are thus neither read nor replaced."""
+        spared = {path: part for path, part in self.paths(table).items() if path in paths}
+        self.drop_folders(table, spared)
+        try:
+            yield
+        finally:
+            self._set_paths(table, spared | self.paths(table))
+
     def clear(self, table: Table) -> None:
         """Leave the table without rows."""
         self._set_paths(table, {})
