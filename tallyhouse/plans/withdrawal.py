@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from heapq import nlargest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tallyhouse.operators.joins import rows_with_keys
 from tallyhouse.plans.monthly import recompute_months
 from tallyhouse.plans.upserts import Batch, hold_batch, swap_rows
 from tallyhouse.session import run_together
+from tallyhouse.sources.parquet_files import block_of_row
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tables import FACT, INT, MONEY, STAGING, TEXT, Table
@@ -27,6 +29,9 @@ WITHDRAWN_SALES = Table(
 # A progress mark: the numbers of all batches that were withdrawn.
 WITHDRAWN_BATCHES = "withdrawn_batches"
 
+# Every row that is read is compared with each gap, so only the widest few are worth skipping.
+_SKIPPED_GAPS = 8
+
 
 def withdraw_batch(warehouse: Warehouse, batch_no: int, originals: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Make the three tables what they would be had the batch never arrived. Doing so again changes nothing.
@@ -54,11 +59,23 @@ def withdraw_batch(warehouse: Warehouse, batch_no: int, originals: DataFrame, ar
 
 
 def _surviving_versions(withdrawn: Batch, originals: DataFrame, other_arrivals: DataFrame) -> DataFrame:
+    # One old sale stretches the range of the ids over the whole table. Parquet skips the row groups inside a gap.
+    for below, above in _widest_gaps(withdrawn.rows):
+        originals = originals.where((F.col("sale_id") <= below) | (F.col("sale_id") >= above))
     versions = other_arrivals.unionByName(originals.where(withdrawn.in_key_range), allowMissingColumns=True)
     ranked = versions.withColumn("arrived", F.col("arrival_id").isNotNull()).fillna({"arrival_id": 0})
     return latest_per_key(rows_with_keys(ranked, withdrawn.rows, "sale_id"), ["sale_id"], ["arrived", "arrival_id"])
 
 
+def _widest_gaps(sales: DataFrame) -> list[tuple[int, int]]:
+    """Pairs of ids between which none of the sales lies. Only one row per block of ids is collected."""
+    blocks = sales.groupBy(block_of_row(STAGING))
+    spans = blocks.agg(F.min("sale_id").alias("lowest"), F.max("sale_id").alias("highest")).collect()
+    starts, ends = sorted(span.lowest for span in spans), sorted(span.highest for span in spans)
+    gaps = [(end, start) for end, start in zip(ends, starts[1:]) if end + 1 < start]
+    return nlargest(_SKIPPED_GAPS, gaps, key=lambda gap: gap[1] - gap[0])
+
+
 def _outcomes(withdrawn: Batch, survivors: DataFrame) -> DataFrame:
     before = withdrawn.rows.select("batch_no", "sale_id", F.col("total").alias("withdrawn_total"))
     after = survivors.select(*FACT.columns, F.lit("restored").alias("action"))
